@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what the queries return, over views named like the input tables. Used by the tests."""
+
+QUERIES: dict[str, str] = {}
