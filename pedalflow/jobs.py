@@ -205,12 +205,12 @@ def energy_stats(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.energy_stats(_ledger(spark, folder))
 
 
-def _summary(t: Tables, tracks: DataFrame | None = None, ledger: DataFrame | None = None) -> DataFrame:
-    tracks = tracks if tracks is not None else t.tracks()
+def _summary(t: Tables) -> DataFrame:
+    tracks = t.tracks()
+    traj = trajectory(tracks)
     wind = start_wind(tracks, t.weather_hourly)
-    if ledger is None:
-        ledger = standard_ledger(tracks, t.weather_hourly, t.packs, t.ocv_curves, wind=wind)
-    return summaries.ride_summary(trajectory(tracks), ledger, fill_wind(wind, "default"))
+    ledger = standard_ledger(tracks, t.weather_hourly, t.packs, t.ocv_curves, wind=wind, traj=traj)
+    return summaries.ride_summary(traj, ledger, fill_wind(wind, "default"))
 
 
 def ride_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,10 +258,10 @@ def ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
     tracks = clean_tracks_from_table(write_table(spark, t.tracks().select(*TRACK_COLUMNS), "tracks"))
     weather = write_table(spark, clean_weather(t.weather_hourly), "weather")
     wind = start_wind(tracks, weather)
-    ledger = standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind)
+    traj = trajectory(tracks)
+    ledger = standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj)
     export_ledger_csv(spark, ledger.select(*LEDGER_COLUMNS))
-    summary = write_table(spark, summaries.ride_summary(trajectory(tracks), ledger, fill_wind(wind, "default")),
-                          "ride_summary")
+    summary = write_table(spark, summaries.ride_summary(traj, ledger, fill_wind(wind, "default")), "ride_summary")
     write_table(spark, summaries.ride_report(summary), "ride_report")
     return summary
 
@@ -305,8 +305,9 @@ def wind_policy_gap(spark: SparkSession, folder: str) -> DataFrame:
 def charge_per_km(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tracks = t.tracks()
-    ledger = standard_ledger(tracks, t.weather_hourly, t.packs, t.ocv_curves)
-    return fleet.charge_per_km(ledger.withColumn("delta_t", F.col("delta_t")), summaries.trip_stats(trajectory(tracks)))
+    traj = trajectory(tracks)
+    ledger = standard_ledger(tracks, t.weather_hourly, t.packs, t.ocv_curves, traj=traj)
+    return fleet.charge_per_km(ledger, summaries.trip_stats(traj))
 
 
 def capped_segments(spark: SparkSession, folder: str) -> DataFrame:

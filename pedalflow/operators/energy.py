@@ -146,29 +146,29 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
     """Exact capped current ``_c`` and running amp-hours ``_a`` (through this row) for every row.
 
     ``df`` holds keys, seq, delta_t, raw_power, raw_current, speed, ``_first`` and ``_lead_pack`` (a pack_id of
-    ``packs``, which is the output of ``packs_with_curves``); ``carry`` columns pass through. Each round runs a few window passes per chunk with the
-    chunk offsets fixed, then updates the offsets from a per-chunk summary; settled sequences leave the loop, and the
+    ``packs``, which is the output of ``packs_with_curves``); ``carry`` columns pass through. The narrow input is
+    written to the checkpoint folder first. Each round runs a few window passes per chunk with the chunk offsets fixed, then updates the offsets from a per-chunk summary; settled sequences leave the loop, and the
     rest continue from their current state. Every round's state is written to the checkpoint folder, so a lost
     executor recomputes at most one round.
     """
     packs = checked_broadcast(packs)
     base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
     cols = base + [c for c in carry if c not in base]
-    state = df.select(*cols).withColumns({"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))})
+    state = cut_lineage(df.select(*cols).withColumns(
+        {"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))}))
     done = []
     for _ in range(MAX_ROUNDS):
         for _ in range(PASSES_PER_ROUND):
             state = _pass(state, keys, packs, final=False)
-        state = _pass(state, keys, packs, final=True)
-        summary = _round_summary(state, keys)
-        state = cut_lineage(state.join(summary.hint("shuffle_hash"), [*keys, CHUNK], "left"))
-        done.append(state.filter(F.col("_settled")))
-        pending = state.filter(~F.col("_settled"))
+        state = cut_lineage(_pass(state, keys, packs, final=True))
+        judged = state.join(_round_summary(state, keys).hint("shuffle_hash"), [*keys, CHUNK], "left")
+        done.append(judged.filter(F.col("_settled")))
+        pending = judged.filter(~F.col("_settled"))
         if pending.isEmpty():
             break
         state = pending.withColumn("_off", F.col("_new_off")).drop("_settled", "_new_off", "_a", "_a_before", "_c")
     else:
-        done.append(state.filter(~F.col("_settled")))
+        done.append(judged.filter(~F.col("_settled")))
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)

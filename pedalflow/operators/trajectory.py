@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import EARTH_RADIUS_M, bearing_deg, haversine_m
 from pedalflow.operators.ordered import CHUNK, neighbours, scan
+from pedalflow.session import cut_lineage
 
 KEYS = ["ride_id"]
 
@@ -70,9 +71,12 @@ def point_geometry(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return g.drop(*helper)
 
 
-def trajectory(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+def trajectory(tracks: DataFrame, keys: list[str] = KEYS, materialise: bool = True) -> DataFrame:
     """All trajectory columns for every clean point; input columns are kept, plus the internal ``_dh`` (height
-    change from the previous row's smoothed height) and ``_chunk``."""
+    change from the previous row's smoothed height), ``_first`` (the ride's first row) and ``_chunk``.
+
+    Every later table reads the trajectory several times (per-ride summaries, chunk lists, the ledger), so by
+    default it is written once to the checkpoint folder, which also cuts the lineage back to the raw feed."""
     g = point_geometry(tracks, keys)
     moving = F.col("moving")
     s = scan(
@@ -101,8 +105,9 @@ def trajectory(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
         "north": F.lit(EARTH_RADIUS_M) * (F.radians("lat") - phi0),
         "east": F.lit(EARTH_RADIUS_M) * (F.radians("lon") - F.radians("_lon0")) * F.cos(phi0),
     })
-    return s.drop("_speed_c", "_slope_c", "_heading_c", "_prev_speed_c", "_prev_speed", "_distance_sum",
-                  "_lat0", "_lon0", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
+    s = s.drop("_speed_c", "_slope_c", "_heading_c", "_prev_speed_c", "_prev_speed", "_distance_sum",
+               "_lat0", "_lon0", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
+    return cut_lineage(s) if materialise else s
 
 
 def ride_starts(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:

@@ -34,10 +34,14 @@ def with_wind(traj: DataFrame, wind: DataFrame, policy: str) -> DataFrame:
     return wind_exposure(per_sequence(traj, KEYS, filled, ["wind_speed", "wind_direction"]))
 
 
-def enriched(tracks: DataFrame, weather: DataFrame, policy: str = "default", wind: DataFrame | None = None) -> DataFrame:
-    """Every clean point with trajectory, wind and standard road-load columns (internal columns kept)."""
+def enriched(tracks: DataFrame, weather: DataFrame, policy: str = "default", wind: DataFrame | None = None,
+             traj: DataFrame | None = None) -> DataFrame:
+    """Every clean point with trajectory, wind and standard road-load columns (internal columns kept).
+
+    ``wind`` (ride_wind rows) and ``traj`` (the trajectory of ``tracks``) may be passed in when already computed."""
     w = wind if wind is not None else start_wind(tracks, weather)
-    return energy.road_load(with_wind(trajectory(tracks), w, policy))
+    t = traj if traj is not None else trajectory(tracks)
+    return energy.road_load(with_wind(t, w, policy))
 
 
 def demand(enr: DataFrame, wheel_inch=energy.WHEEL_INCH, motor_constant=energy.MOTOR_CONSTANT) -> DataFrame:
@@ -64,9 +68,9 @@ def two_pack_ledger(dem: DataFrame, packs: DataFrame, keys: Sequence[str] = KEYS
 
 def standard_ledger(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame,
                     lead: str = energy.LEAD_PACK, second: str = energy.SECOND_PACK, policy: str = "default",
-                    wind: DataFrame | None = None) -> DataFrame:
+                    wind: DataFrame | None = None, traj: DataFrame | None = None) -> DataFrame:
     """energy_ledger: standard scenario, 27-inch wheel, 1.5 Nm/A, the given wind policy."""
-    dem = demand(enriched(tracks, weather, policy, wind))
+    dem = demand(enriched(tracks, weather, policy, wind, traj))
     return two_pack_ledger(dem, packs_with_curves(packs, curves), lead=lead, second=second)
 
 
