@@ -382,3 +382,19 @@ def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = [n for n in dir() if not n.startswith("_")]
 _ = energy
+
+
+# ------------------------------------------------------------------------------------------------ uploaded files
+
+def track_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse uploaded ride files into track rows; writes the tracks table and the rejected files apart."""
+    from pedalflow.sources.csv_files import track_file_rows
+    tracks, rejects = track_file_rows(Tables(spark, folder).track_csv_lines)
+    write_table(spark, rejects, "track_file_rejects")
+    return write_table(spark, tracks, "track_files")
+
+
+def track_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded ride files that cannot be read, with the first offending line and the reason."""
+    from pedalflow.sources.csv_files import rejected_files
+    return rejected_files(Tables(spark, folder).track_csv_lines)

@@ -34,7 +34,7 @@ WHEEL_INCH, MOTOR_CONSTANT, INCH_M, MAX_POWER = 27.0, 1.5, 0.0254, 500.0
 # Packs of the standard ledger: the lead pack feeds the power cap.
 LEAD_PACK, SECOND_PACK = "lipo", "nmc"
 
-PASSES_PER_ROUND = 6
+PASSES_PER_ROUND = 4
 MAX_ROUNDS = 40
 TOLERANCE_AH = 1e-12
 
