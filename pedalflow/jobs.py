@@ -15,8 +15,8 @@ from pedalflow.operators.trajectory import ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
 from pedalflow.plans import energy_reports as er
 from pedalflow.plans import fleet, summaries
-from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, scenario_series,
-                                   standard_ledger, start_wind, with_wind)
+from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, ride_summaries,
+                                   scenario_series, standard_ledger, start_wind, with_wind)
 from pedalflow.session import new_output, read_table
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows
 
@@ -206,11 +206,7 @@ def energy_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _summary(t: Tables) -> DataFrame:
-    tracks = t.tracks()
-    traj = trajectory(tracks)
-    wind = start_wind(tracks, t.weather_hourly)
-    ledger = standard_ledger(tracks, t.weather_hourly, t.packs, t.ocv_curves, wind=wind, traj=traj)
-    return summaries.ride_summary(traj, ledger, fill_wind(wind, "default"))
+    return ride_summaries(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
 
 
 def ride_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pedalflow.operators import energy
 from pedalflow.operators.ordered import CHUNK, SEQ, per_sequence
 from pedalflow.operators.trajectory import ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind, ride_wind, wind_exposure
+from pedalflow.plans import summaries
 
 KEYS = ["ride_id"]
 
@@ -90,3 +91,13 @@ def scenario_series(tracks: DataFrame, weather: DataFrame, packs: DataFrame, cur
     return led.select("ride_id", "scenario_id", "seq",
                       F.when(F.col("_first"), F.lit(0.0)).otherwise(F.col("time")).alias("time"),
                       "soc_lipo", "soc_nmc")
+
+
+def ride_summaries(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> DataFrame:
+    """ride_summary: trip, height and energy figures of every ride of ``tracks`` and its 'default' start wind.
+
+    The trajectory and the start wind are computed once and shared by the ledger and the summaries."""
+    traj = trajectory(tracks)
+    wind = start_wind(tracks, weather)
+    ledger = standard_ledger(tracks, weather, packs, curves, wind=wind, traj=traj)
+    return summaries.ride_summary(traj, ledger, fill_wind(wind, "default"))

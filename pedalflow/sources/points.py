@@ -12,13 +12,14 @@ KEYS = ["ride_id"]
 TRACK_COLUMNS = ["ride_id", "seq", "bike_id", "timestamp", "lat", "lon", "ele"]
 
 
-def clean_tracks(points: DataFrame) -> DataFrame:
+def clean_tracks(points: DataFrame, keep_batch: bool = False) -> DataFrame:
     """One row per (ride_id, seq) from each ride's highest upload batch, exact copies counted once.
 
     Fields are copied unchanged except that NaN becomes NULL. Nothing is repaired or reordered. The result is
     partitioned by (ride_id, _chunk) and sorted by seq inside each chunk, the layout every ordered operator expects:
     the highest batch is found per chunk and then per ride on a small summary, so a ride with a third of all rows
-    is still spread over many tasks.
+    is still spread over many tasks. ``keep_batch`` keeps the ``batch_id`` column, which incremental maintenance
+    needs to tell whether later rows replace a ride.
     """
     p = with_chunk(points.select(
         "ride_id", "seq", "bike_id", "batch_id", "timestamp",
@@ -34,7 +35,7 @@ def clean_tracks(points: DataFrame) -> DataFrame:
     w = chunk_window(KEYS)
     deduped = (current.withColumn("_copy", F.lag(SEQ).over(w) == F.col(SEQ))
                .filter(~F.coalesce(F.col("_copy"), F.lit(False))))
-    return deduped.select(*TRACK_COLUMNS, CHUNK)
+    return deduped.select(*TRACK_COLUMNS, *(["batch_id"] if keep_batch else []), CHUNK)
 
 
 def latest_batch_rows(points: DataFrame) -> DataFrame:

@@ -1,0 +1,88 @@
+"""Lasting Parquet tables keyed by ride, in which a ride's rows are replaced as a whole.
+
+Rows are stored in ride-hash buckets (partition column ``bucket`` = ``pmod(xxhash64(ride_id), buckets)``). Replacing
+rides touches only their buckets: the new content of each touched bucket (its other rides' rows plus the replacement
+rows) is materialised in the checkpoint folder and then written with dynamic partition overwrite, which swaps exactly
+those bucket folders and leaves every other bucket as it was. Replacing the same rides with the same rows again gives
+the same table, so a re-run after a failure neither loses nor doubles rows.
+
+Without a transactional table format the swap of one bucket folder is not atomic; a reader that runs during a write
+can see a bucket missing. Writers are expected to run one at a time per table, as the stream and merge jobs do.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from pedalflow.session import cut_lineage
+
+BUCKET = "bucket"
+BUCKETS_KEY = "spark.pedalflow.rideTable.buckets"
+DEFAULT_BUCKETS = 256
+# Rows per write task of one long ride; keeps a ride with a large share of all rows from being written by one task.
+WRITE_SPLIT_ROWS = 1 << 16
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets of new ride tables: session setting ``spark.pedalflow.rideTable.buckets``, else 256."""
+    value = spark.conf.get(BUCKETS_KEY, None)
+    return int(value) if value else DEFAULT_BUCKETS
+
+
+def ride_bucket(ride_id, buckets: int):
+    return F.pmod(F.xxhash64(ride_id), F.lit(buckets)).cast("int")
+
+
+class RideTable:
+    """A bucketed Parquet table at ``path`` with the given row schema (``ride_id`` among its columns)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, buckets: int | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        rows = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.row_schema = rows
+        self.schema = StructType([*rows.fields, StructField(BUCKET, IntegerType())])
+        self.buckets = buckets or bucket_count(spark)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.row_schema.fieldNames()
+
+    def create(self) -> "RideTable":
+        """Create the table empty unless it already exists (a restarted job keeps its rows)."""
+        empty = self.spark.createDataFrame([], self.schema)
+        empty.write.mode("ignore").partitionBy(BUCKET).parquet(self.path)
+        return self
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The stored rows with their bucket; only the listed buckets are read when given."""
+        df = self.spark.read.schema(self.schema).parquet(self.path)
+        if buckets is not None:
+            df = df.filter(F.col(BUCKET).isin(buckets))
+        return df
+
+    def rows(self) -> DataFrame:
+        return self.read().select(*self.columns)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, ride_bucket(F.col("ride_id"), self.buckets))
+
+    def replace_rides(self, rides: DataFrame, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace every row of the rides in ``rides`` (a ride_id column) by ``rows``.
+
+        ``buckets`` lists the buckets of those rides (a bounded list: at most the table's bucket count); other buckets
+        are neither read nor written."""
+        if not buckets:
+            return
+        ids = rides.select("ride_id").distinct()
+        kept = self.read(buckets).join(ids, "ride_id", "left_anti")
+        new = self.with_bucket(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.row_schema.fields]))
+        content = kept.unionByName(new)
+        # Materialise first: the overwrite below must not read the folders it replaces.
+        staged = cut_lineage(content)
+        split = F.floor(F.col("seq") / F.lit(WRITE_SPLIT_ROWS)) if "seq" in self.columns else F.lit(0)
+        (staged.repartition(BUCKET, split)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))
