@@ -17,7 +17,7 @@ from pedalflow.plans import energy_reports as er
 from pedalflow.plans import fleet, summaries
 from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, ride_summaries,
                                    scenario_series, standard_ledger, start_wind, with_wind)
-from pedalflow.session import new_output, read_table
+from pedalflow.session import cut_lineage, new_output, read_table
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows
 
 KEYS = ["ride_id"]
@@ -28,12 +28,22 @@ class Tables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
+        self._tracks = None
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
 
     def tracks(self) -> DataFrame:
-        return clean_tracks(self.track_points)
+        """Clean tracks, materialised once in the checkpoint folder.
+
+        The trajectory, the ride starts and the chunk summaries all read the clean tracks; without this each of
+        them would scan and shuffle the raw feed again. The checkpoint keeps the (ride_id, _chunk) partitioning and
+        seq order, so the windows over it need no further exchange."""
+        if self._tracks is None:
+            self._tracks = cut_lineage(clean_tracks(self.track_points))
+        return self._tracks
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -273,6 +283,8 @@ def fleet_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fleet_ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides of the clean tracks that the fleet ledger cannot compute, with their registered pack, bike, wheel and
+    motor constant and the reason: no_ride_row, no_pack, unknown_pack or bad_motor_constant."""
     t = Tables(spark, folder)
     return er.ride_parameters(t.tracks(), t.rides, t.bikes, t.packs).filter(F.col("reason").isNotNull())
 

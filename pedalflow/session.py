@@ -64,6 +64,22 @@ def new_output(spark: SparkSession, name: str, root: str | None = None) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    The checkpoint job is planned without adaptive execution: an adaptively planned checkpoint forgets how its rows
+    are partitioned, while a statically planned one keeps its hash partitioning, so later windows, aggregations and
+    joins on the same keys (ride and chunk) read the checkpoint without another exchange. Skew is handled by the
+    chunking of long rides, not by adaptive re-planning. The setting is restored afterwards.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
