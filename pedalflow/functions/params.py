@@ -49,3 +49,66 @@ def interpolate(x: Column, xs: Column, ys: Column) -> Column:
             .when(k == 0, F.element_at(ys, 1))
             .when(k >= n, F.element_at(ys, n))
             .otherwise(inner))
+
+
+# Pack catalogues up to this many rows are written into query plans as literal expressions.
+PACK_LITERAL_LIMIT = 1000
+
+
+def interpolate_points(x: Column, xs: list[float], ys: list[float]) -> Column:
+    """Piecewise-linear interpolation through the points (xs ascending) at x, as one CASE chain of literals; end
+    values outside the range. Gives the same numbers as ``interpolate`` and stays inside generated code."""
+    if not xs:
+        return F.lit(None).cast("double")
+    e = F.when(x.isNull(), F.lit(None).cast("double")).when(x < F.lit(xs[0]), F.lit(ys[0]))
+    for i in range(len(xs) - 1):
+        slope = (ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i])
+        e = e.when(x < F.lit(xs[i + 1]), F.lit(ys[i]) + (x - F.lit(xs[i])) * F.lit(slope))
+    return e.otherwise(F.lit(ys[-1]))
+
+
+class PackBook:
+    """Pack parameters and voltage curves (``packs_with_curves`` rows) as column expressions.
+
+    The catalogue is small and fixed; it is read once, after a size check, and every lookup becomes a CASE with
+    literal values, so the ledger's repeated passes need no join and no array functions. Parameters are looked up by
+    pack id; curves by chemistry, of which there are few. Callers put the charge into a column before taking the
+    voltage, so that each curve segment refers to that column instead of repeating its expression."""
+
+    def __init__(self, packs: DataFrame, limit: int = PACK_LITERAL_LIMIT):
+        rows = packs.limit(limit + 1).collect()
+        if len(rows) > limit:
+            raise ValueError(f"pack catalogue has more than {limit} rows; too large to inline")
+        self.rows = {r["pack_id"]: r.asDict() for r in rows}
+        self.curves = {r["chemistry"]: (list(r["socs"] or []), list(r["ocvs"] or []))
+                       for r in rows if r["chemistry"] is not None}
+
+    @staticmethod
+    def _case(key: Column, cases: dict, value) -> Column:
+        e = None
+        for k, item in cases.items():
+            v = value(item)
+            e = F.when(key == F.lit(k), v) if e is None else e.when(key == F.lit(k), v)
+        return e
+
+    def param(self, pack: Column, name: str) -> Column:
+        """One numeric parameter (s0, capacity, r_pack) of the pack named in ``pack``; null for unknown packs."""
+        e = self._case(pack, self.rows, lambda r: F.lit(None).cast("double") if r[name] is None
+                       else F.lit(float(r[name])))
+        return e if e is not None else F.lit(None).cast("double")
+
+    def chemistry(self, pack: Column) -> Column:
+        """Chemistry of the pack named in ``pack``; null for unknown packs."""
+        e = self._case(pack, self.rows, lambda r: F.lit(r["chemistry"]).cast("string"))
+        return e if e is not None else F.lit(None).cast("string")
+
+    def ocv(self, chemistry: Column, soc: Column) -> Column:
+        """Open-circuit voltage of a pack of ``chemistry`` at ``soc`` (a column); null without a curve."""
+        e = self._case(chemistry, self.curves, lambda c: interpolate_points(soc, c[0], c[1]))
+        return e if e is not None else F.lit(None).cast("double")
+
+    def with_params(self, df: DataFrame, pack: Column, prefix: str) -> DataFrame:
+        """Add ``<prefix>s0``, ``<prefix>cap``, ``<prefix>r`` and ``<prefix>chem`` for the pack named in ``pack``."""
+        return df.withColumns({
+            f"{prefix}s0": self.param(pack, "s0"), f"{prefix}cap": self.param(pack, "capacity"),
+            f"{prefix}r": self.param(pack, "r_pack"), f"{prefix}chem": self.chemistry(pack)})

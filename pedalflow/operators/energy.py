@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.params import checked_broadcast, interpolate
+from pedalflow.functions.params import PackBook
 from pedalflow.operators.ordered import CHUNK, SEQ, chunk_window
 from pedalflow.session import cut_lineage
 
@@ -103,23 +103,18 @@ def uncapped_charge(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return scan(df, keys, sums={"_a": u}, sums_before={"_a_before": u})
 
 
-def _lead_curve(df: DataFrame, packs: DataFrame) -> DataFrame:
-    curve = packs.select(F.col("pack_id").alias("_lead_pack"), F.col("s0").alias("_s0"),
-                         F.col("capacity").alias("_cap"), F.col("r_pack").alias("_r"),
-                         F.col("socs").alias("_socs"), F.col("ocvs").alias("_ocvs"))
-    return df.join(F.broadcast(curve), "_lead_pack", "left")
+def _pass(df: DataFrame, keys: Sequence[str], book: PackBook, final: bool) -> DataFrame:
+    """One fixed-point pass: the current of every row from the previous pass's running charge.
 
-
-def _pass(df: DataFrame, keys: Sequence[str], packs: DataFrame, final: bool) -> DataFrame:
-    """One fixed-point pass: the current of every row from the previous pass's running charge."""
+    Needs the lead pack's parameters ``_s0``, ``_cap``, ``_r`` and ``_chem`` on every row."""
     prior = chunk_window(keys).rowsBetween(Window.unboundedPreceding, -1)
     a_before = F.col("_off") + F.coalesce(F.sum("_u").over(prior), F.lit(0.0))
-    d = _lead_curve(df.withColumn("_a_before", a_before), packs)
-    s_prev = F.greatest(F.lit(0.0), F.col("_s0") - F.col("_a_before") / F.col("_cap"))
-    c = capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"),
-                       interpolate(s_prev, F.col("_socs"), F.col("_ocvs")), F.col("_r"))
+    d = df.withColumn("_a_before", a_before)
+    d = d.withColumn("_s_prev", F.greatest(F.lit(0.0), F.col("_s0") - F.col("_a_before") / F.col("_cap")))
+    d = d.withColumn("_ocv_prev", book.ocv(F.col("_chem"), F.col("_s_prev")))
+    c = capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"), F.col("_ocv_prev"), F.col("_r"))
     d = d.withColumn("_c", c).withColumns({"_u_prev": F.col("_u"), "_u": usage_ah(F.col("_c"), F.col("_first"))})
-    d = d.drop("_s0", "_cap", "_r", "_socs", "_ocvs")
+    d = d.drop("_s_prev", "_ocv_prev")
     if final:
         return d.withColumn("_a", F.col("_a_before") + F.col("_u"))
     return d.drop("_a_before", "_c")
@@ -151,16 +146,16 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
     rest continue from their current state. Every round's state is written to the checkpoint folder, so a lost
     executor recomputes at most one round.
     """
-    packs = checked_broadcast(packs)
+    book = PackBook(packs)
     base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
     cols = base + [c for c in carry if c not in base]
-    state = cut_lineage(df.select(*cols).withColumns(
+    state = cut_lineage(book.with_params(df.select(*cols), F.col("_lead_pack"), "_").withColumns(
         {"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))}))
     done = []
     for _ in range(MAX_ROUNDS):
         for _ in range(PASSES_PER_ROUND):
-            state = _pass(state, keys, packs, final=False)
-        state = cut_lineage(_pass(state, keys, packs, final=True))
+            state = _pass(state, keys, book, final=False)
+        state = cut_lineage(_pass(state, keys, book, final=True))
         judged = state.join(_round_summary(state, keys).hint("shuffle_hash"), [*keys, CHUNK], "left")
         done.append(judged.filter(F.col("_settled")))
         pending = judged.filter(~F.col("_settled"))
@@ -172,7 +167,7 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out.drop("_u", "_u_prev", "_off", "_new_off", CHUNK)
+    return out.drop("_u", "_u_prev", "_off", "_new_off", "_s0", "_cap", "_r", "_chem", CHUNK)
 
 
 def pack_state(a: Column, s0: Column, capacity: Column) -> Column:
@@ -184,19 +179,17 @@ def ledger_columns(df: DataFrame, packs: DataFrame, pack_keys: dict[str, str]) -
     """Charge and voltage per pack from ``_c`` and ``_a``: ``soc_<name>`` and ``voltage_<name>`` for each
     ``name -> pack_key column`` in ``pack_keys``; an empty pack shows 0 V. ``motor_current`` is ``_c`` while any
     pack holds charge, else 0; ``power`` is the capped power."""
+    book = PackBook(packs)
     out = df
     socs = []
     for name, key_col in pack_keys.items():
-        p = packs.select(F.col("pack_id").alias(key_col), F.col("s0").alias(f"_s0_{name}"),
-                         F.col("capacity").alias(f"_cap_{name}"), F.col("r_pack").alias(f"_r_{name}"),
-                         F.col("socs").alias(f"_socs_{name}"), F.col("ocvs").alias(f"_ocvs_{name}"))
-        out = out.join(F.broadcast(p), key_col, "left")
-        soc = pack_state(F.col("_a"), F.col(f"_s0_{name}"), F.col(f"_cap_{name}"))
+        p = f"_{name}_"
+        out = book.with_params(out, F.col(key_col), p)
+        soc = pack_state(F.col("_a"), F.col(f"{p}s0"), F.col(f"{p}cap"))
         out = out.withColumn(f"soc_{name}", soc)
-        volt = interpolate(F.col(f"soc_{name}"), F.col(f"_socs_{name}"), F.col(f"_ocvs_{name}")) \
-            - F.col("_c") * F.col(f"_r_{name}")
+        volt = book.ocv(F.col(f"{p}chem"), F.col(f"soc_{name}")) - F.col("_c") * F.col(f"{p}r")
         out = out.withColumn(f"voltage_{name}", F.when(F.col(f"soc_{name}") > 0, volt).otherwise(F.lit(0.0)))
-        out = out.drop(f"_s0_{name}", f"_cap_{name}", f"_r_{name}", f"_socs_{name}", f"_ocvs_{name}")
+        out = out.drop(f"{p}s0", f"{p}cap", f"{p}r", f"{p}chem")
         socs.append(F.col(f"soc_{name}") > 0)
     any_charge = socs[0]
     for s in socs[1:]:

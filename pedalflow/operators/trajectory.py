@@ -77,7 +77,9 @@ def trajectory(tracks: DataFrame, keys: list[str] = KEYS, materialise: bool = Tr
 
     Every later table reads the trajectory several times (per-ride summaries, chunk lists, the ledger), so by
     default it is written once to the checkpoint folder, which also cuts the lineage back to the raw feed."""
-    g = point_geometry(tracks, keys)
+    # The running scans read the geometry twice (the rows and their per-chunk summary); materialising it once keeps
+    # the neighbour windows from running twice. The checkpoint keeps the (ride, chunk) partitioning.
+    g = cut_lineage(point_geometry(tracks, keys))
     moving = F.col("moving")
     s = scan(
         g, keys,

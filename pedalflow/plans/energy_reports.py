@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.params import checked_broadcast, interpolate, packs_with_curves
+from pedalflow.functions.params import PackBook, checked_broadcast, packs_with_curves
 from pedalflow.operators import energy
 from pedalflow.operators.ordered import per_sequence
 from pedalflow.operators.trajectory import ride_starts, trajectory
@@ -19,9 +19,11 @@ KEYS = ["ride_id"]
 def uncapped_soc(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> DataFrame:
     """Every clean point under every pack at the uncapped current: soc, ocv and terminal voltage."""
     dem = energy.uncapped_charge(demand(enriched(tracks, weather)), KEYS)
-    pk = checked_broadcast(packs_with_curves(packs, curves))
-    out = dem.crossJoin(pk).withColumn("soc", energy.pack_state(F.col("_a"), F.col("s0"), F.col("capacity")))
-    out = out.withColumn("ocv", interpolate(F.col("soc"), F.col("socs"), F.col("ocvs")))
+    pk = packs_with_curves(packs, curves)
+    book = PackBook(pk)
+    out = dem.crossJoin(checked_broadcast(pk.select("pack_id", "chemistry", "s0", "capacity", "r_pack")))
+    out = out.withColumn("soc", energy.pack_state(F.col("_a"), F.col("s0"), F.col("capacity")))
+    out = out.withColumn("ocv", book.ocv(F.col("chemistry"), F.col("soc")))
     return out.withColumn("voltage", F.col("ocv") - F.col("raw_current") * F.col("r_pack"))
 
 
@@ -29,12 +31,12 @@ def power_cap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: D
               lead: str = energy.LEAD_PACK) -> DataFrame:
     """The 500 W cap with the lead pack's voltage at its uncapped charge before each segment."""
     dem = energy.uncapped_charge(demand(enriched(tracks, weather)), KEYS)
-    pk = checked_broadcast(packs_with_curves(packs, curves).filter(F.col("pack_id") == lead))
-    d = dem.crossJoin(pk)
-    s_prev = energy.pack_state(F.col("_a_before"), F.col("s0"), F.col("capacity"))
-    ocv = interpolate(s_prev, F.col("socs"), F.col("ocvs"))
-    current = energy.capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"), ocv, F.col("r_pack"))
-    return d.filter(~F.col("_first")).select(
+    book = PackBook(packs_with_curves(packs, curves).filter(F.col("pack_id") == lead))
+    dem = book.with_params(dem, F.lit(lead), "_")
+    dem = dem.withColumn("_s_prev", energy.pack_state(F.col("_a_before"), F.col("_s0"), F.col("_cap")))
+    current = energy.capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"),
+                                    book.ocv(F.col("_chem"), F.col("_s_prev")), F.col("_r"))
+    return dem.filter(~F.col("_first")).select(
         "ride_id", "seq",
         F.when(F.col("raw_power") > energy.MAX_POWER, F.lit(energy.MAX_POWER)).otherwise(F.col("raw_power"))
         .alias("power"),
