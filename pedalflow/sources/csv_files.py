@@ -104,3 +104,18 @@ def track_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.regexp_extract("file_path", r"ride_(\d+)", 1).cast("long").alias("ride_id"),
         "seq", "timestamp", "lat", "lon", "ele")
     return tracks, rejects
+
+
+def file_lines(spark, path: str) -> DataFrame:
+    """Every line of the text files under ``path`` as (file_path, line_no, line), line_no from 1.
+
+    Each file is read whole by one task (a file holds one ride), so its lines keep their order without any global
+    numbering; the files themselves are read in parallel."""
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_path"), "value")
+    return (files.select("file_path", F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
+            .select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+
+
+def read_track_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """(tracks, rejects) of the ride CSV files under ``path``, named ``ride_<ride_id>.csv``; as ``track_file_rows``."""
+    return track_file_rows(file_lines(spark, path))
