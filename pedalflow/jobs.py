@@ -57,7 +57,7 @@ def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def track_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Clean tracks: each ride's highest upload batch, one row per (ride_id, seq); written as a table."""
-    return write_table(spark, Tables(spark, folder).tracks().select(*TRACK_COLUMNS), "tracks")
+    return write_table(spark, clean_tracks(Tables(spark, folder).track_points).select(*TRACK_COLUMNS), "tracks")
 
 
 def weather_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +265,8 @@ def ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
     weather = write_table(spark, clean_weather(t.weather_hourly), "weather")
     wind = start_wind(tracks, weather)
     traj = trajectory(tracks)
-    ledger = standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj)
+    # The ledger feeds both the CSV export and the summary; materialise it once.
+    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj))
     export_ledger_csv(spark, ledger.select(*LEDGER_COLUMNS))
     summary = write_table(spark, summaries.ride_summary(traj, ledger, fill_wind(wind, "default")), "ride_summary")
     write_table(spark, summaries.ride_report(summary), "ride_report")

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.params import PackBook
-from pedalflow.operators.ordered import CHUNK, SEQ, chunk_window
+from pedalflow.operators.ordered import CHUNK, SEQ, chunk_window, with_chunk
 from pedalflow.session import cut_lineage
 
 # Vehicle and environment constants: drag coefficient, frontal area (m^2), air density (kg/m^3), gravity (m/s^2).
@@ -34,8 +34,12 @@ WHEEL_INCH, MOTOR_CONSTANT, INCH_M, MAX_POWER = 27.0, 1.5, 0.0254, 500.0
 # Packs of the standard ledger: the lead pack feeds the power cap.
 LEAD_PACK, SECOND_PACK = "lipo", "nmc"
 
-PASSES_PER_ROUND = 4
-MAX_ROUNDS = 40
+# Window passes in the first round of the ledger solver; when a chunk has not settled within a round, the next round
+# runs twice as many, up to the maximum. Every pass settles at least one more capped row of every sequence and every round
+# at least one more chunk offset, so the loop ends; the round limit only guards against a broken input.
+FIRST_ROUND_PASSES = 5
+MAX_PASSES_PER_ROUND = 64
+ROUND_LIMIT = 10_000
 TOLERANCE_AH = 1e-12
 
 
@@ -134,7 +138,7 @@ def _round_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ok = ((F.col("_du") <= F.lit(TOLERANCE_AH))
           & (F.abs(F.col("_new_off") - F.col("_off_used")) <= F.lit(TOLERANCE_AH) * (1 + F.abs("_new_off"))))
     settled = F.min(ok.cast("int")).over(Window.partitionBy(*keys)) == 1
-    return per_chunk.select(*keys, CHUNK, "_new_off", settled.alias("_settled"))
+    return per_chunk.select(*keys, CHUNK, "_new_off", "_du", settled.alias("_settled"))
 
 
 def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -142,32 +146,39 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
 
     ``df`` holds keys, seq, delta_t, raw_power, raw_current, speed, ``_first`` and ``_lead_pack`` (a pack_id of
     ``packs``, which is the output of ``packs_with_curves``); ``carry`` columns pass through. The narrow input is
-    written to the checkpoint folder first. Each round runs a few window passes per chunk with the chunk offsets fixed, then updates the offsets from a per-chunk summary; settled sequences leave the loop, and the
-    rest continue from their current state. Every round's state is written to the checkpoint folder, so a lost
-    executor recomputes at most one round.
+    written to the checkpoint folder first. Each round runs window passes per chunk with the chunk offsets fixed, then
+    updates the offsets from a per-chunk summary; settled sequences leave the loop, and the rest continue from their
+    current state with more passes per round, until every sequence has settled. Every round's state and summary are
+    written to the checkpoint folder, so a lost executor recomputes at most one round.
     """
     book = PackBook(packs)
+    df = with_chunk(df)
     base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
     cols = base + [c for c in carry if c not in base]
     state = cut_lineage(book.with_params(df.select(*cols), F.col("_lead_pack"), "_").withColumns(
         {"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))}))
     done = []
-    for _ in range(MAX_ROUNDS):
-        for _ in range(PASSES_PER_ROUND):
+    passes = FIRST_ROUND_PASSES
+    for _ in range(ROUND_LIMIT):
+        for _ in range(passes - 1):
             state = _pass(state, keys, book, final=False)
         state = cut_lineage(_pass(state, keys, book, final=True))
-        judged = state.join(_round_summary(state, keys).hint("shuffle_hash"), [*keys, CHUNK], "left")
+        summary = cut_lineage(_round_summary(state, keys))
+        judged = state.join(summary.hint("shuffle_hash"), [*keys, CHUNK], "left")
         done.append(judged.filter(F.col("_settled")))
-        pending = judged.filter(~F.col("_settled"))
-        if pending.isEmpty():
+        left = summary.filter(~F.col("_settled")).agg(F.count(F.lit(1)).alias("n"), F.max("_du").alias("du")).first()
+        if left["n"] == 0:
             break
-        state = pending.withColumn("_off", F.col("_new_off")).drop("_settled", "_new_off", "_a", "_a_before", "_c")
+        state = (judged.filter(~F.col("_settled")).withColumn("_off", F.col("_new_off"))
+                 .drop("_settled", "_new_off", "_du", "_a", "_a_before", "_c"))
+        # More passes only where a chunk did not settle within the round; moved offsets alone need another round.
+        passes = min(2 * passes, MAX_PASSES_PER_ROUND) if left["du"] > TOLERANCE_AH else FIRST_ROUND_PASSES
     else:
-        done.append(judged.filter(~F.col("_settled")))
+        raise RuntimeError(f"energy ledger did not settle in {ROUND_LIMIT} rounds")
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out.drop("_u", "_u_prev", "_off", "_new_off", "_s0", "_cap", "_r", "_chem", CHUNK)
+    return out.drop("_u", "_u_prev", "_off", "_new_off", "_du", "_s0", "_cap", "_r", "_chem", CHUNK)
 
 
 def pack_state(a: Column, s0: Column, capacity: Column) -> Column:
