@@ -104,13 +104,13 @@ def pack_empty_events(tracks: DataFrame, weather: DataFrame, packs: DataFrame, c
                        F.col("e.distance").alias("distance"))
 
 
-def scenario_final_soc(series: DataFrame, reference: str = "standard") -> DataFrame:
-    """Final charge of both packs per ride and scenario and the difference from the reference scenario."""
+def scenario_final_soc(series: DataFrame, baseline: str = "standard") -> DataFrame:
+    """Final charge of both packs per ride and scenario and the difference from the baseline scenario."""
     finals = series.groupBy("ride_id", "scenario_id").agg(
         F.max_by(F.struct("soc_lipo", "soc_nmc"), "seq").alias("_f")).select(
         "ride_id", "scenario_id", F.col("_f.soc_lipo").alias("final_soc_lipo"),
         F.col("_f.soc_nmc").alias("final_soc_nmc"))
-    ref = finals.filter(F.col("scenario_id") == reference).select(
+    ref = finals.filter(F.col("scenario_id") == baseline).select(
         "ride_id", F.col("final_soc_lipo").alias("_ref_lipo"), F.col("final_soc_nmc").alias("_ref_nmc"))
     return finals.join(ref, "ride_id", "left").select(
         "ride_id", "scenario_id", "final_soc_lipo", "final_soc_nmc",

@@ -3,7 +3,7 @@
 import pytest
 
 from pedalflow import jobs
-from pedalflow.reference_sql import QUERIES
+from pedalflow.duckdb_sql import QUERIES
 from tests.compare import assert_frames_match, duckdb_result
 
 KEYS = {
