@@ -75,6 +75,11 @@ class PackBook:
     pack id; curves by chemistry, of which there are few. Callers put the charge into a column before taking the
     voltage, so that each curve segment refers to that column instead of repeating its expression."""
 
+    @classmethod
+    def of(cls, packs: "DataFrame | PackBook") -> "PackBook":
+        """``packs`` itself if it is already a book, else a book of the ``packs_with_curves`` rows."""
+        return packs if isinstance(packs, PackBook) else cls(packs)
+
     def __init__(self, packs: DataFrame, limit: int = PACK_LITERAL_LIMIT):
         rows = packs.limit(limit + 1).collect()
         if len(rows) > limit:

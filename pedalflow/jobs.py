@@ -35,12 +35,15 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
 
-    def tracks(self) -> DataFrame:
-        """Clean tracks, materialised once in the checkpoint folder.
+    def tracks(self, materialise: bool = True) -> DataFrame:
+        """Clean tracks, materialised once in the checkpoint folder (unless ``materialise`` is false, for jobs that
+        read them once).
 
         The trajectory, the ride starts and the chunk summaries all read the clean tracks; without this each of
         them would scan and shuffle the raw feed again. The checkpoint keeps the (ride_id, _chunk) partitioning and
         seq order, so the windows over it need no further exchange."""
+        if not materialise:
+            return self._tracks if self._tracks is not None else clean_tracks(self.track_points)
         if self._tracks is None:
             self._tracks = cut_lineage(clean_tracks(self.track_points))
         return self._tracks
@@ -72,38 +75,47 @@ def _traj(spark, folder):
 
 
 def time_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from the previous point of the ride to each point (0 on the first row or a missing time)."""
     return _traj(spark, folder).select("ride_id", "seq", "delta_t")
 
 
 def smooth_elevation(spark: SparkSession, folder: str) -> DataFrame:
+    """Centred five-point mean of the non-null heights around each point, within the ride."""
     return _traj(spark, folder).select("ride_id", "seq", "ele_smoothed")
 
 
 def segment_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle metres from the previous point to each point (0 on the first row)."""
     return _traj(spark, folder).select("ride_id", "seq", "distance_delta")
 
 
 def ride_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving flag and speed of each point; stops hold the last moving speed (0 before the first)."""
     return _traj(spark, folder).select("ride_id", "seq", "moving", "speed")
 
 
 def acceleration(spark: SparkSession, folder: str) -> DataFrame:
+    """Change from the previous, possibly held, speed per second on moving rows; 0 elsewhere."""
     return _traj(spark, folder).select("ride_id", "seq", "acceleration")
 
 
 def slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope angle (asin of rise over run, smoothed heights) and gradient percent, held through stops."""
     return _traj(spark, folder).select("ride_id", "seq", "slope_angle", "gradient_percent")
 
 
 def heading(spark: SparkSession, folder: str) -> DataFrame:
+    """Compass bearing of each moving segment (0 north, 90 east), held through stops."""
     return _traj(spark, folder).select("ride_id", "seq", "heading")
 
 
 def ride_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Running elapsed seconds and metres along each ride."""
     return _traj(spark, folder).select("ride_id", "seq", "elapsed_time", "distance")
 
 
 def local_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """East and north metres of each point from the ride's first point."""
     return _traj(spark, folder).select("ride_id", "seq", "east", "north")
 
 
@@ -116,6 +128,7 @@ def enriched_track(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------------------- wind
 
 def ride_wind(spark: SparkSession, folder: str) -> DataFrame:
+    """Wind at each ride's start grid cell and UTC hour, in m/s and degrees; null without weather."""
     t = Tables(spark, folder)
     return start_wind(t.tracks(), t.weather_hourly)
 
@@ -127,6 +140,7 @@ def fill_wind_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wind_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Head- (positive) or tailwind (negative) component along each segment, default wind policy."""
     t = Tables(spark, folder)
     tw = with_wind(trajectory(t.tracks()), start_wind(t.tracks(), t.weather_hourly), "default")
     return tw.select("ride_id", "seq", "effective_wind", "effective_wind_kmh", "exposure")
@@ -135,30 +149,35 @@ def wind_exposure(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------------------- energy
 
 def road_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Drag, grade, inertia and rolling force of each segment and the motor's propulsive force."""
     t = Tables(spark, folder)
     return enriched(t.tracks(), t.weather_hourly).select(
         "ride_id", "seq", "drag", "grade_force", "inertia", "rolling", "force")
 
 
 def drive_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncapped motor power, wheel torque and motor current each segment demands."""
     t = Tables(spark, folder)
     return demand(enriched(t.tracks(), t.weather_hourly)).select("ride_id", "seq", "raw_power", "torque",
                                                                    "raw_current")
 
 
 def state_of_charge(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge of every pack along every ride at the uncapped demanded current."""
     t = Tables(spark, folder)
     return er.uncapped_soc(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves).select(
         "ride_id", "pack_id", "seq", "soc")
 
 
 def pack_voltage(spark: SparkSession, folder: str) -> DataFrame:
+    """Open-circuit and terminal voltage of every pack along every ride at the uncapped current."""
     t = Tables(spark, folder)
     return er.uncapped_soc(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves).select(
         "ride_id", "pack_id", "seq", "ocv", "voltage")
 
 
 def power_cap(spark: SparkSession, folder: str) -> DataFrame:
+    """Power limited to 500 W and the current cut from the lead pack's voltage, per segment."""
     t = Tables(spark, folder)
     return er.power_cap(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
 
@@ -204,14 +223,17 @@ def weather_as_raw(weather: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------------------------------- summaries
 
 def trip_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Point count, km, seconds and mean and top km/h of every ride."""
     return summaries.trip_stats(_traj(spark, folder))
 
 
 def elevation_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Height range, total climb and total descent of every ride from smoothed heights."""
     return summaries.elevation_stats(_traj(spark, folder))
 
 
 def energy_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and peak power and current and final charge of both packs, per ride."""
     return summaries.energy_stats(_ledger(spark, folder))
 
 
@@ -230,14 +252,17 @@ def ride_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-form speed, power, current and charge series of every ride, for charts."""
     return summaries.metric_series(_ledger(spark, folder))
 
 
 def elevation_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Height profile segments against km, with the start row's gradient and a display value."""
     return summaries.elevation_profile(_traj(spark, folder))
 
 
 def route_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Route segments in local metres with the wind along them and the ride's bounding box."""
     t = Tables(spark, folder)
     tracks = t.tracks()
     tw = with_wind(trajectory(tracks), start_wind(tracks, t.weather_hourly), "default")
@@ -250,6 +275,7 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_ledger_csv(spark: SparkSession, ledger: DataFrame) -> DataFrame:
+    """Write ``ledger`` as headed CSV into a new folder and return the files read back with its types."""
     path = new_output(spark, "energy_ledger_csv")
     ledger.sortWithinPartitions("ride_id", "seq").write.csv(path, header=True)
     back = spark.read.csv(path, header=True)
@@ -291,27 +317,32 @@ def fleet_ledger_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_drain_by_pack(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, mean and least final charge and emptied rides per pack type, from the fleet ledger."""
     t = Tables(spark, folder)
     ledger, _ = er.fleet_ledger(t.tracks(), t.weather_hourly, t.rides, t.bikes, t.packs, t.ocv_curves)
     return er.pack_drain_by_pack(ledger)
 
 
 def pack_empty_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Where along each ride the small packs run empty: first empty row, time and distance."""
     t = Tables(spark, folder)
     return er.pack_empty_events(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
 
 
 def scenario_final_soc(spark: SparkSession, folder: str) -> DataFrame:
+    """Final charge of both packs per ride and scenario and the difference from 'standard'."""
     t = Tables(spark, folder)
     return er.scenario_final_soc(scenario_series(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves, t.scenarios))
 
 
 def wind_policy_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Final lead-pack charge of each ride under both wind policies and their difference."""
     t = Tables(spark, folder)
     return er.wind_policy_gap(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
 
 
 def charge_per_km(spark: SparkSession, folder: str) -> DataFrame:
+    """Amp-hours drawn per km on every ride, from the energy ledger."""
     t = Tables(spark, folder)
     tracks = t.tracks()
     traj = trajectory(tracks)
@@ -320,72 +351,88 @@ def charge_per_km(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capped_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long each ride demanded more than 500 W."""
     t = Tables(spark, folder)
     return fleet.capped_segments(demand(enriched(t.tracks(), t.weather_hourly)))
 
 
 def headwind_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving segments against and with the wind and the share of moving time against it, per ride."""
     t = Tables(spark, folder)
     tracks = t.tracks()
     return fleet.headwind_share(with_wind(trajectory(tracks), start_wind(tracks, t.weather_hourly), "default"))
 
 
 def wind_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides per start month lacking weather or starting in calm, to watch the wind lookup."""
     t = Tables(spark, folder)
     tracks = t.tracks()
     return fleet.wind_coverage(start_wind(tracks, t.weather_hourly), ride_starts(tracks))
 
 
 def bike_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, points, km, moving seconds and first and last time of every bike."""
     return fleet.bike_usage(_traj(spark, folder))
 
 
 def fleet_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, km and seconds per UTC start date."""
     return fleet.fleet_daily(_traj(spark, folder))
 
 
 def cell_heatmap(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.cell_heatmap(Tables(spark, folder).tracks())
+    """Points and distinct rides per weather grid cell and UTC month."""
+    return fleet.cell_heatmap(Tables(spark, folder).tracks(materialise=False))
 
 
 def stop_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops of every ride: runs of consecutive non-moving segments with rows and seconds."""
     return fleet.stop_intervals(_traj(spark, folder)).select("ride_id", "start_seq", "end_seq", "rows", "duration_s")
 
 
 def top_rides_per_bike(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bike's three longest rides by distance."""
     return fleet.top_rides_per_bike(_traj(spark, folder))
 
 
 def steepest_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The five steepest moving segments of every ride."""
     return fleet.steepest_segments(_traj(spark, folder))
 
 
 def speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 95th percentile of each ride's moving speed in km/h."""
     return fleet.speed_quantiles(_traj(spark, folder))
 
 
 def cell_ride_count_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return fleet.cell_ride_count_approx(Tables(spark, folder).tracks())
+    """Estimated distinct rides (HyperLogLog) and exact points per weather grid cell."""
+    return fleet.cell_ride_count_approx(Tables(spark, folder).tracks(materialise=False))
 
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Moving segments and seconds per 1 km/h speed bin, fleet-wide."""
     return fleet.speed_histogram(_traj(spark, folder))
 
 
 def gradient_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments and km per 1 % display-gradient bin, fleet-wide."""
     return fleet.gradient_histogram(summaries.elevation_profile(_traj(spark, folder)))
 
 
 def bike_monthly_climb(spark: SparkSession, folder: str) -> DataFrame:
+    """Rides, climb and descent per bike and UTC start month."""
     return fleet.bike_monthly_climb(_traj(spark, folder))
 
 
 def track_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Data faults per ride of the raw feed and the clean points, for monitoring."""
     t = Tables(spark, folder)
     return fleet.track_quality(t.track_points, t.tracks())
 
 
 def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each ride's current points arrived after they were recorded."""
     return fleet.arrival_delay(latest_batch_rows(Tables(spark, folder).track_points))
 
 

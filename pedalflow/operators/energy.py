@@ -151,7 +151,7 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
     current state with more passes per round, until every sequence has settled. Every round's state and summary are
     written to the checkpoint folder, so a lost executor recomputes at most one round.
     """
-    book = PackBook(packs)
+    book = PackBook.of(packs)
     df = with_chunk(df)
     base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
     cols = base + [c for c in carry if c not in base]
@@ -190,7 +190,7 @@ def ledger_columns(df: DataFrame, packs: DataFrame, pack_keys: dict[str, str]) -
     """Charge and voltage per pack from ``_c`` and ``_a``: ``soc_<name>`` and ``voltage_<name>`` for each
     ``name -> pack_key column`` in ``pack_keys``; an empty pack shows 0 V. ``motor_current`` is ``_c`` while any
     pack holds charge, else 0; ``power`` is the capped power."""
-    book = PackBook(packs)
+    book = PackBook.of(packs)
     out = df
     socs = []
     for name, key_col in pack_keys.items():

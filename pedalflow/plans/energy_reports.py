@@ -74,9 +74,9 @@ def fleet_ledger(tracks: DataFrame, weather: DataFrame, rides: DataFrame, bikes:
     enr = per_sequence(enriched(tracks, weather), KEYS, good, ["_lead_pack", "_wheel", "_k"]) \
         .filter(F.col("_lead_pack").isNotNull())
     dem = energy.drive_demand(enr, F.col("_wheel"), F.col("_k"))
-    pk = packs_with_curves(packs, curves)
-    solved = energy.solve_ledger(dem, KEYS, pk, carry=["elapsed_time"])
-    out = energy.ledger_columns(solved, checked_broadcast(pk), {"own": "_lead_pack"})
+    book = PackBook(packs_with_curves(packs, curves))
+    solved = energy.solve_ledger(dem, KEYS, book, carry=["elapsed_time"])
+    out = energy.ledger_columns(solved, book, {"own": "_lead_pack"})
     ledger = out.filter(~F.col("_first")).select(
         "ride_id", "seq", F.col("_lead_pack").alias("pack_id"), "power", "motor_current",
         F.col("soc_own").alias("soc"), F.col("voltage_own").alias("voltage"))

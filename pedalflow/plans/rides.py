@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.functions.params import checked_broadcast, packs_with_curves
+from pedalflow.functions.params import PackBook, checked_broadcast, packs_with_curves
 from pedalflow.operators import energy
 from pedalflow.operators.ordered import CHUNK, SEQ, per_sequence
 from pedalflow.operators.trajectory import ride_starts, trajectory
@@ -59,8 +59,9 @@ def two_pack_ledger(dem: DataFrame, packs: DataFrame, keys: Sequence[str] = KEYS
     """
     d = dem.withColumns({"_lead_pack": F.lit(lead), "_second_pack": F.lit(second)})
     base_carry = ["elapsed_time", "force", "torque", "_second_pack", "distance"]
-    solved = energy.solve_ledger(d, keys, packs, carry=[*base_carry, *carry])
-    out = energy.ledger_columns(solved, checked_broadcast(packs), {"lipo": "_lead_pack", "nmc": "_second_pack"})
+    book = PackBook.of(packs)
+    solved = energy.solve_ledger(d, keys, book, carry=[*base_carry, *carry])
+    out = energy.ledger_columns(solved, book, {"lipo": "_lead_pack", "nmc": "_second_pack"})
     out = out.withColumns({"time": F.col("elapsed_time"), "velocity": F.col("speed")})
     if not keep_first:
         out = out.filter(~F.col("_first"))
