@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators import energy
+from pedalflow.operators.ordered import with_chunk
 from pedalflow.operators.trajectory import ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
 from pedalflow.plans import energy_reports as er
@@ -18,6 +18,7 @@ from pedalflow.plans import fleet, summaries
 from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, ride_summaries,
                                    scenario_series, standard_ledger, start_wind, with_wind)
 from pedalflow.session import cut_lineage, new_output, read_table
+from pedalflow.sources.csv_files import rejected_files, track_file_rows
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows
 
 KEYS = ["ride_id"]
@@ -204,22 +205,17 @@ def scenario_study(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     tracks = write_table(spark, t.tracks().select(*TRACK_COLUMNS), "tracks")
     weather = write_table(spark, clean_weather(t.weather_hourly), "weather")
-    series = scenario_series(clean_tracks_from_table(tracks), weather_as_raw(weather), t.packs, t.ocv_curves,
+    # Cleaning the weather again inside the series is a no-op on the cleaned table.
+    series = scenario_series(clean_tracks_from_table(tracks), weather, t.packs, t.ocv_curves,
                              t.scenarios)
     return write_table(spark, series, "scenario_series")
 
 
 def clean_tracks_from_table(tracks: DataFrame) -> DataFrame:
     """A written clean-tracks table in the layout the ordered operators expect."""
-    from pedalflow.operators.ordered import with_chunk
     return with_chunk(tracks)
 
 
-def weather_as_raw(weather: DataFrame) -> DataFrame:
-    """A cleaned weather table used where raw weather rows are expected (cleaning it again changes nothing)."""
-    return weather
-
-
 # ---------------------------------------------------------------------------------------------------- summaries
 
 def trip_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,15 +432,10 @@ def arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.arrival_delay(latest_batch_rows(Tables(spark, folder).track_points))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-_ = energy
-
-
 # ------------------------------------------------------------------------------------------------ uploaded files
 
 def track_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse uploaded ride files into track rows; writes the tracks table and the rejected files apart."""
-    from pedalflow.sources.csv_files import track_file_rows
     tracks, rejects = track_file_rows(Tables(spark, folder).track_csv_lines)
     write_table(spark, rejects, "track_file_rejects")
     return write_table(spark, tracks, "track_files")
@@ -452,5 +443,4 @@ def track_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded ride files that cannot be read, with the first offending line and the reason."""
-    from pedalflow.sources.csv_files import rejected_files
     return rejected_files(Tables(spark, folder).track_csv_lines)

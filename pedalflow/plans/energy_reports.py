@@ -11,7 +11,7 @@ from pedalflow.operators import energy
 from pedalflow.operators.ordered import per_sequence
 from pedalflow.operators.trajectory import ride_starts, trajectory
 from pedalflow.operators.wind import fill_wind, wind_exposure
-from pedalflow.plans.rides import demand, enriched, scenario_series, standard_ledger, start_wind, two_pack_ledger
+from pedalflow.plans.rides import demand, enriched, standard_ledger, start_wind, two_pack_ledger
 
 KEYS = ["ride_id"]
 
@@ -141,4 +141,4 @@ def wind_policy_gap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, cur
 
 
 __all__ = ["uncapped_soc", "power_cap", "ride_parameters", "fleet_ledger", "pack_drain_by_pack",
-           "pack_empty_events", "scenario_final_soc", "wind_policy_gap", "scenario_series"]
+           "pack_empty_events", "scenario_final_soc", "wind_policy_gap"]

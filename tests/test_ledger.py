@@ -2,8 +2,6 @@
 default chunk size and with tiny chunks that split every ride."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from pedalflow import jobs
 from pedalflow.plans.rides import demand, enriched, standard_ledger
 from tests.compare import assert_frames_match
@@ -53,4 +51,3 @@ def test_trajectory_does_not_depend_on_chunk_size(spark, odd):
     finally:
         spark.conf.unset("spark.pedalflow.chunkRows")
     assert_frames_match(split, whole, ["ride_id", "seq"], rel=1e-9, abs_tol=1e-9)
-    assert F is not None
