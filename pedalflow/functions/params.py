@@ -55,16 +55,42 @@ def interpolate(x: Column, xs: Column, ys: Column) -> Column:
 PACK_LITERAL_LIMIT = 1000
 
 
-def interpolate_points(x: Column, xs: list[float], ys: list[float]) -> Column:
-    """Piecewise-linear interpolation through the points (xs ascending) at x, as one CASE chain of literals; end
-    values outside the range. Gives the same numbers as ``interpolate`` and stays inside generated code."""
+def sql_double(v: float) -> str:
+    """A SQL double literal with exactly the value ``v``."""
+    r = repr(float(v))
+    if r in ("nan", "inf", "-inf"):
+        return f"CAST('{r}' AS DOUBLE)"
+    return f"({r}D)" if r.startswith("-") else f"{r}D"
+
+
+def sql_string(v: str) -> str:
+    """A SQL string literal."""
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def curve_sql(x: str, xs: list[float], ys: list[float]) -> str:
+    """SQL for piecewise-linear interpolation through the points (xs ascending) at the SQL expression ``x``: one CASE
+    chain of literals, end values outside the range."""
     if not xs:
-        return F.lit(None).cast("double")
-    e = F.when(x.isNull(), F.lit(None).cast("double")).when(x < F.lit(xs[0]), F.lit(ys[0]))
+        return "CAST(NULL AS DOUBLE)"
+    parts = [f"CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {x} < {sql_double(xs[0])} THEN {sql_double(ys[0])}"]
     for i in range(len(xs) - 1):
         slope = (ys[i + 1] - ys[i]) / (xs[i + 1] - xs[i])
-        e = e.when(x < F.lit(xs[i + 1]), F.lit(ys[i]) + (x - F.lit(xs[i])) * F.lit(slope))
-    return e.otherwise(F.lit(ys[-1]))
+        parts.append(f"WHEN {x} < {sql_double(xs[i + 1])} THEN "
+                     f"{sql_double(ys[i])} + ({x} - {sql_double(xs[i])}) * {sql_double(slope)}")
+    parts.append(f"ELSE {sql_double(ys[-1])} END")
+    return " ".join(parts)
+
+
+def interpolate_points(x: str, xs: list[float], ys: list[float]) -> Column:
+    """Piecewise-linear interpolation through the points (xs ascending) at column ``x``, as one CASE chain of
+    literals; end values outside the range. Gives the same numbers as ``interpolate`` and stays inside generated
+    code; the expression is written as SQL text, which is one call however long the curve is."""
+    return F.expr(curve_sql(sql_column(x), xs, ys))
 
 
 class PackBook:
@@ -72,8 +98,9 @@ class PackBook:
 
     The catalogue is small and fixed; it is read once, after a size check, and every lookup becomes a CASE with
     literal values, so the ledger's repeated passes need no join and no array functions. Parameters are looked up by
-    pack id; curves by chemistry, of which there are few. Callers put the charge into a column before taking the
-    voltage, so that each curve segment refers to that column instead of repeating its expression."""
+    pack id; curves by chemistry, of which there are few. All lookups take column names: callers put the pack id and
+    the charge into columns first, so that each curve segment refers to a column instead of repeating an expression.
+    """
 
     @classmethod
     def of(cls, packs: "DataFrame | PackBook") -> "PackBook":
@@ -89,31 +116,29 @@ class PackBook:
                        for r in rows if r["chemistry"] is not None}
 
     @staticmethod
-    def _case(key: Column, cases: dict, value) -> Column:
-        e = None
-        for k, item in cases.items():
-            v = value(item)
-            e = F.when(key == F.lit(k), v) if e is None else e.when(key == F.lit(k), v)
-        return e
-
-    def param(self, pack: Column, name: str) -> Column:
-        """One numeric parameter (s0, capacity, r_pack) of the pack named in ``pack``; null for unknown packs."""
-        e = self._case(pack, self.rows, lambda r: F.lit(None).cast("double") if r[name] is None
-                       else F.lit(float(r[name])))
-        return e if e is not None else F.lit(None).cast("double")
-
-    def chemistry(self, pack: Column) -> Column:
-        """Chemistry of the pack named in ``pack``; null for unknown packs."""
-        e = self._case(pack, self.rows, lambda r: F.lit(r["chemistry"]).cast("string"))
-        return e if e is not None else F.lit(None).cast("string")
-
-    def ocv(self, chemistry: Column, soc: Column) -> Column:
-        """Open-circuit voltage of a pack of ``chemistry`` at ``soc`` (a column); null without a curve."""
-        e = self._case(chemistry, self.curves, lambda c: interpolate_points(soc, c[0], c[1]))
-        return e if e is not None else F.lit(None).cast("double")
-
-    def with_params(self, df: DataFrame, pack: Column, prefix: str) -> DataFrame:
-        """Add ``<prefix>s0``, ``<prefix>cap``, ``<prefix>r`` and ``<prefix>chem`` for the pack named in ``pack``."""
+    def _case(key: str, cases: dict, value, null_type: str) -> Column:
+        branches = " ".join(f"WHEN {sql_column(key)} = {sql_string(k)} THEN {value(item)}" for k, item in cases.items())
+        return F.expr(f"CASE {branches} ELSE CAST(NULL AS {null_type}) END" if branches
+                      else f"CAST(NULL AS {null_type})")
+
+    def param(self, pack: str, name: str) -> Column:
+        """One numeric parameter (s0, capacity, r_pack) of the pack named in column ``pack``; null if unknown."""
+        return self._case(pack, self.rows, lambda r: "CAST(NULL AS DOUBLE)" if r[name] is None
+                          else sql_double(r[name]), "DOUBLE")
+
+    def chemistry(self, pack: str) -> Column:
+        """Chemistry of the pack named in column ``pack``; null for unknown packs."""
+        return self._case(pack, self.rows, lambda r: "CAST(NULL AS STRING)" if r["chemistry"] is None
+                          else sql_string(r["chemistry"]), "STRING")
+
+    def ocv(self, chemistry: str, soc: str) -> Column:
+        """Open-circuit voltage at the charge in column ``soc`` of a pack whose chemistry is in column
+        ``chemistry``; null without a curve."""
+        return self._case(chemistry, self.curves, lambda c: f"({curve_sql(sql_column(soc), c[0], c[1])})", "DOUBLE")
+
+    def with_params(self, df: DataFrame, pack: str, prefix: str) -> DataFrame:
+        """Add ``<prefix>s0``, ``<prefix>cap``, ``<prefix>r`` and ``<prefix>chem`` for the pack named in column
+        ``pack``."""
         return df.withColumns({
             f"{prefix}s0": self.param(pack, "s0"), f"{prefix}cap": self.param(pack, "capacity"),
             f"{prefix}r": self.param(pack, "r_pack"), f"{prefix}chem": self.chemistry(pack)})

@@ -115,7 +115,7 @@ def _pass(df: DataFrame, keys: Sequence[str], book: PackBook, final: bool) -> Da
     a_before = F.col("_off") + F.coalesce(F.sum("_u").over(prior), F.lit(0.0))
     d = df.withColumn("_a_before", a_before)
     d = d.withColumn("_s_prev", F.greatest(F.lit(0.0), F.col("_s0") - F.col("_a_before") / F.col("_cap")))
-    d = d.withColumn("_ocv_prev", book.ocv(F.col("_chem"), F.col("_s_prev")))
+    d = d.withColumn("_ocv_prev", book.ocv("_chem", "_s_prev"))
     c = capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"), F.col("_ocv_prev"), F.col("_r"))
     d = d.withColumn("_c", c).withColumns({"_u_prev": F.col("_u"), "_u": usage_ah(F.col("_c"), F.col("_first"))})
     d = d.drop("_s_prev", "_ocv_prev")
@@ -155,7 +155,7 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
     df = with_chunk(df)
     base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
     cols = base + [c for c in carry if c not in base]
-    state = cut_lineage(book.with_params(df.select(*cols), F.col("_lead_pack"), "_").withColumns(
+    state = cut_lineage(book.with_params(df.select(*cols), "_lead_pack", "_").withColumns(
         {"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))}))
     done = []
     passes = FIRST_ROUND_PASSES
@@ -195,10 +195,10 @@ def ledger_columns(df: DataFrame, packs: DataFrame, pack_keys: dict[str, str]) -
     socs = []
     for name, key_col in pack_keys.items():
         p = f"_{name}_"
-        out = book.with_params(out, F.col(key_col), p)
+        out = book.with_params(out, key_col, p)
         soc = pack_state(F.col("_a"), F.col(f"{p}s0"), F.col(f"{p}cap"))
         out = out.withColumn(f"soc_{name}", soc)
-        volt = book.ocv(F.col(f"{p}chem"), F.col(f"soc_{name}")) - F.col("_c") * F.col(f"{p}r")
+        volt = book.ocv(f"{p}chem", f"soc_{name}") - F.col("_c") * F.col(f"{p}r")
         out = out.withColumn(f"voltage_{name}", F.when(F.col(f"soc_{name}") > 0, volt).otherwise(F.lit(0.0)))
         out = out.drop(f"{p}s0", f"{p}cap", f"{p}r", f"{p}chem")
         socs.append(F.col(f"soc_{name}") > 0)

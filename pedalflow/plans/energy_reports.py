@@ -23,7 +23,7 @@ def uncapped_soc(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves
     book = PackBook(pk)
     out = dem.crossJoin(checked_broadcast(pk.select("pack_id", "chemistry", "s0", "capacity", "r_pack")))
     out = out.withColumn("soc", energy.pack_state(F.col("_a"), F.col("s0"), F.col("capacity")))
-    out = out.withColumn("ocv", book.ocv(F.col("chemistry"), F.col("soc")))
+    out = out.withColumn("ocv", book.ocv("chemistry", "soc"))
     return out.withColumn("voltage", F.col("ocv") - F.col("raw_current") * F.col("r_pack"))
 
 
@@ -32,10 +32,10 @@ def power_cap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: D
     """The 500 W cap with the lead pack's voltage at its uncapped charge before each segment."""
     dem = energy.uncapped_charge(demand(enriched(tracks, weather)), KEYS)
     book = PackBook(packs_with_curves(packs, curves).filter(F.col("pack_id") == lead))
-    dem = book.with_params(dem, F.lit(lead), "_")
+    dem = book.with_params(dem.withColumn("_pack", F.lit(lead)), "_pack", "_")
     dem = dem.withColumn("_s_prev", energy.pack_state(F.col("_a_before"), F.col("_s0"), F.col("_cap")))
     current = energy.capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"),
-                                    book.ocv(F.col("_chem"), F.col("_s_prev")), F.col("_r"))
+                                    book.ocv("_chem", "_s_prev"), F.col("_r"))
     return dem.filter(~F.col("_first")).select(
         "ride_id", "seq",
         F.when(F.col("raw_power") > energy.MAX_POWER, F.lit(energy.MAX_POWER)).otherwise(F.col("raw_power"))

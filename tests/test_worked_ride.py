@@ -122,7 +122,7 @@ def test_summary(tables):
                                           (1.0, 42.0, 42.0), (-0.5, 32.0, 32.0), (1.5, 42.0, 42.0)])
 def test_curve_interpolation(spark, soc, lipo, nmc):
     df = spark.createDataFrame([(soc,)], "x double").select(
-        interpolate_points(F.col("x"), SOCS, LIPO).alias("a"), interpolate_points(F.col("x"), SOCS, NMC).alias("b"),
+        interpolate_points("x", SOCS, LIPO).alias("a"), interpolate_points("x", SOCS, NMC).alias("b"),
         interpolate(F.col("x"), F.array(*map(F.lit, SOCS)), F.array(*map(F.lit, LIPO))).alias("c"))
     r = df.first()
     assert r["a"] == pytest.approx(lipo, abs=1e-9)
@@ -137,9 +137,9 @@ def test_pack_book_clamps_initial_charge(spark, tables):
                                 "capacity_ah double, r_cell double, initial_soc double")
     curves = spark.createDataFrame([("lipo", s, v) for s, v in zip(SOCS, LIPO)], "chemistry string, soc double, ocv double")
     book = PackBook(packs_with_curves(odd, curves))
-    r = spark.range(1).select(book.param(F.lit("low"), "s0").alias("lo"), book.param(F.lit("high"), "s0").alias("hi"),
-                              book.param(F.lit("none"), "s0").alias("unknown")).first()
-    assert (r["lo"], r["hi"], r["unknown"]) == (0.0, 1.0, None)
+    df = spark.createDataFrame([("low",), ("high",), ("none",), ("it's",)], "pack string")
+    got = {r["pack"]: r["s0"] for r in df.select("pack", book.param("pack", "s0").alias("s0")).collect()}
+    assert got == {"low": 0.0, "high": 1.0, "none": None, "it's": None}
 
 
 @pytest.mark.parametrize("raw_power,raw_current,expected", [
