@@ -113,15 +113,18 @@ def _pass(df: DataFrame, keys: Sequence[str], book: PackBook, final: bool) -> Da
     Needs the lead pack's parameters ``_s0``, ``_cap``, ``_r`` and ``_chem`` on every row."""
     prior = chunk_window(keys).rowsBetween(Window.unboundedPreceding, -1)
     a_before = F.col("_off") + F.coalesce(F.sum("_u").over(prior), F.lit(0.0))
-    d = df.withColumn("_a_before", a_before)
-    d = d.withColumn("_s_prev", F.greatest(F.lit(0.0), F.col("_s0") - F.col("_a_before") / F.col("_cap")))
+    # Three projections per pass: the window and the lead pack's charge before the row, its voltage (a curve over
+    # that column), then the current and usage. Each DataFrame call re-analyses the growing plan, so fewer is faster.
+    d = df.withColumns({"_a_before": a_before,
+                        "_s_prev": F.greatest(F.lit(0.0), F.col("_s0") - a_before / F.col("_cap"))})
     d = d.withColumn("_ocv_prev", book.ocv("_chem", "_s_prev"))
     c = capped_current(F.col("raw_power"), F.col("speed"), F.col("raw_current"), F.col("_ocv_prev"), F.col("_r"))
-    d = d.withColumn("_c", c).withColumns({"_u_prev": F.col("_u"), "_u": usage_ah(F.col("_c"), F.col("_first"))})
-    d = d.drop("_s_prev", "_ocv_prev")
+    u = usage_ah(c, F.col("_first"))
+    out = [F.col(x) for x in df.columns if x not in ("_u", "_u_prev")]
+    out += [F.col("_u").alias("_u_prev"), u.alias("_u")]
     if final:
-        return d.withColumn("_a", F.col("_a_before") + F.col("_u"))
-    return d.drop("_a_before", "_c")
+        out += [F.col("_a_before"), c.alias("_c"), (F.col("_a_before") + u).alias("_a")]
+    return d.select(*out)
 
 
 def _round_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
