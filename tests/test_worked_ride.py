@@ -151,3 +151,13 @@ def test_power_cap_edges(spark, raw_power, raw_current, expected):
     r_pack = 0.008 * 10 / 3
     got = df.select(energy.capped_current(F.col("p"), F.lit(5.0), F.col("c"), F.lit(42.0), F.lit(r_pack))).first()[0]
     assert got == pytest.approx(expected, abs=1e-4)
+
+
+def test_sql_literals_are_exact(spark):
+    from pedalflow.functions.params import sql_double, sql_string
+    values = [0.1, 1 / 3, 1e-300, -2.5e17, 5e-324, 42.0, -0.0, 0.04, 1.7976931348623157e308]
+    row = spark.range(1).select(*[F.expr(sql_double(v)).alias(f"v{i}") for i, v in enumerate(values)],
+                                F.expr(sql_string("it's a \\ pack")).alias("s")).first()
+    for i, v in enumerate(values):
+        assert row[f"v{i}"] == v and str(row[f"v{i}"]) == str(v), (v, row[f"v{i}"])
+    assert row["s"] == "it's a \\ pack"
