@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import hidden_markov, language, packing, range_coder, repeats, simhash
+from pedalflow.llm import (hidden_markov, hosts, language, mixing, neighbour_graph, packing, range_coder, repeats,
+                           segment_search, simhash)
 from pedalflow.session import read_table
 
 
@@ -62,3 +63,32 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the token ids of all documents as coded blocks, read them back, and list what the files hold."""
     blocks = range_coder.write_token_blocks(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
     return range_coder.read_token_blocks(blocks).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes of every document, with sources weighted 5, 2 and 1."""
+    taken = mixing.mix(read_table(spark, folder, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def nearest_by_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best vectors for every hundredth vector, by the exact inner product of whole-number vectors."""
+    found = segment_search.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+    return found.withColumnRenamed("vector_id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+def nearest_by_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors by inner product for every twentieth vector."""
+    found = neighbour_graph.search(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+    return found.withColumnRenamed("vector_id", "vec_id").select("query_id", "rank", "vec_id", "score")
+
+
+# The site owner's list: whole top-level domains and sections of sites that are always blocked or allowed.
+URL_RULES = (hosts.Rule("block", "net"), hosts.Rule("allow", "example.net", "/en/"),
+             hosts.Rule("block", "example.com", "/de/"), hosts.Rule("allow", "org", "/fr/"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to block or allow every page, by the owner's list or else by the words of its url."""
+    judged = hosts.judge(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "odds")

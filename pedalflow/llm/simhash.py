@@ -105,17 +105,30 @@ def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``print`` (its fingerprint) and ``component_id``.
+    """One row per document: ``doc_id``, ``version`` (a hash of the text), ``print`` (its fingerprint), ``component_id``.
 
     ``component_id`` is the smallest doc_id that can be reached over links of at most ``max_bits`` differing bits.
     Null and word-free texts have fingerprint 0 and link like any other. A repeated row gives a repeated result; a
     document with a null doc_id takes the component of its fingerprint (null if only such rows have it). An empty table
     gives no rows; other columns of ``docs`` are ignored.
     """
-    prints = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"),
+    prints = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("version"),
                                 fingerprints(F.col(text), words_per_shingle).alias("print")), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min("doc_id").alias("representative"))
     linked = components(links(distinct.filter("representative IS NOT NULL"), max_bits))
     of_print = (distinct.join(linked, F.col("representative") == F.col("node"), "left")
                 .select("print", F.coalesce("component", "representative").alias("component_id")))
-    return prints.join(of_print, "print").select("doc_id", "print", "component_id")
+    return prints.join(of_print, "print").select("doc_id", "version", "print", "component_id")
+
+
+def one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """``docs`` with one document of every near-duplicate group, the one with the smallest doc_id."""
+    groups = near_duplicates(docs, words_per_shingle, max_bits, doc_id, text)
+    alone = F.when(F.col("component_id").isNull(), F.col("print"))  # groups without any doc_id
+    kept = (groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version"))
+                                                      .alias("kept"))
+            .select(F.col("kept.doc_id").alias("_doc"), F.col("kept.version").alias("_version")))
+    keyed = docs.withColumns({"_key": F.col(doc_id).cast("long"), "_text": F.xxhash64(F.col(text))})
+    return (keyed.join(kept, F.col("_key").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_version")), "left_semi")
+            .dropDuplicates(["_key", "_text"]).select(*docs.columns))
