@@ -155,7 +155,7 @@ def _allowance(size):
     return 1 + 20 / np.sqrt(size)
 
 
-def train(labelled: DataFrame, texts_per_language: int = 2000, doc_id: str = "doc_id", text: str = "text",
+def train(labelled: DataFrame, texts_per_language: int = 500, doc_id: str = "doc_id", text: str = "text",
           language: str = "lang") -> LanguageModel:
     """Fit the models on about ``texts_per_language`` texts of each language, chosen by a hash of doc_id and text.
 
