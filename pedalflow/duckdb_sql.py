@@ -62,8 +62,8 @@ traj AS (
     CASE WHEN moving THEN (speed - prev_speed) / delta_t ELSE 0.0 END AS acceleration,
     slope_angle, 100 * tan(slope_angle) AS gradient_percent, heading, elapsed_time,
     CASE WHEN distance_delta IS NULL THEN NULL ELSE dist_sum END AS distance,
-    6371000.0 * (radians(lon) - radians(lon0)) * cos(radians(lat0)) AS east,
-    6371000.0 * (radians(lat) - radians(lat0)) AS north,
+    CASE WHEN lat IS NOT NULL THEN 6371000.0 * (radians(lon) - radians(lon0)) * cos(radians(lat0)) END AS east,
+    CASE WHEN lon IS NOT NULL AND lon0 IS NOT NULL THEN 6371000.0 * (radians(lat) - radians(lat0)) END AS north,
     dh, seq_p IS NULL AS is_first
   FROM traj0),
 weather_cur AS (

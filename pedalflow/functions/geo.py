@@ -24,6 +24,7 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    h = F.when(h > 1, F.lit(1.0)).otherwise(h)  # rounding, for positions on opposite sides of the earth
     return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 
 

@@ -2,7 +2,7 @@
 
 The tables are: track_points, track_csv_lines, weather_hourly, rides, bikes, packs, ocv_curves and scenarios, one
 ``<name>.parquet`` each. Jobs that publish tables write them under the output root (``spark.pedalflow.output.dir``,
-else a folder in the checkpoint directory), each write into a new folder, and return what they wrote.
+else a folder in the checkpoint directory) and return what they wrote; ``session.published`` finds the current version.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalflow.operators.ordered import with_chunk
-from pedalflow.operators.trajectory import ride_starts, trajectory
+from pedalflow.operators.trajectory import point_geometry, ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
 from pedalflow.plans import energy_reports as er
 from pedalflow.plans import fleet, summaries
 from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, ride_summaries,
                                    scenario_series, standard_ledger, start_wind, with_wind)
-from pedalflow.session import cut_lineage, new_output, read_table
+from pedalflow.session import cut_lineage, publish, read_table
 from pedalflow.sources.csv_files import rejected_files, track_file_rows
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows
 
@@ -51,10 +51,8 @@ class Tables:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder for table ``name`` and return the table read back."""
-    path = new_output(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    """Publish ``df`` as the current version of table ``name`` and return the table read back."""
+    return spark.read.parquet(publish(df, name))
 
 
 # ---------------------------------------------------------------------------------------------- sources and cleaning
@@ -75,49 +73,59 @@ def _traj(spark, folder):
     return trajectory(Tables(spark, folder).tracks())
 
 
+def _traj_once(spark, folder):
+    """The trajectory for jobs that read it once: only the columns they ask for are computed, and none is stored."""
+    return trajectory(Tables(spark, folder).tracks(materialise=False), materialise=False)
+
+
+def _geometry(spark, folder):
+    """What each point's neighbours give, without any running value of the ride."""
+    return point_geometry(Tables(spark, folder).tracks(materialise=False))
+
+
 def time_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from the previous point of the ride to each point (0 on the first row or a missing time)."""
-    return _traj(spark, folder).select("ride_id", "seq", "delta_t")
+    return _geometry(spark, folder).select("ride_id", "seq", "delta_t")
 
 
 def smooth_elevation(spark: SparkSession, folder: str) -> DataFrame:
     """Centred five-point mean of the non-null heights around each point, within the ride."""
-    return _traj(spark, folder).select("ride_id", "seq", "ele_smoothed")
+    return _geometry(spark, folder).select("ride_id", "seq", "ele_smoothed")
 
 
 def segment_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle metres from the previous point to each point (0 on the first row)."""
-    return _traj(spark, folder).select("ride_id", "seq", "distance_delta")
+    return _geometry(spark, folder).select("ride_id", "seq", "distance_delta")
 
 
 def ride_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Moving flag and speed of each point; stops hold the last moving speed (0 before the first)."""
-    return _traj(spark, folder).select("ride_id", "seq", "moving", "speed")
+    return _traj_once(spark, folder).select("ride_id", "seq", "moving", "speed")
 
 
 def acceleration(spark: SparkSession, folder: str) -> DataFrame:
     """Change from the previous, possibly held, speed per second on moving rows; 0 elsewhere."""
-    return _traj(spark, folder).select("ride_id", "seq", "acceleration")
+    return _traj_once(spark, folder).select("ride_id", "seq", "acceleration")
 
 
 def slope(spark: SparkSession, folder: str) -> DataFrame:
     """Slope angle (asin of rise over run, smoothed heights) and gradient percent, held through stops."""
-    return _traj(spark, folder).select("ride_id", "seq", "slope_angle", "gradient_percent")
+    return _traj_once(spark, folder).select("ride_id", "seq", "slope_angle", "gradient_percent")
 
 
 def heading(spark: SparkSession, folder: str) -> DataFrame:
     """Compass bearing of each moving segment (0 north, 90 east), held through stops."""
-    return _traj(spark, folder).select("ride_id", "seq", "heading")
+    return _traj_once(spark, folder).select("ride_id", "seq", "heading")
 
 
 def ride_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Running elapsed seconds and metres along each ride."""
-    return _traj(spark, folder).select("ride_id", "seq", "elapsed_time", "distance")
+    return _traj_once(spark, folder).select("ride_id", "seq", "elapsed_time", "distance")
 
 
 def local_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """East and north metres of each point from the ride's first point."""
-    return _traj(spark, folder).select("ride_id", "seq", "east", "north")
+    return _traj_once(spark, folder).select("ride_id", "seq", "east", "north")
 
 
 def enriched_track(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +139,7 @@ def enriched_track(spark: SparkSession, folder: str) -> DataFrame:
 def ride_wind(spark: SparkSession, folder: str) -> DataFrame:
     """Wind at each ride's start grid cell and UTC hour, in m/s and degrees; null without weather."""
     t = Tables(spark, folder)
-    return start_wind(t.tracks(), t.weather_hourly)
+    return start_wind(t.tracks(materialise=False), t.weather_hourly)
 
 
 def fill_wind_policies(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,29 +211,25 @@ def compare_scenarios(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_study(spark: SparkSession, folder: str) -> DataFrame:
     """The whole scenario study: clean tracks and weather, calm wind, trajectory once, every scenario's series."""
     t = Tables(spark, folder)
-    tracks = write_table(spark, t.tracks().select(*TRACK_COLUMNS), "tracks")
+    tracks = t.tracks()  # read on from here: unlike the written table it is still partitioned by ride
+    write_table(spark, tracks.select(*TRACK_COLUMNS), "tracks")
     weather = write_table(spark, clean_weather(t.weather_hourly), "weather")
     # Cleaning the weather again inside the series is a no-op on the cleaned table.
-    series = scenario_series(clean_tracks_from_table(tracks), weather, t.packs, t.ocv_curves,
+    series = scenario_series(tracks, weather, t.packs, t.ocv_curves,
                              t.scenarios)
     return write_table(spark, series, "scenario_series")
 
 
-def clean_tracks_from_table(tracks: DataFrame) -> DataFrame:
-    """A written clean-tracks table in the layout the ordered operators expect."""
-    return with_chunk(tracks)
-
-
 # ---------------------------------------------------------------------------------------------------- summaries
 
 def trip_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Point count, km, seconds and mean and top km/h of every ride."""
-    return summaries.trip_stats(_traj(spark, folder))
+    return summaries.trip_stats(_traj_once(spark, folder))
 
 
 def elevation_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Height range, total climb and total descent of every ride from smoothed heights."""
-    return summaries.elevation_stats(_traj(spark, folder))
+    return summaries.elevation_stats(_traj_once(spark, folder))
 
 
 def energy_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,9 +275,8 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_ledger_csv(spark: SparkSession, ledger: DataFrame) -> DataFrame:
-    """Write ``ledger`` as headed CSV into a new folder and return the files read back with its types."""
-    path = new_output(spark, "energy_ledger_csv")
-    ledger.sortWithinPartitions("ride_id", "seq").write.csv(path, header=True)
+    """Publish ``ledger`` as headed CSV and return the files read back with its types."""
+    path = publish(ledger.sortWithinPartitions("ride_id", "seq"), "energy_ledger_csv", header="true")
     back = spark.read.csv(path, header=True)
     types = dict(ledger.dtypes)
     return back.select(*[F.col(c).cast(types[c]).alias(c) for c in ledger.columns])
@@ -283,7 +286,8 @@ def ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ride analysis: write clean tracks and weather, run the standard ledger, export it as CSV, write
     the summary and report tables; returns the summary."""
     t = Tables(spark, folder)
-    tracks = clean_tracks_from_table(write_table(spark, t.tracks().select(*TRACK_COLUMNS), "tracks"))
+    tracks = t.tracks()
+    write_table(spark, tracks.select(*TRACK_COLUMNS), "tracks")
     weather = write_table(spark, clean_weather(t.weather_hourly), "weather")
     wind = start_wind(tracks, weather)
     traj = trajectory(tracks)
@@ -368,12 +372,12 @@ def wind_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def bike_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, points, km, moving seconds and first and last time of every bike."""
-    return fleet.bike_usage(_traj(spark, folder))
+    return fleet.bike_usage(_traj_once(spark, folder))
 
 
 def fleet_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, km and seconds per UTC start date."""
-    return fleet.fleet_daily(_traj(spark, folder))
+    return fleet.fleet_daily(_traj_once(spark, folder))
 
 
 def cell_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,7 +392,7 @@ def stop_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rides_per_bike(spark: SparkSession, folder: str) -> DataFrame:
     """Each bike's three longest rides by distance."""
-    return fleet.top_rides_per_bike(_traj(spark, folder))
+    return fleet.top_rides_per_bike(_traj_once(spark, folder))
 
 
 def steepest_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,7 +402,7 @@ def steepest_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of each ride's moving speed in km/h."""
-    return fleet.speed_quantiles(_traj(spark, folder))
+    return fleet.speed_quantiles(_traj_once(spark, folder))
 
 
 def cell_ride_count_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,7 +412,7 @@ def cell_ride_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Moving segments and seconds per 1 km/h speed bin, fleet-wide."""
-    return fleet.speed_histogram(_traj(spark, folder))
+    return fleet.speed_histogram(_traj_once(spark, folder))
 
 
 def gradient_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,7 +422,7 @@ def gradient_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def bike_monthly_climb(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, climb and descent per bike and UTC start month."""
-    return fleet.bike_monthly_climb(_traj(spark, folder))
+    return fleet.bike_monthly_climb(_traj_once(spark, folder))
 
 
 def track_quality(spark: SparkSession, folder: str) -> DataFrame:

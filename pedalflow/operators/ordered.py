@@ -82,7 +82,8 @@ def neighbours(
     )
 
     cols = sorted(set(before) | set(after))
-    cand = d1.filter((rn <= F.lit(na)) | (cnt - rn < F.lit(nb))).select(*keys, CHUNK, SEQ, "_rn", "_cnt",
+    # A chunk's own first and last rows always take part: they receive what lies across the boundary.
+    cand = d1.filter((rn <= F.lit(max(na, 1))) | (cnt - rn < F.lit(max(nb, 1)))).select(*keys, CHUNK, SEQ, "_rn", "_cnt",
                                                                           *[c for c in cols if c != SEQ])
     wc = Window.partitionBy(*keys).orderBy(SEQ)
     halo_prev = [F.lag(c, d).over(wc).alias(f"_hp_{c}_{d}") for c, b in before.items() for d in range(1, b + 1)]

@@ -100,12 +100,13 @@ def trajectory(tracks: DataFrame, keys: list[str] = KEYS, materialise: bool = Tr
         "_prev_speed": _hold("_prev_speed_c", zero),
     })
     phi0 = F.radians("_lat0")
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("_lat0").isNotNull() & F.col("_lon0").isNotNull()
     s = s.withColumns({
         "acceleration": F.when(moving, (F.col("speed") - F.col("_prev_speed")) / F.col("delta_t")).otherwise(zero),
         "gradient_percent": F.lit(100.0) * F.tan("slope_angle"),
         "distance": F.when(F.col("distance_delta").isNotNull(), F.col("_distance_sum")),
-        "north": F.lit(EARTH_RADIUS_M) * (F.radians("lat") - phi0),
-        "east": F.lit(EARTH_RADIUS_M) * (F.radians("lon") - F.radians("_lon0")) * F.cos(phi0),
+        "north": F.when(placed, F.lit(EARTH_RADIUS_M) * (F.radians("lat") - phi0)),
+        "east": F.when(placed, F.lit(EARTH_RADIUS_M) * (F.radians("lon") - F.radians("_lon0")) * F.cos(phi0)),
     })
     s = s.drop("_speed_c", "_slope_c", "_heading_c", "_prev_speed_c", "_prev_speed", "_distance_sum",
                "_lat0", "_lon0", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")

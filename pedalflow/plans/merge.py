@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.operators.ordered import per_sequence
 from pedalflow.plans.rides import ride_summaries
 from pedalflow.plans.summaries import SUMMARY_COLUMNS
 from pedalflow.session import cut_lineage
 from pedalflow.sources.points import clean_tracks
-from pedalflow.streaming.tables import BUCKET, RideTable
+from pedalflow.streaming.tables import RideTable
 
 FINGERPRINT = ["fp_batch", "fp_points", "fp_hash"]
 SUMMARY_SCHEMA = ", ".join(
@@ -42,22 +43,22 @@ class SummaryTarget:
     def merge(self, points: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> int:
         """Merge the summaries of new or changed rides of ``points`` (track_points rows); returns how many rides
         were written."""
-        clean = clean_tracks(points, keep_batch=True)
-        incoming = self.table.with_bucket(ride_fingerprints(clean))
+        clean = cut_lineage(clean_tracks(points, keep_batch=True))
+        incoming = ride_fingerprints(clean)
         stored = self.table.read().select("ride_id", *[F.col(c).alias(f"_old_{c}") for c in FINGERPRINT])
         same = F.lit(True)
         for c in FINGERPRINT:
             same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
         changed = (incoming.join(stored, "ride_id", "left").filter(~same)
-                   .select("ride_id", BUCKET, *FINGERPRINT))
+                   .select("ride_id", *FINGERPRINT))
         changed = cut_lineage(changed)
-        buckets = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
-        if not buckets:
-            return 0
-        tracks = clean.join(changed.select("ride_id"), "ride_id", "left_semi").drop("batch_id")
-        rows = ride_summaries(tracks, weather, packs, curves).join(changed.drop(BUCKET), "ride_id")
-        self.table.replace_rides(changed, rows, buckets)
-        return changed.count()
+        count = changed.count()
+        if count:
+            marked = per_sequence(clean, ["ride_id"], changed.withColumn("_changed", F.lit(True)), ["_changed"])
+            tracks = cut_lineage(marked.filter("_changed").drop("_changed", "batch_id"))
+            rows = ride_summaries(tracks, weather, packs, curves).join(changed, "ride_id")
+            self.table.replace_rides(changed, rows)
+        return count
 
     def read(self) -> DataFrame:
         """The summary rows, without fingerprints."""

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from pedalflow.operators.ordered import scan
 
-# Accepted timestamp text: ISO 8601 with an optional fraction and 'Z' or a +-hh:mm offset, or
+# Accepted timestamp text: ISO 8601 with an optional fraction (cut to microseconds) and 'Z' or a +-hh:mm offset, or
 # 'yyyy-MM-dd HH:mm:ss' meaning UTC.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 PLAIN_UTC_TIMESTAMP = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
@@ -30,7 +30,7 @@ REJECT_COLUMNS = ["file_path", "line_no", "value", "reason"]
 def parse_timestamp(text: Column) -> Column:
     """Timestamp from trimmed text in one of the accepted forms; null for anything else."""
     iso = (F.when(text.rlike(PLAIN_UTC_TIMESTAMP), F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z")))
-           .when(text.rlike(ISO_TIMESTAMP), text))
+           .when(text.rlike(ISO_TIMESTAMP), F.regexp_replace(text, r"(\.\d{6})\d+", "$1")))
     return F.try_to_timestamp(iso, F.lit(ISO_PATTERN))
 
 

@@ -5,7 +5,7 @@ their batch_id) and the new rows are reduced again to each ride's highest batch,
 higher batch replaces the ride, late rows of the current batch join it and rows of an older batch change nothing.
 Derived tables (trip figures, the energy ledger) are then recomputed for the affected rides only, from their whole
 clean track, and replace those rides' rows. All tables are ride tables (see ``tables``): only the buckets of affected
-rides are rewritten.
+rides are read, and only affected rides are written.
 
 Each step depends only on the stored tables and the micro-batch, and gives the same tables when repeated, so the
 stream's checkpoint (in the shared output folder) lets a stopped or failed job resume: a replayed micro-batch is
@@ -77,13 +77,13 @@ class PointTables:
         if not buckets:
             return
         rides = new.select("ride_id").distinct()
-        stored = self.tracks.read(buckets).join(rides, "ride_id", "left_semi").drop(BUCKET)
+        stored = self.tracks.read(buckets, rides)
         # Stored rows are already clean; merging them with the new raw rows and cleaning again keeps the highest batch.
         merged = cut_lineage(clean_tracks(stored.unionByName(new.drop(BUCKET)), keep_batch=True))
-        self.tracks.replace_rides(rides, merged.select(*self.tracks.columns), buckets)
+        self.tracks.replace_rides(rides, merged.select(*self.tracks.columns))
         current = with_chunk(merged.drop("batch_id"))
         for table, fn in self.derived.values():
-            table.replace_rides(rides, fn(current), buckets)
+            table.replace_rides(rides, fn(current))
 
     def read(self, name: str = "tracks") -> DataFrame:
         """Current rows of a table; the tracks table without its batch_id, like the batch clean tracks."""

@@ -1,28 +1,31 @@
 """Lasting Parquet tables keyed by ride, in which a ride's rows are replaced as a whole.
 
-Rows are stored in ride-hash buckets (partition column ``bucket`` = ``pmod(xxhash64(ride_id), buckets)``). Replacing
-rides touches only their buckets: the new content of each touched bucket (its other rides' rows plus the replacement
-rows) is materialised in the checkpoint folder and then written with dynamic partition overwrite, which swaps exactly
-those bucket folders and leaves every other bucket as it was. Replacing the same rides with the same rows again gives
-the same table, so a re-run after a failure neither loses nor doubles rows.
-
-Without a transactional table format the swap of one bucket folder is not atomic; a reader that runs during a write
-can see a bucket missing. Writers are expected to run one at a time per table, as the stream and merge jobs do.
+A replacement never touches stored rows. It writes the new rows under a new version number (``rows``), then the list of
+rides it replaces (``rides``), and at last commits the version by adding one small file (``commits``). Readers take each
+ride's rows from its latest committed version, so a writer that dies before the commit changes nothing, a repeated
+replacement gives the same table, and a ride replaced by no rows is gone. Writers are expected to run one at a time per
+table, as the stream and merge jobs do. Rows of earlier versions stay in place until the table is copied.
+
+Rows are stored in ride-hash buckets (partition column ``bucket`` = ``pmod(xxhash64(ride_id), buckets)``), so that only the
+buckets of the rides in question are read. Long rides are listed, joined and written in parts of consecutive rows.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
-
-from pedalflow.session import cut_lineage
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 BUCKET = "bucket"
 BUCKETS_KEY = "spark.pedalflow.rideTable.buckets"
 DEFAULT_BUCKETS = 256
-# Rows per write task of one long ride; keeps a ride with a large share of all rows from being written by one task.
-WRITE_SPLIT_ROWS = 1 << 16
+# Rows per part of one long ride; keeps a ride with a large share of all rows from being handled by one task.
+PART_ROWS = 1 << 16
+# Tasks that share the rides of one bucket when it is written.
+WRITERS_PER_BUCKET = 16
+_PART, _VERSION = "_part", "_version"
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -36,14 +39,16 @@ def ride_bucket(ride_id, buckets: int):
 
 
 class RideTable:
-    """A bucketed Parquet table at ``path`` with the given row schema (``ride_id`` among its columns)."""
+    """A versioned Parquet table at ``path`` with the given row schema (``ride_id`` among its columns)."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        rows = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        self.row_schema = rows
-        self.schema = StructType([*rows.fields, StructField(BUCKET, IntegerType())])
+        self.row_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        version, bucket = StructField(_VERSION, LongType()), StructField(BUCKET, IntegerType())
+        ride, part = StructField("ride_id", LongType()), StructField(_PART, LongType())
+        self.schemas = {"rows": StructType([*self.row_schema.fields, part, version, bucket]),
+                        "rides": StructType([ride, part, version, bucket]), "commits": StructType([version])}
         self.buckets = buckets or bucket_count(spark)
 
     @property
@@ -52,37 +57,48 @@ class RideTable:
 
     def create(self) -> "RideTable":
         """Create the table empty unless it already exists (a restarted job keeps its rows)."""
-        empty = self.spark.createDataFrame([], self.schema)
-        empty.write.mode("ignore").partitionBy(BUCKET).parquet(self.path)
+        for name, schema in self.schemas.items():
+            writer = self.spark.createDataFrame([], schema).write.mode("ignore")
+            (writer if name == "commits" else writer.partitionBy(_VERSION, BUCKET)).parquet(f"{self.path}/{name}")
         return self
 
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The stored rows with their bucket; only the listed buckets are read when given."""
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        if buckets is not None:
-            df = df.filter(F.col(BUCKET).isin(buckets))
-        return df
+    def _stored(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        df = self.spark.read.schema(self.schemas[name]).parquet(f"{self.path}/{name}")
+        return df if buckets is None else df.filter(F.col(BUCKET).isin(buckets))
+
+    def read(self, buckets: list[int] | None = None, rides: DataFrame | None = None) -> DataFrame:
+        """The current rows; only those of the listed buckets and of the rides in ``rides`` when given."""
+        parts = self._stored("rides", buckets).join(F.broadcast(self._stored("commits")), _VERSION, "left_semi")
+        if rides is not None:
+            parts = parts.join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
+        latest = parts.groupBy("ride_id").agg(F.max(_VERSION).alias(_VERSION))
+        current = parts.join(latest, ["ride_id", _VERSION]).select("ride_id", _PART, _VERSION)
+        return self._stored("rows", buckets).join(current, ["ride_id", _PART, _VERSION], "left_semi").select(*self.columns)
 
     def rows(self) -> DataFrame:
-        return self.read().select(*self.columns)
+        return self.read()
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, ride_bucket(F.col("ride_id"), self.buckets))
 
-    def replace_rides(self, rides: DataFrame, rows: DataFrame, buckets: list[int]) -> None:
-        """Replace every row of the rides in ``rides`` (a ride_id column) by ``rows``.
-
-        ``buckets`` lists the buckets of those rides (a bounded list: at most the table's bucket count); other buckets
-        are neither read nor written."""
-        if not buckets:
-            return
-        ids = rides.select("ride_id").distinct()
-        kept = self.read(buckets).join(ids, "ride_id", "left_anti")
+    def stage_rides(self, rides: DataFrame, rows: DataFrame) -> int:
+        """Write a replacement of the rides in ``rides`` without committing it; returns its version."""
+        version = time.time_ns()
+        part = F.floor(F.col("seq") / F.lit(PART_ROWS)) if "seq" in self.columns else F.lit(0)
         new = self.with_bucket(rows.select(*[F.col(f.name).cast(f.dataType) for f in self.row_schema.fields]))
-        content = kept.unionByName(new)
-        # Materialise first: the overwrite below must not read the folders it replaces.
-        staged = cut_lineage(content)
-        split = F.floor(F.col("seq") / F.lit(WRITE_SPLIT_ROWS)) if "seq" in self.columns else F.lit(0)
-        (staged.repartition(BUCKET, split)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        writer = F.pmod(F.hash("ride_id"), F.lit(WRITERS_PER_BUCKET))
+        (new.withColumn(_PART, part.cast("long")).repartition(BUCKET, writer, _PART)
+         .write.partitionBy(BUCKET).parquet(f"{self.path}/rows/{_VERSION}={version}"))
+        written = self._stored("rows").filter(F.col(_VERSION) == version).select("ride_id", _PART)
+        listed = written.unionByName(rides.select("ride_id", F.lit(0).cast("long").alias(_PART))).distinct()
+        self.with_bucket(listed).write.partitionBy(BUCKET).parquet(f"{self.path}/rides/{_VERSION}={version}")
+        return version
+
+    def commit(self, version: int) -> None:
+        """Make a staged replacement current: one file appears, so readers see all of it or nothing."""
+        (self.spark.createDataFrame([(version,)], self.schemas["commits"]).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/commits"))
+
+    def replace_rides(self, rides: DataFrame, rows: DataFrame) -> None:
+        """Replace every row of the rides in ``rides`` (a ride_id column) by ``rows``."""
+        self.commit(self.stage_rides(rides, rows))
