@@ -6,8 +6,8 @@ the triangle inequality two fingerprints within ``max_bits`` differ by at most t
 a larger coordinate difference are discarded and only the survivors are compared bit by bit.
 
 Pairs are only formed between fingerprints that agree on half of six bit groups: with three differing bits at least
-three groups agree, so no link is lost and no all-pairs comparison is needed. Copies share one fingerprint and are
-represented by their smallest doc_id, so groups of any size cost one row.
+three groups agree, so no link is lost and no all-pairs comparison is needed. Copies share one fingerprint, so
+groups of any size cost one row.
 """
 
 from __future__ import annotations
@@ -85,49 +85,48 @@ def _group_masks(max_bits: int) -> list[int]:
 
 
 def links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs ``a``, ``b`` of representatives whose fingerprints differ in at most ``max_bits`` bits.
-
-    ``prints`` has one row per distinct fingerprint: ``print`` and ``representative``, both long.
-    """
+    """Pairs ``a``, ``b`` of different fingerprints that differ in at most ``max_bits`` bits; ``prints`` has one row per
+    distinct fingerprint, ``print``."""
     if max_bits == 0:
-        return prints.select(F.col("representative").alias("a"), F.col("representative").alias("b")).limit(0)
+        return prints.select(F.col("print").alias("a"), F.col("print").alias("b")).limit(0)
     masks = _group_masks(max_bits)
     keys = F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks])
-    table = (prints.select("print", "representative",
+    table = (prints.select("print",
                            *[p.alias(f"p{i}") for i, p in enumerate(_pivot_table(F.col("print")))],
                            F.posexplode(keys).alias("mask", "key")))
     survivors = F.expr(f"x.print < y.print AND {_may_match('x', 'y', max_bits)} "
                        f"AND bit_count(x.print ^ y.print) <= {max_bits}")
     x, y = table.alias("x"), table.alias("y")
     return (x.join(y, (F.col("x.mask") == F.col("y.mask")) & (F.col("x.key") == F.col("y.key")) & survivors)
-            .select(F.col("x.representative").alias("a"), F.col("y.representative").alias("b")).distinct())
+            .select(F.col("x.print").alias("a"), F.col("y.print").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``version`` (a hash of the text), ``print`` (its fingerprint), ``component_id``.
+    """One row per document: ``doc_id``, ``version`` (a hash of the text), ``print`` (its fingerprint), ``component_id``
+    and ``group`` (one fingerprint that stands for the component).
 
     ``component_id`` is the smallest doc_id that can be reached over links of at most ``max_bits`` differing bits.
-    Null and word-free texts have fingerprint 0 and link like any other. A repeated row gives a repeated result; a
-    document with a null doc_id takes the component of its fingerprint (null if only such rows have it). An empty table
-    gives no rows; other columns of ``docs`` are ignored.
+    Null and word-free texts have fingerprint 0 and link like any other. A repeated row gives a repeated result, different
+    texts under one doc_id are different documents, and a null doc_id counts only where a group has no other. An empty
+    table gives no rows; other columns of ``docs`` are ignored.
     """
     prints = stored(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("version"),
                                 fingerprints(F.col(text), words_per_shingle).alias("print")), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("representative"))
-    linked = components(links(distinct.filter("representative IS NOT NULL"), max_bits))
-    of_print = (distinct.join(linked, F.col("representative") == F.col("node"), "left")
-                .select("print", F.coalesce("component", "representative").alias("component_id")))
-    return prints.join(of_print, "print").select("doc_id", "version", "print", "component_id")
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    linked = components(links(distinct.select("print"), max_bits))
+    grouped = (distinct.join(linked, F.col("print") == F.col("node"), "left")
+               .select("print", "first", F.coalesce("component", "print").alias("group")))
+    least = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    return (prints.join(grouped.join(least, "group").select("print", "group", "component_id"), "print")
+            .select("doc_id", "version", "print", "component_id", "group"))
 
 
 def one_of_each(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """``docs`` with one document of every near-duplicate group, the one with the smallest doc_id."""
-    groups = near_duplicates(docs, words_per_shingle, max_bits, doc_id, text)
-    alone = F.when(F.col("component_id").isNull(), F.col("print"))  # groups without any doc_id
-    kept = (groups.groupBy("component_id", alone).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version"))
-                                                      .alias("kept"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "version")
+    kept = (near_duplicates(docs, words_per_shingle, max_bits, doc_id, text).groupBy("group").agg(F.min(first).alias("kept"))
             .select(F.col("kept.doc_id").alias("_doc"), F.col("kept.version").alias("_version")))
     keyed = docs.withColumns({"_key": F.col(doc_id).cast("long"), "_text": F.xxhash64(F.col(text))})
     return (keyed.join(kept, F.col("_key").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_version")), "left_semi")
