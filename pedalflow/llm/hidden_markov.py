@@ -60,7 +60,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
         for batch in batches:
             for text_ in batch.column(0):
                 counts.update(_words(text_.as_py()))
-                if len(counts) > 500_000:
+                if len(counts) > 200_000:
                     yield rows()
         yield rows()
 
@@ -111,7 +111,7 @@ class _Reader:
         self.hashes = np.zeros(0, np.int64)
 
     def learn(self, texts: list[list[bytes]]):
-        if len(self.index) > 500_000:
+        if len(self.index) > 200_000:
             self.__init__(self.lexicon)
         lex = self.lexicon
         new = list(set().union(*texts).difference(self.index))

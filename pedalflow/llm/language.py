@@ -13,10 +13,9 @@ further above its language's mean than any of them, with a margin, where short t
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -68,7 +67,6 @@ class LanguageModel:
     contexts: list[tuple[np.ndarray, np.ndarray]]  # for each order: sorted hashes, log2 fallback weights by language
     mean: np.ndarray  # of the cross-entropy of each language's own texts
     spread: np.ndarray  # largest allowed excess over it
-    key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def words(self, words: list[str]) -> np.ndarray:
         """Bits that each language needs for each word."""
@@ -206,52 +204,53 @@ def _fit(table: pd.DataFrame) -> LanguageModel:
     return model
 
 
-def identify(text: Column, model: LanguageModel, remembered: int = 300_000) -> Column:
+def identify(text: Column, model: LanguageModel, remembered: int = 100_000) -> Column:
     """``language``, ``score`` and ``accepted`` of a text column.
 
     ``language`` is ``und`` for null texts and texts without a letter; these are not accepted and score 0. ``score`` is
     the share of the chosen language when the cross-entropies compete (1: no other comes near). Ties go to the language
-    first in order. ``remembered`` bounds the words whose score a worker keeps.
+    first in order. ``remembered`` bounds the words whose score a task keeps.
     """
 
+    memory = _Memory(model)
+
     @F.arrow_udf("language string, score double, accepted boolean")
     def of(texts: pa.Array) -> pa.Array:
-        return _identify([t.as_py() for t in texts], model, remembered)
+        found = [memory.judged(t) for at in range(0, len(texts), 500)
+                 for t in memory.read(texts.slice(at, 500).to_pylist(), remembered)]
+        languages, scores, accepted = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
+                                           pa.array(accepted, pa.bool_())], names=["language", "score", "accepted"])
 
     return of(text)
 
 
 class _Memory:
-    """Scores of the words that a worker has met, for the model of that key."""
-
-    key = ""
-    index: dict[str, int] = {}
-    bits = np.zeros((0, 0))
-
-
-def _identify(texts: list[str | None], model: LanguageModel, remembered: int) -> pa.Array:
-    if _Memory.key != model.key or len(_Memory.index) > remembered:
-        _Memory.key, _Memory.index, _Memory.bits = model.key, {}, np.zeros((0, len(model.languages)), np.float32)
-    languages, scores, accepted = [], [], []
-    for at in range(0, len(texts), 500):
-        words = [_WORD.findall((t or "").lower()) for t in texts[at:at + 500]]
-        index = _Memory.index
-        new = sorted(set().union(*words).difference(index))
-        if new and model.languages:
-            index.update(zip(new, range(len(index), len(index) + len(new))))
-            _Memory.bits = np.concatenate([_Memory.bits, model.words(new).astype(np.float32)])
-        for found in words:
-            if not found or not model.languages:
-                languages.append(UNDETERMINED)
-                scores.append(0.0)
-                accepted.append(False)
-                continue
-            size = sum(map(len, found)) + len(found)
-            entropy = _Memory.bits[[index[w] for w in found]].sum(axis=0, dtype=np.float64) / size
-            best = int(entropy.argmin())
-            share = np.exp2((entropy[best] - entropy) * min(size, 20))
-            languages.append(model.languages[best])
-            scores.append(float(1 / share.sum()))
-            accepted.append(bool(entropy[best] - model.mean[best] <= model.spread[best] * _allowance(size)))
-    return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
-                                       pa.array(accepted, pa.bool_())], names=["language", "score", "accepted"])
+    """A model with the scores of the words that a task has met."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.index: dict[str, int] = {}
+        self.bits = np.zeros((0, len(model.languages)), np.float32)
+
+    def read(self, texts: list[str | None], remembered: int) -> list[list[str]]:
+        """The words of each text, all of them scored."""
+        if len(self.index) > remembered:
+            self.__init__(self.model)
+        words = [_WORD.findall((t or "").lower()) for t in texts]
+        new = sorted(set().union(*words).difference(self.index))
+        if new and self.model.languages:
+            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+            self.bits = np.concatenate([self.bits, self.model.words(new).astype(np.float32)])
+        return words
+
+    def judged(self, words: list[str]) -> tuple[str, float, bool]:
+        model = self.model
+        if not words or not model.languages:
+            return UNDETERMINED, 0.0, False
+        size = sum(map(len, words)) + len(words)
+        entropy = self.bits[[self.index[w] for w in words]].sum(axis=0, dtype=np.float64) / size
+        best = int(entropy.argmin())
+        share = np.exp2((entropy[best] - entropy) * min(size, 20))
+        accepted = entropy[best] - model.mean[best] <= model.spread[best] * _allowance(size)
+        return model.languages[best], float(1 / share.sum()), bool(accepted)

@@ -118,8 +118,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, tiers: Sequence[
             return pa.RecordBatch.from_pydict(packer.rows(full), schema=arrow)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part, full = batch.slice(at, 2000), []
+            for at in range(0, batch.num_rows, 500):
+                part, full = batch.slice(at, 500), []
                 for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     packer.add(doc, ids, full)
                 packer.pack(full, last=False)

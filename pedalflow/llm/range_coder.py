@@ -223,8 +223,8 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int = 1, bl
 
         part = TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
                 for name, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
                     names.append(name)
                     waiting.append(ids)

@@ -32,7 +32,7 @@ class TokenEncoder:
     ``remembered`` bounds the pieces kept between calls; pieces beyond it are encoded again in each call.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 500_000):
+    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 150_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
