@@ -136,8 +136,8 @@ def _estimate(counts: dict[str, Counter]) -> tuple[list, list]:
         gamma = np.stack([_lookup(s["own"][order][2], s["own"][order][3], contexts, 1.0) for s in stats], axis=1)
         own = np.stack([_lookup(s["own"][order][0], s["own"][order][1], keys, 0.0) for s in stats], axis=1)
         shorter = keys, own + gamma[np.searchsorted(contexts, context)] * below
-        grams.append((keys, np.log2(shorter[1])))
-        fallback.append((contexts, np.log2(gamma)))
+        grams.append((keys, np.log2(shorter[1]).astype(np.float32)))
+        fallback.append((contexts, np.log2(gamma).astype(np.float32)))
     return grams, fallback
 
 
@@ -153,7 +153,7 @@ def _allowance(size):
     return 1 + 20 / np.sqrt(size)
 
 
-def train(labelled: DataFrame, texts_per_language: int = 500, doc_id: str = "doc_id", text: str = "text",
+def train(labelled: DataFrame, texts_per_language: int = 200, doc_id: str = "doc_id", text: str = "text",
           language: str = "lang") -> LanguageModel:
     """Fit the models on about ``texts_per_language`` texts of each language, chosen by a hash of doc_id and text.
 
