@@ -28,6 +28,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 _ORDER = 5
 _DISCOUNT = 0.75
 _ALPHABET = 1000  # characters that share the probability left for unseen ones
+_STRAY = 1.0  # bits per character that texts of a language may stray from its mean at least; other languages stray more
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -200,7 +201,7 @@ def _fit(table: pd.DataFrame) -> LanguageModel:
     for k, own in seen.items():
         values, size = np.array(own).T
         model.mean[k] = np.median(values)
-        model.spread[k] = 1.5 * max(0.3, ((values - model.mean[k]) / _allowance(size)).max())
+        model.spread[k] = 1.5 * max(_STRAY, ((values - model.mean[k]) / _allowance(size)).max())
     return model
 
 
