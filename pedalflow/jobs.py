@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators.ordered import with_chunk
+from pedalflow.operators.ordered import per_sequence, with_chunk
 from pedalflow.operators.trajectory import point_geometry, ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
 from pedalflow.plans import energy_reports as er
@@ -274,9 +274,9 @@ def ledger_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_ledger_csv(spark, _ledger(spark, folder).select(*LEDGER_COLUMNS))
 
 
-def export_ledger_csv(spark: SparkSession, ledger: DataFrame) -> DataFrame:
+def export_ledger_csv(spark: SparkSession, ledger: DataFrame, name: str = "energy_ledger_csv") -> DataFrame:
     """Publish ``ledger`` as headed CSV and return the files read back with its types."""
-    path = publish(ledger.sortWithinPartitions("ride_id", "seq"), "energy_ledger_csv", header="true")
+    path = publish(ledger.sortWithinPartitions("ride_id", "seq"), name, header="true")
     back = spark.read.csv(path, header=True)
     types = dict(ledger.dtypes)
     return back.select(*[F.col(c).cast(types[c]).alias(c) for c in ledger.columns])
@@ -445,6 +445,28 @@ def track_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(spark, tracks, "track_files")
 
 
+def file_ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The ride analysis for uploaded ride files: sets unreadable files aside, runs the standard ledger, exports it as
+    CSV, writes the summary and report tables; returns the summary. Files without a height column count as flat."""
+    t = Tables(spark, folder)
+    read = track_file_ingest(spark, folder)
+    header = F.transform(F.split("line", "[,;]"), lambda name: F.lower(F.trim(name)))
+    flat = (t.track_csv_lines.filter(F.col("line_no") == 1)
+            .filter(~F.arrays_overlap(header, F.array(F.lit("ele"), F.lit("altitude"))))
+            .select(F.regexp_extract("file_path", r"ride_(\d+)\.csv$", 1).cast("long").alias("ride_id"),
+                    F.lit(True).alias("_flat")).distinct())
+    marked = per_sequence(with_chunk(read), KEYS, flat, ["_flat"])
+    tracks = cut_lineage(marked.withColumn("ele", F.when(F.col("_flat"), F.lit(0.0)).otherwise(F.col("ele"))).drop("_flat"))
+    weather = clean_weather(t.weather_hourly)
+    wind = start_wind(tracks, weather)
+    traj = trajectory(tracks)
+    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj))
+    export_ledger_csv(spark, ledger.select(*LEDGER_COLUMNS), "file_energy_ledger_csv")
+    summary = write_table(spark, summaries.ride_summary(traj, ledger, fill_wind(wind, "default")), "file_ride_summary")
+    write_table(spark, summaries.ride_report(summary), "file_ride_report")
+    return summary
+
+
 def track_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded ride files that cannot be read, with the first offending line and the reason."""
     return rejected_files(Tables(spark, folder).track_csv_lines)

@@ -66,3 +66,17 @@ def test_files_on_disk_read_like_their_lines(spark, odd):
     from_lines, _ = track_file_rows(lines)
     assert_frames_match(from_files.toPandas(), from_lines.toPandas(), ["ride_id", "seq"])
     assert from_files.filter(F.col("ride_id").isNull()).count() == 0
+
+
+def test_uploaded_rides_are_analysed(spark, sf0001):
+    from pedalflow import jobs
+
+    summary = jobs.file_ride_analysis(spark, sf0001).toPandas().set_index("ride_id")
+    tracks = jobs.track_file_ingest(spark, sf0001).toPandas()
+    assert summary.point_count.to_dict() == tracks.groupby("ride_id").size().to_dict()
+    lines = spark.read.parquet(f"{sf0001}/track_csv_lines.parquet").filter("line_no = 1").toPandas()
+    for path, header in zip(lines.file_path, lines.line):
+        ride = int(path.rsplit("ride_", 1)[1].split(".")[0])
+        names = {n.strip().lower() for n in header.replace(";", ",").split(",")}
+        if ride in summary.index and not names & {"ele", "altitude"}:
+            assert summary.loc[ride, ["min_ele", "max_ele", "ascent", "descent"]].tolist() == [0, 0, 0, 0]
