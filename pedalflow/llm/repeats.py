@@ -165,19 +165,19 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor: int = 8, doc_id: s
     texts = keyed.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), F.col(text).alias("text"))
     seeds = stored(_seeds(texts, window, anchor), "anchors")
 
-    places = seeds.groupBy("anchor", "around").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest"),
-                                                   F.min_by(F.struct("version", "first", "runs"), "doc").alias("at"))
+    places = seeds.groupBy("anchor", "around").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest"))
     variants = places.groupBy("anchor").agg((F.count("*") > 1).alias("differ"), F.max("latest").alias("last"),
                                             F.min("owner").alias("earliest")).filter("last > earliest")
-    shared = stored(places.join(variants, "anchor").select("anchor", "around", "owner", "latest", "at", "differ"),
+    shared = stored(places.join(variants, "anchor").select("anchor", "around", "owner", "latest", "differ"),
                     "shared_anchors")
 
     whole = (seeds.join(shared.filter("latest > owner").select("anchor", "around", "owner"), ["anchor", "around"])
              .filter("doc > owner").select("doc", "version", "first", (F.col("first") + F.col("runs") + window - 1)
                                            .alias("last")))
-    ends = (shared.filter("differ").select(F.col("owner").alias("doc"), "at.version",
-                                           F.struct("anchor", "at.first", "at.runs").alias("place"))
-            .groupBy("doc", "version").agg(F.collect_list("place").alias("places")))
+    # The earliest document of a neighbourhood extends it at every place where it stands there; later ones are whole repeats.
+    ends = (seeds.join(shared.filter("differ").select("anchor", "around", F.col("owner").alias("doc")),
+                       ["anchor", "around", "doc"])
+            .groupBy("doc", "version").agg(F.collect_set(F.struct("anchor", "first", "runs")).alias("places")))
     runs = stored(_extended(texts.join(ends, ["doc", "version"]).select("doc", "version", "text", "places"), window),
                   "passage_ends")
     earliest = (runs.groupBy("anchor", "run").agg(F.min("doc").alias("owner"), F.max("doc").alias("latest"))

@@ -105,6 +105,10 @@ def test_links_at_every_distance(spark):
 @pytest.mark.parametrize("window,anchor", [(50, 8), (12, 5)])
 def test_repeats_match_all_windows(spark, window, anchor):
     rows, first = documents(), {}
+    # One document holds an earlier document's passage twice, both times in the same surroundings.
+    passage = " ".join(rows[0][1].split()[-80:])
+    around = " ".join(rows[45][1].split()[:60])[::-1]
+    rows.append((60, f"{around} {passage} {around} " * 2, "en", "s0", "x", "y"))
     for row in rows:
         w = words_of(row[1])
         for i in range(len(w) - window + 1):
@@ -119,7 +123,7 @@ def test_repeats_match_all_windows(spark, window, anchor):
                 keep[i:i + window] = [False] * window
         kept = b" ".join(x for x, k in zip(w, keep) if k)
         expected[row[0], len(w), len(w) - sum(keep), hashlib.md5(kept).hexdigest()] += 1
-    got = repeats.remove_repeats(frame(spark), window, anchor).select("doc_id", "n_words", "n_removed", F.md5("kept")).collect()
+    got = repeats.remove_repeats(frame(spark, rows), window, anchor).select("doc_id", "n_words", "n_removed", F.md5("kept")).collect()
     assert Counter(map(tuple, got)) == expected
     assert any(r[2] for r in got)
 
