@@ -96,9 +96,9 @@ def interpolate_points(x: str, xs: list[float], ys: list[float]) -> Column:
 class PackBook:
     """Pack parameters and voltage curves (``packs_with_curves`` rows) as column expressions.
 
-    The catalogue is small and fixed; it is read once, after a size check, and every lookup becomes a CASE with
-    literal values, so the ledger's repeated passes need no join and no array functions. Parameters are looked up by
-    pack id; curves by chemistry, of which there are few. All lookups take column names: callers put the pack id and
+    The catalogue is read once, after a size check, and every lookup becomes a CASE with literal values, so the ledger's
+    repeated passes need no join and no array functions. Parameters are looked up by pack id; a catalogue of more than
+    ``limit`` packs is joined instead. Curves are looked up by chemistry, of which there are few. All lookups take column names: callers put the pack id and
     the charge into columns first, so that each curve segment refers to a column instead of repeating an expression.
     """
 
@@ -109,8 +109,9 @@ class PackBook:
 
     def __init__(self, packs: DataFrame, limit: int = PACK_LITERAL_LIMIT):
         rows = packs.limit(limit + 1).collect()
-        if len(rows) > limit:
-            raise ValueError(f"pack catalogue has more than {limit} rows; too large to inline")
+        self.table = packs if len(rows) > limit else None
+        if self.table is not None:
+            rows = packs.dropDuplicates(["chemistry"]).collect()
         self.rows = {r["pack_id"]: r.asDict() for r in rows}
         self.curves = {r["chemistry"]: (list(r["socs"] or []), list(r["ocvs"] or []))
                        for r in rows if r["chemistry"] is not None}
@@ -139,6 +140,11 @@ class PackBook:
     def with_params(self, df: DataFrame, pack: str, prefix: str) -> DataFrame:
         """Add ``<prefix>s0``, ``<prefix>cap``, ``<prefix>r`` and ``<prefix>chem`` for the pack named in column
         ``pack``."""
+        if self.table is not None:
+            values = self.table.select(F.col("pack_id").alias(pack), F.col("s0").alias(f"{prefix}s0"),
+                                       F.col("capacity").alias(f"{prefix}cap"), F.col("r_pack").alias(f"{prefix}r"),
+                                       F.col("chemistry").alias(f"{prefix}chem"))
+            return df.join(checked_broadcast(values), pack, "left")
         return df.withColumns({
             f"{prefix}s0": self.param(pack, "s0"), f"{prefix}cap": self.param(pack, "capacity"),
             f"{prefix}r": self.param(pack, "r_pack"), f"{prefix}chem": self.chemistry(pack)})

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the Parquet tables, and returns its result.
 
-The tables are: track_points, track_csv_lines, weather_hourly, rides, bikes, packs, ocv_curves and scenarios, one
-``<name>.parquet`` each. Jobs that publish tables write them under the output root (``spark.pedalflow.output.dir``,
+The tables are: track_points, track_csv_lines, weather_hourly, air_hourly, rides, ride_loads, bikes, bike_models,
+packs, ocv_curves and scenarios, one ``<name>.parquet`` each. Jobs that publish tables write them under the output root (``spark.pedalflow.output.dir``,
 else a folder in the checkpoint directory) and return what they wrote; ``session.published`` finds the current version.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pedalflow.operators.ordered import per_sequence, with_chunk
 from pedalflow.operators.trajectory import point_geometry, ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
+from pedalflow.plans import charge
 from pedalflow.plans import energy_reports as er
 from pedalflow.plans import fleet, summaries
 from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enriched, ride_summaries,
@@ -329,6 +330,39 @@ def pack_empty_events(spark: SparkSession, folder: str) -> DataFrame:
     return er.pack_empty_events(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
 
 
+def voltage_sag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest terminal voltage of every pack on every ride and where it occurs, to spot packs that sag too far."""
+    t = Tables(spark, folder)
+    return charge.voltage_sag(t.tracks(), t.weather_hourly, t.packs, t.ocv_curves)
+
+
+def pack_range_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Km a full pack lasts per bike and pack type; each ride's own estimate is written as a table."""
+    t = Tables(spark, folder)
+    ledger, _ = er.fleet_ledger(t.tracks(), t.weather_hourly, t.rides, t.bikes, t.packs, t.ocv_curves,
+                                extra=["delta_t", "distance_delta"])
+    return charge.pack_range(write_table(spark, charge.ride_ranges(ledger, t.rides, t.packs), "ride_ranges"))
+
+
+def bike_day_charge(spark: SparkSession, folder: str) -> DataFrame:
+    """Charge left in every bike's pack after each day's rides without recharging, to see who must charge in between."""
+    t = Tables(spark, folder)
+    return charge.bike_day_charge(t.tracks(), t.weather_hourly, t.rides, t.bikes, t.packs, t.ocv_curves)
+
+
+def own_load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Fleet ledger with each ride's declared load, its bike model's resistance and the air density at its start; the
+    ledger and the quarantined rides are written as tables."""
+    t = Tables(spark, folder)
+    wind = start_wind(t.tracks(), t.weather_hourly)
+    loads = charge.own_loads(wind, t.rides, t.ride_loads, t.bikes, t.bike_models, t.air_hourly)
+    ledger, quarantine = er.fleet_ledger(t.tracks(), t.weather_hourly, t.rides, t.bikes, t.packs, t.ocv_curves, loads,
+                                         wind, extra=["total_mass", "rho", "force"])
+    write_table(spark, quarantine, "own_load_quarantine")
+    return write_table(spark, ledger.select("ride_id", "seq", "pack_id", "total_mass", "rho", "force", "power",
+                                            "motor_current", "soc", "voltage"), "own_load_ledger")
+
+
 def scenario_final_soc(spark: SparkSession, folder: str) -> DataFrame:
     """Final charge of both packs per ride and scenario and the difference from 'standard'."""
     t = Tables(spark, folder)
@@ -405,6 +439,14 @@ def speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.speed_quantiles(_traj_once(spark, folder))
 
 
+def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid cells and hours that rides crossed without any fetched weather, to decide what to fetch first."""
+    t = Tables(spark, folder)
+    place = ["ride_id", "lat", "lon", "timestamp"]
+    files, _ = track_file_rows(t.track_csv_lines)
+    return fleet.weather_gaps(t.tracks(materialise=False).select(*place).unionByName(files.select(*place)), t.weather_hourly)
+
+
 def cell_ride_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct rides (HyperLogLog) and exact points per weather grid cell."""
     return fleet.cell_ride_count_approx(Tables(spark, folder).tracks(materialise=False))

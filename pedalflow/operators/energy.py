@@ -47,16 +47,16 @@ def _lit(x) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
 
 
-def road_load(df: DataFrame, total_mass=STANDARD_MASS, cr=STANDARD_CR) -> DataFrame:
+def road_load(df: DataFrame, total_mass=STANDARD_MASS, cr=STANDARD_CR, cw=CW, area=AREA, rho=RHO) -> DataFrame:
     """Drag, grade, inertia and rolling force per segment and the propulsive ``force`` (never negative).
 
     Needs moving, speed, acceleration, slope_angle and effective_wind. Not-moving rows get 0 in all five columns; a
-    moving row with null slope gets null grade and rolling force and force 0. ``total_mass`` and ``cr`` are numbers
-    or columns (for scenario tables)."""
+    moving row with null slope gets null grade and rolling force and force 0. The mass, the rolling resistance, the drag
+    coefficient, the frontal area and the air density are numbers or columns (for scenarios and each ride's own load)."""
     m, crr = _lit(total_mass), _lit(cr)
     moving = F.col("moving")
     v_rel = F.greatest(F.lit(0.0), F.col("speed") + F.col("effective_wind"))
-    drag = F.lit(0.5 * RHO * CW * AREA) * v_rel * v_rel
+    drag = _lit(0.5 * rho * cw * area) * v_rel * v_rel
     grade = m * F.lit(G) * F.sin("slope_angle")
     inertia = m * F.col("acceleration")
     rolling = crr * m * F.lit(G) * F.cos("slope_angle")

@@ -3,6 +3,8 @@ policy comparisons, and the uncapped charge, voltage and cap tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from pedalflow.operators import energy
 from pedalflow.operators.ordered import per_sequence
 from pedalflow.operators.trajectory import ride_starts, trajectory
 from pedalflow.operators.wind import fill_wind, wind_exposure
-from pedalflow.plans.rides import demand, enriched, standard_ledger, start_wind, two_pack_ledger
+from pedalflow.plans.rides import demand, enriched, standard_ledger, start_wind, two_pack_ledger, with_wind
 
 KEYS = ["ride_id"]
 
@@ -61,26 +63,42 @@ def ride_parameters(tracks: DataFrame, rides: DataFrame, bikes: DataFrame, packs
                     reason.alias("reason"))
 
 
+def fleet_demand(tracks: DataFrame, weather: DataFrame, params: DataFrame, loads: DataFrame | None = None,
+                 wind: DataFrame | None = None, traj: DataFrame | None = None) -> DataFrame:
+    """Power and current that each segment demands of the ride's own pack (``_lead_pack``), wheel and motor.
+
+    ``params`` is ``ride_parameters`` output; quarantined rides are left out. ``loads`` has one row per ride with values
+    for the parameters of ``energy.road_load``; without it the standard load applies. ``wind`` and ``traj`` may be passed
+    in when already computed."""
+    own = params.filter(F.col("reason").isNull()).select(
+        "ride_id", F.col("pack_id").alias("_lead_pack"), F.col("wheel_inch").alias("_wheel"),
+        F.col("motor_constant").alias("_k"))
+    load = {}
+    if loads is not None:
+        own = own.join(loads, "ride_id")
+        load = {c: F.col(c) for c in loads.columns if c != "ride_id"}
+    rows = with_wind(traj if traj is not None else trajectory(tracks),
+                     wind if wind is not None else start_wind(tracks, weather), "default")
+    rows = (per_sequence(rows, KEYS, own, [c for c in own.columns if c != "ride_id"])
+            .filter(F.col("_lead_pack").isNotNull()))
+    return energy.drive_demand(energy.road_load(rows, **load), F.col("_wheel"), F.col("_k"))
+
+
 def fleet_ledger(tracks: DataFrame, weather: DataFrame, rides: DataFrame, bikes: DataFrame, packs: DataFrame,
-                 curves: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ledger of every ride with its own pack (lead and only pack), wheel and motor constant.
+                 curves: DataFrame, loads: DataFrame | None = None, wind: DataFrame | None = None,
+                 extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The ledger of every ride with its own pack (lead and only pack), wheel and motor constant, and its own load
+    if ``loads`` is given; ``extra`` names demand columns to add.
 
     Returns (ledger, quarantine); quarantined rides have no ledger rows."""
     params = ride_parameters(tracks, rides, bikes, packs)
-    quarantine = params.filter(F.col("reason").isNotNull())
-    good = params.filter(F.col("reason").isNull()).select(
-        "ride_id", F.col("pack_id").alias("_lead_pack"), F.col("wheel_inch").alias("_wheel"),
-        F.col("motor_constant").alias("_k"))
-    enr = per_sequence(enriched(tracks, weather), KEYS, good, ["_lead_pack", "_wheel", "_k"]) \
-        .filter(F.col("_lead_pack").isNotNull())
-    dem = energy.drive_demand(enr, F.col("_wheel"), F.col("_k"))
     book = PackBook(packs_with_curves(packs, curves))
-    solved = energy.solve_ledger(dem, KEYS, book, carry=["elapsed_time"])
+    solved = energy.solve_ledger(fleet_demand(tracks, weather, params, loads, wind), KEYS, book, carry=extra)
     out = energy.ledger_columns(solved, book, {"own": "_lead_pack"})
     ledger = out.filter(~F.col("_first")).select(
         "ride_id", "seq", F.col("_lead_pack").alias("pack_id"), "power", "motor_current",
-        F.col("soc_own").alias("soc"), F.col("voltage_own").alias("voltage"))
-    return ledger, quarantine
+        F.col("soc_own").alias("soc"), F.col("voltage_own").alias("voltage"), *extra)
+    return ledger, params.filter(F.col("reason").isNotNull())
 
 
 def pack_drain_by_pack(ledger: DataFrame) -> DataFrame:
@@ -140,5 +158,5 @@ def wind_policy_gap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, cur
         (F.col("final_soc_default") - F.col("final_soc_calm")).alias("gap"), "same_wind")
 
 
-__all__ = ["uncapped_soc", "power_cap", "ride_parameters", "fleet_ledger", "pack_drain_by_pack",
+__all__ = ["uncapped_soc", "power_cap", "ride_parameters", "fleet_demand", "fleet_ledger", "pack_drain_by_pack",
            "pack_empty_events", "scenario_final_soc", "wind_policy_gap"]

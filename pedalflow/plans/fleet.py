@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pedalflow.functions.geo import grid_cell, seconds_between, utc_date, utc_month
+from pedalflow.functions.geo import grid_cell, seconds_between, utc_date, utc_hour, utc_month
 from pedalflow.operators.ordered import CHUNK, neighbours, scan, sequence_stats
 from pedalflow.plans.summaries import elevation_stats, trip_stats
 
@@ -68,6 +68,16 @@ def cell_heatmap(tracks: DataFrame) -> DataFrame:
         F.sum("n").alias("points"), F.count(F.lit(1)).alias("rides"))
 
 
+def weather_gaps(tracks: DataFrame, weather: DataFrame) -> DataFrame:
+    """Grid cells and UTC hours with points of ``tracks`` but without any weather row, with their rides and points."""
+    pts = tracks.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("timestamp").isNotNull())
+    place = ["cell_lat", "cell_lon", "hour"]
+    per_ride = pts.groupBy(grid_cell(F.col("lat")).alias("cell_lat"), grid_cell(F.col("lon")).alias("cell_lon"),
+                           utc_hour(F.col("timestamp")).alias("hour"), "ride_id").agg(F.count(F.lit(1)).alias("n"))
+    per_place = per_ride.groupBy(*place).agg(F.count(F.lit(1)).alias("rides"), F.sum("n").alias("points"))
+    return per_place.join(weather.select(*place), place, "left_anti")
+
+
 def cell_ride_count_approx(tracks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct rides (HyperLogLog++, mergeable partial sketches) and exact points per grid cell."""
     pts = tracks.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
