@@ -247,7 +247,7 @@ class _Memory:
 
     def judged(self, words: list[str]) -> tuple[str, float, bool]:
         model = self.model
-        if not words or not model.languages:
+        if not model.languages or not any(c.isalpha() for w in words for c in w):  # a word may be a fraction sign only
             return UNDETERMINED, 0.0, False
         size = sum(map(len, words)) + len(words)
         entropy = self.bits[[self.index[w] for w in words]].sum(axis=0, dtype=np.float64) / size

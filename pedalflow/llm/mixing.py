@@ -94,9 +94,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     Returns ``doc_id``, ``version`` (a hash of the text), ``size`` (words), ``source_size``, ``target``, ``rate``, ``copies``
     (whole copies) and ``taken`` (words with repeats; differs from ``copies * size`` for at most one document per source).
 
-    Null and word-free texts have size 0 and take nothing. A null source is a source of its own. Repeated rows count each,
-    are rounded in turn, and reruns agree up to the order of equal rows. An empty table gives no rows; other columns are
-    ignored.
+    Null and word-free texts have size 0 and take nothing. A null source is a source of its own. Repeated rows count each
+    and are rounded in turn. Reruns agree, however the rows are dealt to files and tasks. An empty table gives no rows; other
+    columns are ignored.
     """
     sizes = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
                                F.xxhash64(F.col(text)).alias("version"), F.col(source).cast("string").alias("source"),
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     tilts = _tilts(histogram, targets, most)
 
     # Rounding: running sums of the rates over stretches of some hundred documents of one source, in order of size.
-    stretch = F.pmod(F.xxhash64("doc_id", "version", "row"), F.ceil(F.col("documents") / _STRETCH).cast("long"))
+    stretch = F.pmod(F.xxhash64("doc_id", "version"), F.ceil(F.col("documents") / _STRETCH).cast("long"))
     rated = (sizes.filter("size > 0").join(tilts.select("key", "documents", "mean", "full", "tilt"), "key")
              .select("row", "doc_id", "version", "key", "size", _rate(most).alias("rate"), stretch.alias("stretch")))
     order = Window.partitionBy("key", "stretch").orderBy(F.desc("size"), "doc_id", "version")
@@ -116,13 +116,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     rounded = stored(rated.withColumn("upto", F.floor(upto))
                      .withColumn("copies", F.col("upto") - F.coalesce(F.lag("upto").over(order), F.lit(0)))
                      .withColumn("copies", F.least("copies", F.lit(int(most))))
-                     .select("row", "key", "size", "rate", "copies"), "copies")
+                     .select("row", "doc_id", "version", "key", "size", "rate", "copies"), "copies")
 
     # The document with the most room takes what is missing, or leaves what is too much.
     got = F.col("copies") * F.col("size")
     room = F.floor(F.col("size") * most) - got
-    rest = (rounded.groupBy("key").agg(F.sum(got).alias("got"), F.max(F.struct(room.alias("most"), "row")).alias("fills"),
-                                       F.max(F.struct(got.alias("most"), "row")).alias("leaves"))
+    rest = (rounded.groupBy("key")
+            .agg(F.sum(got).alias("got"), F.max(F.struct(room.alias("most"), "doc_id", "version", "row")).alias("fills"),
+                 F.max(F.struct(got.alias("most"), "doc_id", "version", "row")).alias("leaves"))
             .join(targets.select("key", "target"), "key")
             .withColumn("gap", F.round(F.col("target") - F.col("got")).cast("long"))
             .select(F.when(F.col("gap") > 0, F.col("fills.row")).otherwise(F.col("leaves.row")).alias("row"), "gap"))

@@ -1,6 +1,7 @@
 """Mixing, url judging, language identification and vector search against direct computations."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,6 +25,13 @@ def test_mix_meets_its_targets(spark):
         assert sum(taken) == pytest.approx(target, abs=1)
 
 
+def test_mix_does_not_depend_on_the_layout(spark):
+    docs = frame(spark)
+    one, other = (Counter(mixing.mix(d).select("doc_id", "size", "taken").collect())
+                  for d in (docs.coalesce(1), docs.repartition(5, "text")))
+    assert one == other
+
+
 def test_excess_is_shared_by_weight(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 990)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sizes, (5, 2, 1), 1.5, 2.0).collect()}
@@ -76,7 +84,7 @@ def test_languages_on_held_out_texts(spark):
     rows = [(i, text(lang), lang) for i, lang in enumerate(list(syllables) * 60)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     tests = [(text(lang), lang) for lang in list(syllables) * 10] + [
-        (None, "und"), ("", "und"), ("12 34!", "und"), ("xqzj wvxq zzkq pxw " * 40, None)]
+        (None, "und"), ("", "und"), ("12 34!", "und"), ("\u00bd 3\u00b2", "und"), ("xqzj wvxq zzkq pxw " * 40, None)]
     found = (spark.createDataFrame(tests, "text string, lang string")
              .withColumn("f", language.identify(F.col("text"), model)).collect())
     for r in found:
