@@ -27,6 +27,11 @@ TRACK_FILE_COLUMNS = ["ride_id", "seq", "timestamp", "lat", "lon", "ele"]
 REJECT_COLUMNS = ["file_path", "line_no", "value", "reason"]
 
 
+def file_ride_id(path: Column) -> Column:
+    """The ride that an uploaded file is named after."""
+    return F.regexp_extract(path, r"ride_(\d+)", 1).cast("long")
+
+
 def parse_timestamp(text: Column) -> Column:
     """Timestamp from trimmed text in one of the accepted forms; null for anything else."""
     iso = (F.when(text.rlike(PLAIN_UTC_TIMESTAMP), F.concat(F.regexp_replace(text, " ", "T"), F.lit("Z")))
@@ -101,7 +106,7 @@ def track_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = parsed_lines(lines)
     rejects = rejected_files(lines, parsed)
     tracks = parsed.join(rejects.select("file_path"), "file_path", "left_anti").select(
-        F.regexp_extract("file_path", r"ride_(\d+)", 1).cast("long").alias("ride_id"),
+        file_ride_id(F.col("file_path")).alias("ride_id"),
         "seq", "timestamp", "lat", "lon", "ele")
     return tracks, rejects
 
