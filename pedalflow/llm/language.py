@@ -6,8 +6,8 @@ context the weight with which each language falls back to shorter contexts. A wo
 boundary marks, and a text by the sum over its words divided by their characters (its cross-entropy). The language with
 the lowest cross-entropy wins.
 
-Rejection is calibrated on labelled texts that were left out of the counts: a text is rejected when its cross-entropy lies
-further above its language's mean than any of them, with a margin, where short texts are allowed more.
+Rejection is calibrated on all labelled texts that were left out of the counts: a text is rejected when its cross-entropy
+lies further above its language's median than nearly all of them, where short texts are allowed more.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,12 +23,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.tables import stored
+
 UNDETERMINED = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 _ORDER = 5
 _DISCOUNT = 0.75
 _ALPHABET = 1000  # characters that share the probability left for unseen ones
-_STRAY = 1.0  # bits per character that texts of a language may stray from its mean at least; other languages stray more
+_KEPT = 0.995  # share of a language's own texts that its limit accepts
 _PRIME = np.uint64(0x100000001B3)
 
 
@@ -66,7 +68,7 @@ class LanguageModel:
     languages: list[str]
     grams: list[tuple[np.ndarray, np.ndarray]]  # for each order: sorted hashes, log2-probabilities by language
     contexts: list[tuple[np.ndarray, np.ndarray]]  # for each order: sorted hashes, log2 fallback weights by language
-    mean: np.ndarray  # of the cross-entropy of each language's own texts
+    middle: np.ndarray  # median cross-entropy of each language's own texts
     spread: np.ndarray  # largest allowed excess over it
 
     def words(self, words: list[str]) -> np.ndarray:
@@ -142,67 +144,66 @@ def _estimate(counts: dict[str, Counter]) -> tuple[list, list]:
     return grams, fallback
 
 
-def _cross_entropy(model: LanguageModel, counts: Counter) -> tuple[np.ndarray, int]:
-    words = list(counts)
-    times = np.fromiter(counts.values(), np.float64, len(words))
-    size = int(sum((len(w) + 1) * n for w, n in counts.items()))
-    return times @ model.words(words) / size, size
-
-
-def _allowance(size):
+def _allowance(size: Column | int):
     """How much more a text of so many characters may stray than a long one."""
-    return 1 + 20 / np.sqrt(size)
+    return 1 + 20 / size ** 0.5
 
 
 def train(labelled: DataFrame, texts_per_language: int = 200, doc_id: str = "doc_id", text: str = "text",
           language: str = "lang") -> LanguageModel:
     """Fit the models on about ``texts_per_language`` texts of each language, chosen by a hash of doc_id and text.
 
-    A tenth of the sample calibrates rejection. Rows with a null language or without a letter don't count; without any
-    usable row the model has no language and every text stays undetermined.
+    A tenth of the sample and all texts outside it calibrate rejection. Rows with a null language or without a letter don't
+    count; without any usable row the model has no language and every text stays undetermined.
     """
     rows = labelled.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"), F.col(language).alias("language"))
     rows = rows.filter("language IS NOT NULL")
     sizes = rows.groupBy("language").agg((F.lit(float(texts_per_language)) / F.count("*")).alias("share"))
     number = F.xxhash64("doc", "text")
-    chosen = (rows.join(F.broadcast(sizes), "language")
-              .filter(F.pmod(number, F.lit(1_000_000)) < F.col("share") * 1_000_000)
-              .select("language", "text", F.when(F.pmod(F.xxhash64("text", "doc"), F.lit(10)) == 0, number)
-                      .alias("calibrates")))
+    counts = ((F.pmod(number, F.lit(1_000_000)) < F.col("share") * 1_000_000)
+              & (F.pmod(F.xxhash64("text", "doc"), F.lit(10)) != 0))
+    dealt = rows.join(F.broadcast(sizes), "language").select("language", "text", counts.alias("counts"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[tuple, Counter] = defaultdict(Counter)
-            for lang, body, calibrates in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                words[lang, calibrates].update(_WORD.findall((body or "").lower()))
-            rows_ = [(lang, of, word, n) for (lang, of), found in words.items() for word, n in found.items()]
+            words: dict[str, Counter] = defaultdict(Counter)
+            for lang, body in zip(*(batch.column(i).to_pylist() for i in range(2))):
+                words[lang].update(_WORD.findall((body or "").lower()))
+            rows_ = [(lang, word, n) for lang, found in words.items() for word, n in found.items()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows_) if rows_ else [[]] * 4,
-                                                (pa.string(), pa.int64(), pa.string(), pa.int64()))],
-                names=["language", "calibrates", "word", "times"])
+                [pa.array(c, t) for c, t in zip(zip(*rows_) if rows_ else [[]] * 3, (pa.string(), pa.string(), pa.int64()))],
+                names=["language", "word", "times"])
 
-    counted = (chosen.mapInArrow(run, "language string, calibrates long, word string, times long")
-               .groupBy("language", "calibrates", "word").agg(F.sum("times").alias("times")))
-    return _fit(counted.toPandas().sort_values(["language", "calibrates", "word"]))
+    counted = (dealt.filter("counts").select("language", "text").mapInArrow(run, "language string, word string, times long")
+               .groupBy("language", "word").agg(F.sum("times").alias("times")))
+    model = _fit(counted.toPandas().sort_values(["language", "word"]))
+    return _calibrated(model, dealt.filter("NOT counts")) if model.languages else model
 
 
 def _fit(table: pd.DataFrame) -> LanguageModel:
-    trained, held = table[table["calibrates"].isna()], table[table["calibrates"].notna()]
-    counts = {lang: Counter(dict(zip(g["word"], g["times"]))) for lang, g in trained.groupby("language")}
+    """The models, which accept every text as yet."""
+    counts = {lang: Counter(dict(zip(g["word"], g["times"]))) for lang, g in table.groupby("language")}
     if not counts:
         return LanguageModel([], [], [], np.zeros(0), np.zeros(0))
-    model = LanguageModel(list(counts), *_estimate(counts), np.zeros(len(counts)), np.full(len(counts), np.inf))
-    seen: dict[int, list] = defaultdict(list)
-    for (lang, _), g in held.groupby(["language", "calibrates"]):
-        if lang in counts:
-            entropy, size = _cross_entropy(model, Counter(dict(zip(g["word"], g["times"]))))
-            best = int(entropy.argmin())
-            seen[best].append((entropy[best], size))
-    for k, own in seen.items():
-        values, size = np.array(own).T
-        model.mean[k] = np.median(values)
-        model.spread[k] = 1.5 * max(_STRAY, ((values - model.mean[k]) / _allowance(size)).max())
-    return model
+    return LanguageModel(list(counts), *_estimate(counts), np.zeros(len(counts)), np.full(len(counts), np.inf))
+
+
+def _calibrated(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
+    """The model with each language's limit: what nearly all of its own texts that the models recognise keep to.
+
+    The quantile of few texts lies too low, so the limit is wider the fewer there are. A language without any takes the
+    widest limit of the others.
+    """
+    texts = stored(labelled.select("language", _judged(F.col("text"), model, 100_000).alias("found")), "text_entropies")
+    texts = texts.filter("found.language = language").select("language", "found.entropy", "found.size")
+    middles = texts.groupBy("language").agg(F.percentile_approx("entropy", 0.5, 10_000).alias("middle"))
+    excess = F.abs(F.col("entropy") - F.col("middle")) / _allowance(F.col("size"))
+    limits = (texts.join(F.broadcast(middles), "language").groupBy("language", "middle")
+              .agg(F.percentile_approx(excess, _KEPT, 10_000).alias("limit"), F.count("*").alias("n")).collect())
+    found = {r["language"]: (r["middle"], r["limit"] * (1 + 3 / r["n"] ** 0.5)) for r in limits if r["n"] > 1}
+    widest = tuple(map(max, zip(*found.values()))) if found else (0.0, np.inf)
+    middle, spread = zip(*(found.get(lang, widest) for lang in model.languages))
+    return replace(model, middle=np.array(middle), spread=np.array(spread))
 
 
 def identify(text: Column, model: LanguageModel, remembered: int = 100_000) -> Column:
@@ -212,16 +213,21 @@ def identify(text: Column, model: LanguageModel, remembered: int = 100_000) -> C
     the share of the chosen language when the cross-entropies compete (1: no other comes near). Ties go to the language
     first in order. ``remembered`` bounds the words whose score a task keeps.
     """
+    found = _judged(text, model, remembered)
+    return F.struct(found["language"].alias("language"), found["score"].alias("score"), found["accepted"].alias("accepted"))
+
 
+def _judged(text: Column, model: LanguageModel, remembered: int) -> Column:
+    """What :func:`identify` returns, the text's cross-entropy in the chosen language and its size in characters."""
     memory = _Memory(model)
 
-    @F.arrow_udf("language string, score double, accepted boolean")
+    @F.arrow_udf("language string, score double, accepted boolean, entropy double, size long")
     def of(texts: pa.Array) -> pa.Array:
         found = [memory.judged(t) for at in range(0, len(texts), 500)
                  for t in memory.read(texts.slice(at, 500).to_pylist(), remembered)]
-        languages, scores, accepted = zip(*found) if found else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
-                                           pa.array(accepted, pa.bool_())], names=["language", "score", "accepted"])
+        kinds = (pa.string(), pa.float64(), pa.bool_(), pa.float64(), pa.int64())
+        return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(zip(*found) if found else [()] * 5, kinds)],
+                                          names=["language", "score", "accepted", "entropy", "size"])
 
     return of(text)
 
@@ -245,13 +251,13 @@ class _Memory:
             self.bits = np.concatenate([self.bits, self.model.words(new).astype(np.float32)])
         return words
 
-    def judged(self, words: list[str]) -> tuple[str, float, bool]:
+    def judged(self, words: list[str]) -> tuple[str, float, bool, float, int]:
         model = self.model
         if not model.languages or not any(c.isalpha() for w in words for c in w):  # a word may be a fraction sign only
-            return UNDETERMINED, 0.0, False
+            return UNDETERMINED, 0.0, False, 0.0, 0
         size = sum(map(len, words)) + len(words)
         entropy = self.bits[[self.index[w] for w in words]].sum(axis=0, dtype=np.float64) / size
         best = int(entropy.argmin())
         share = np.exp2((entropy[best] - entropy) * min(size, 20))
-        accepted = entropy[best] - model.mean[best] <= model.spread[best] * _allowance(size)
-        return model.languages[best], float(1 / share.sum()), bool(accepted)
+        accepted = entropy[best] - model.middle[best] <= model.spread[best] * _allowance(size)
+        return model.languages[best], float(1 / share.sum()), bool(accepted), float(entropy[best]), size

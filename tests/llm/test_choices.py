@@ -96,6 +96,16 @@ def test_languages_on_held_out_texts(spark):
     assert spark.range(1).select(language.identify(F.lit("word"), nothing).alias("f")).first().f.language == "und"
 
 
+@pytest.mark.parametrize("unknown", ["en", "fr"])
+def test_a_language_left_out_of_training_is_rejected(spark, sf001, unknown):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.train(docs.filter(F.col("lang") != unknown))
+    found = (docs.groupBy((F.col("lang") == unknown).alias("unknown"))
+             .agg(F.avg(language.identify(F.col("text"), model)["accepted"].cast("int")).alias("accepted")).collect())
+    accepted = {r.unknown: r.accepted for r in found}
+    assert accepted[True] < 0.1 and accepted[False] > 0.97
+
+
 def vectors(spark, n=900):
     rng = np.random.default_rng(5)
     rows = [(i, rng.normal(size=16).round(3).tolist()) for i in range(n)]
