@@ -3,14 +3,15 @@
 Each document is routed to the shortest sequence length (tier) that holds it; what exceeds the longest tier is cut into
 full windows first. Every tier is packed on its own, and the gap that a document leaves in its window is filled with
 whole documents of shorter tiers, the last of them cut to close the gap exactly. A sequence is therefore full, and only
-the last one of each input partition can need padding. Sequences are then dealt to step groups so that each group
-holds the same share of every tier, that is, about the same number of tokens and of long windows.
+the last one of each input partition can need padding. Sequences are then dealt to step groups, tiers in turn by their
+share, so that groups hold the same number of tokens and about as many long windows; a partition's last group may be smaller.
 
 Packing streams over the partitions of the input: no shuffle, and memory holds one batch of documents.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -32,7 +33,8 @@ class _Packer:
         self.tiers = sorted(tiers)
         self.step_tokens = step_tokens
         self.waiting: dict[int, list[tuple]] = {t: [] for t in self.tiers}
-        self.first_step = self.next_sequence = self.next_step = partition << _PARTITION_SHIFT
+        self.next_sequence = self.step = partition << _PARTITION_SHIFT
+        self.in_step = 0  # tokens of the open step, which goes on from batch to batch
 
     def _route(self, doc, start, total, ids):
         length = len(ids) // 4
@@ -74,23 +76,22 @@ class _Packer:
 
     def rows(self, full: list) -> dict[str, list]:
         out: dict[str, list] = {c.split()[0]: [] for c in PIECES.split(", ")}
-        steps = round(sum(t for t, _ in full) / self.step_tokens)
-        if not steps and self.next_step > self.first_step:
-            self.next_step -= 1  # too little for a step of its own: joins the one before
-        steps = max(1, steps)
-        count = {t: sum(1 for u, _ in full if u == t) for t in self.tiers}
-        seen = dict.fromkeys(self.tiers, 0)
-        for tier, pieces in full:
-            step = self.next_step + seen[tier] * steps // count[tier]
+        count, seen, turns = Counter(t for t, _ in full), Counter(), []
+        for tier, _ in full:
+            turns.append((seen[tier] + 0.5) / count[tier])
             seen[tier] += 1
+        for at in sorted(range(len(full)), key=turns.__getitem__):
+            tier, pieces = full[at]
+            if self.in_step >= self.step_tokens:
+                self.step, self.in_step = self.step + 1, 0
+            self.in_step += tier
             offset = 0
             for doc, start, total, ids in pieces:
                 length = len(ids) // 4
-                for name, value in zip(out, (doc, start, length, total, self.next_sequence, offset, tier, step, ids)):
+                for name, value in zip(out, (doc, start, length, total, self.next_sequence, offset, tier, self.step, ids)):
                     out[name].append(value)
                 offset += length
             self.next_sequence += 1
-        self.next_step += steps if full else 0
         return out
 
 

@@ -47,6 +47,21 @@ def test_packing_covers_every_id_once(spark):
     assert total == expected
 
 
+def test_steps_hold_equal_tokens_over_many_short_texts():
+    packer, steps = packing._Packer((16, 64), 1024, partition=3), Counter()
+    for batch in range(60):  # each holds less than half a step, every tenth nothing
+        full = []
+        for doc in range(0 if batch % 10 == 9 else 40):
+            packer.add(doc, bytes(4 * (5 + doc % 9)), full)
+        packer.pack(full, last=batch == 59)
+        rows = packer.rows(full)
+        for step, length in zip(rows["step_id"], rows["length"]):
+            steps[step] += length
+    *whole, last = (steps[s] for s in sorted(steps))
+    assert len(whole) > 10 and all(1024 <= n < 1024 + 64 for n in whole) and 0 < last < 1024 + 64
+    assert sorted(steps) == list(range(3 << 33, (3 << 33) + len(steps)))
+
+
 def test_token_blocks_round_trip(spark):
     blocks = range_coder.write_token_blocks(frame(spark), vocabulary("word_bpe_49k.json"), block_ids=500)
     got = sorted((r.doc_id is not None, r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist())
