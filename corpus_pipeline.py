@@ -43,7 +43,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return _with_text(mixing.mixed_documents(docs), F.col("text"), F.lit(True)).select(*docs.columns)
+    return mixing.mixed_documents(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ tilts solve a convex dual problem: each Newton iteration is one Spark aggregatio
 and size, which is all that the sums depend on.
 
 Rates are then rounded into copies along each source's documents in order of size, so that the rounding errors of
-neighbours cancel, and one document per source takes or leaves a part of a copy to close the rest.
+neighbours cancel. The mixed documents are these whole copies; in the amounts, one document per source takes or leaves a part
+of a copy to close the rest.
 """
 
 from __future__ import annotations
@@ -98,7 +99,14 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     and are rounded in turn. Reruns agree, however the rows are dealt to files and tasks. An empty table gives no rows; other
     columns are ignored.
     """
-    sizes = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    return _amounts(numbered, weights, share, most, doc_id, text, source).drop("row")
+
+
+def _amounts(numbered: DataFrame, weights: Sequence[float], share: float, most: float, doc_id: str, text: str,
+             source: str) -> DataFrame:
+    """What :func:`mix` returns, with ``row``: the column ``_row`` of ``numbered``, which tells its rows apart."""
+    sizes = stored(numbered.select(F.col("_row").alias("row"), F.col(doc_id).cast("long").alias("doc_id"),
                                F.xxhash64(F.col(text)).alias("version"), F.col(source).cast("string").alias("source"),
                                word_count(F.col(text)).alias("size"))
                    .withColumn("key", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull())), "sizes")
@@ -131,26 +139,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     taken = (rounded.join(rest, "row", "left")
              .select("row", "rate", "copies", (got + moved).cast("long").alias("taken")))
     return (sizes.join(taken, "row", "left").join(targets.select("key", "source_size", "target"), "key")
-            .select("doc_id", "version", "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"),
+            .select("row", "doc_id", "version", "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"),
                     F.coalesce("copies", F.lit(0)).alias("copies"), F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                     doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The mix itself: every document of ``docs`` as often as :func:`mix` takes it, with all columns.
+    """The mix itself: every document of ``docs`` in as many whole copies as :func:`mix` finds, with all columns.
 
-    A part of a copy holds the document's first words, joined by one space. Documents without words are left out, and
-    repeated rows share equally in what is taken of them.
+    Texts are never cut, so a source can miss its target by a part of a document. Documents without words are left out.
     """
-    plan = (mix(docs, weights, share, most, doc_id, text, source).groupBy("doc_id", "version")
-            .agg(F.min("size").alias("_size"), F.floor(F.sum("taken") / F.count("*")).cast("long").alias("_taken"))
-            .filter("_taken > 0").withColumnsRenamed({"doc_id": "_doc", "version": "_version"}))
-    keyed = docs.withColumns({"_key": F.col(doc_id).cast("long"), "_text": F.xxhash64(F.col(text))})
-    copies = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")) - 1)
-    words = F.least("_size", F.col("_taken") - F.col("_copy") * F.col("_size"))
-    first = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(f"({_WORDS})"), F.lit(1)), F.lit(1),
-                                 words.cast("int")), " ")
-    return (keyed.join(plan, F.col("_key").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_version")))
-            .withColumn("_copy", F.explode(copies))
-            .withColumn(text, F.when(words < F.col("_size"), first).otherwise(F.col(text)))
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    copies = (_amounts(numbered, weights, share, most, doc_id, text, source).filter("copies > 0")
+              .select(F.col("row").alias("_row"), F.col("copies").cast("int").alias("_copies")))
+    return (numbered.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
             .select(*docs.columns))

@@ -39,12 +39,23 @@ def test_excess_is_shared_by_weight(spark):
     assert found["b"] == pytest.approx(2 * found["c"]) and sum(found.values()) == pytest.approx(4500)
 
 
-def test_mixed_documents_hold_the_words_taken(spark):
+def test_mixed_documents_are_whole_copies(spark):
     docs = frame(spark)
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
-    assert words == pytest.approx(mixing.mix(docs).agg(F.sum("taken")).first()[0], abs=3)
+    found, given = Counter(mixed.collect()), Counter(docs.collect())
+    assert found.keys() <= given.keys() and all(n <= 2 * given[row] for row, n in found.items())
+    expected = Counter()
+    for r in mixing.mix(docs).filter("copies > 0").collect():
+        expected[r.doc_id, r.size] += r.copies
+    assert Counter((r.doc_id, len(r.text.split())) for r in found.elements()) == expected
+
+
+def test_a_source_of_one_document_keeps_its_whole_text(spark):
+    rows = [(1, "one two three four five six seven eight nine ten", "a"), (2, "word " * 10, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.target for r in mixing.mix(docs, (3, 2), 0.5).collect()} == {6, 4}
+    assert [tuple(r) for r in mixing.mixed_documents(docs, (3, 2), 0.5).collect()] == rows[:1]
 
 
 def test_urls(spark):
