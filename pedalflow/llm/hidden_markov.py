@@ -5,8 +5,11 @@ the class of its last two bytes, which is a symbol too, and has its share of the
 word counts once). The model is thus a proper distribution over any text, while its tables stay bounded.
 
 Each round of training runs the forward and backward recursions over consecutive runs of every text and adds up expected
-counts per symbol across partitions; only these sums, one row per symbol, reach Spark's driver. Scoring runs the scaled
-forward recursion over each whole text, which gives its exact likelihood.
+counts per symbol across partitions; only these sums, one row per symbol, reach Spark's driver. After the last round every
+word without a symbol of its own gets its expected counts by state as well, in a table that grows with the vocabulary and is
+joined to the texts: they tell how much likelier than its class share the word is in each state.
+
+Scoring runs the scaled forward recursion over each whole text, which gives its exact likelihood.
 """
 
 from __future__ import annotations
@@ -131,12 +134,15 @@ class _Reader:
 
 
 def _symbols(text: Column, lexicon: _Lexicon) -> Column:
-    """Per text its symbols, sums over the words with a local count, and the hashes of the other words."""
+    """Per text its symbols, sums over the words with a local count, the hashes of the other words, and the hashes of all
+    words without a symbol of their own."""
 
-    @F.arrow_udf("symbols binary, n_tokens long, n_known long, counts double, shares double, rare array<long>")
+    @F.arrow_udf("symbols binary, n_tokens long, n_known long, counts double, shares double, rare array<long>, "
+                 "classed array<long>")
     def of(column: pa.Array) -> pa.Array:
         reader = _Reader(lexicon)
-        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()),
+                 pa.list_(pa.int64()))
         out: list[list] = [[] for _ in kinds]
         for start in range(0, len(column), 2000):
             texts = [_words(t.as_py()) for t in column.slice(start, 2000)]
@@ -144,12 +150,13 @@ def _symbols(text: Column, lexicon: _Lexicon) -> Column:
             for words in texts:
                 at = np.fromiter(map(reader.index.__getitem__, words), np.int64, len(words))
                 rows = reader.table[at]
-                away = rows[:, 3] > 0
+                away, classed = rows[:, 3] > 0, rows[:, 0] >= lexicon.symbols - _CLASSES
                 for values, x in zip(out, (rows[:, 0].astype("<u2").tobytes(), len(words), len(words) - int(away.sum()),
-                                           rows[:, 1].sum(), rows[:, 2].sum(), reader.hashes[at[away]])):
+                                           rows[:, 1].sum(), rows[:, 2].sum(), reader.hashes[at[away]],
+                                           reader.hashes[at[classed]])):
                     values.append(x)
         return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(out, kinds)],
-                                          names=["symbols", "n_tokens", "n_known", "counts", "shares", "rare"])
+                                          names=["symbols", "n_tokens", "n_known", "counts", "shares", "rare", "classed"])
 
     return of(text)
 
@@ -168,8 +175,8 @@ def _initial(lexicon: _Lexicon, states: int) -> HiddenMarkovModel:
     return HiddenMarkovModel(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
 
 
-def _expected(runs: np.ndarray, sizes: np.ndarray, model: HiddenMarkovModel) -> np.ndarray:
-    """Expected counts of a block of runs: rows are symbols, then the states moved from, then the start."""
+def _posteriors(runs: np.ndarray, sizes: np.ndarray, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each state at every place of a block of runs (place, run, state), and the expected moves."""
     n, length = runs.shape
     states = len(model.start)
     moves, emits = model.moves.astype(np.float32), model.emits.astype(np.float32)
@@ -190,9 +197,26 @@ def _expected(runs: np.ndarray, sizes: np.ndarray, model: HiddenMarkovModel) ->
         forward[t] *= np.where(on[t], back, 0)
         back = np.where(on[t], ahead @ moves.T, 1)
     forward[0] *= back * on[0]
-    symbols, weight = runs.T.reshape(-1), forward.reshape(-1, states)
-    by_symbol = np.stack([np.bincount(symbols, weight[:, s], len(emits)) for s in range(states)], axis=1)
-    return np.concatenate([by_symbol, crossed * model.moves, forward[0].sum(axis=0, dtype=float)[None]])
+    return forward, crossed * model.moves
+
+
+def _expected(runs: np.ndarray, sizes: np.ndarray, model: HiddenMarkovModel) -> np.ndarray:
+    """Expected counts of a block of runs: rows are symbols, then the states moved from, then the start."""
+    found, moved = _posteriors(runs, sizes, model)
+    symbols, weight = runs.T.reshape(-1), found.reshape(-1, len(model.start))
+    by_symbol = np.stack([np.bincount(symbols, w, len(model.emits)) for w in weight.T], axis=1)
+    return np.concatenate([by_symbol, moved, found[0].sum(axis=0, dtype=float)[None]])
+
+
+def _runs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts cut into runs, one a row; the size of each run; and where each token lies in the flattened rows."""
+    sizes = np.array([len(t) for t in texts])
+    pieces = -(-sizes // _RUN)
+    table = np.zeros(int(pieces.sum()) * _RUN, np.int64)
+    places = np.arange(sizes.sum()) + np.repeat((np.cumsum(pieces) - pieces) * _RUN - (np.cumsum(sizes) - sizes), sizes)
+    table[places] = np.concatenate(texts)
+    left = np.repeat(sizes, pieces) - _RUN * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    return table.reshape(-1, _RUN), np.minimum(left, _RUN), places
 
 
 def _round(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> HiddenMarkovModel:
@@ -202,17 +226,9 @@ def _round(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> Hid
         total = np.zeros((lexicon.symbols + states + 1, states))
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                texts_ = [np.frombuffer(b.as_py(), "<u2") for b in batch.column(0).slice(start, 1000)]
-                sizes = np.array([len(t) for t in texts_])
-                pieces = -(-sizes // _RUN)
-                table = np.zeros(int(pieces.sum()) * _RUN, np.int64)
-                first = np.repeat((np.cumsum(pieces) - pieces) * _RUN - (np.cumsum(sizes) - sizes), sizes)
-                table[np.arange(sizes.sum()) + first] = np.concatenate(texts_)
-                left = np.repeat(sizes, pieces) - _RUN * (np.arange(pieces.sum()) -
-                                                          np.repeat(np.cumsum(pieces) - pieces, pieces))
-                table = table.reshape(-1, _RUN)
+                table, sizes, _ = _runs([np.frombuffer(b.as_py(), "<u2") for b in batch.column(0).slice(start, 1000)])
                 for at in range(0, len(table), 2048):
-                    total += _expected(table[at:at + 2048], np.minimum(left[at:at + 2048], _RUN), model)
+                    total += _expected(table[at:at + 2048], sizes[at:at + 2048], model)
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, s]) for s in range(states))],
                                          names=["item", *(f"s{s}" for s in range(states))])
@@ -227,16 +243,63 @@ def _round(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> Hid
     return HiddenMarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel) -> np.ndarray:
-    """log10 probability of each whole symbol sequence, by the scaled forward recursion."""
+def _word_states(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> DataFrame:
+    """``word``, ``class`` and ``states`` (expected count in each state) of all words without a symbol of their own."""
+    states, first = len(model.start), lexicon.symbols - _CLASSES
+    names = [f"s{s}" for s in range(states)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                symbols = [np.frombuffer(b.as_py(), "<u2") for b in part.column(0)]
+                table, sizes, places = _runs(symbols)
+                flat = np.concatenate(symbols).astype(np.int64)
+                classed = flat >= first
+                wanted, weight = places[classed], np.empty((int(classed.sum()), states))
+                for at in range(0, len(table), 2048):
+                    found = _posteriors(table[at:at + 2048], sizes[at:at + 2048], model)[0]
+                    low, high = np.searchsorted(wanted, (at * _RUN, (at + 2048) * _RUN))
+                    run_, place = np.divmod(wanted[low:high] - at * _RUN, _RUN)
+                    weight[low:high] = found[place, run_]
+                words, one, of = np.unique(part.column(1).flatten().to_numpy(zero_copy_only=False), return_index=True,
+                                           return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.int64()), pa.array(flat[classed][one] - first, pa.int32()),
+                     *(pa.array(np.bincount(of, w, len(words)).astype(float)) for w in weight.T)],
+                    names=["word", "class", *names])
+
+    schema = "word long, class int, " + ", ".join(f"{s} double" for s in names)
+    return (texts.select("_text.symbols", "_text.classed").mapInArrow(run, schema).groupBy("word", "class")
+            .agg(F.array(*[F.sum(s).cast("float") for s in names]).alias("states")))
+
+
+def _class_states(words: DataFrame, states: int) -> np.ndarray:
+    """Share of each state in the words of each class."""
+    sums = words.groupBy("class").agg(*[F.sum(F.col("states")[s].cast("double")).alias(f"s{s}") for s in range(states)])
+    total = np.zeros((_CLASSES, states))
+    for row in sums.collect():
+        total[row[0]] = row[1:]
+    return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
+
+
+def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel, factors: np.ndarray | None = None,
+                   factor: list[np.ndarray] | None = None) -> np.ndarray:
+    """log10 probability of each whole symbol sequence, by the scaled forward recursion.
+
+    ``factor`` names for every token the row of ``factors`` that its emission in each state is multiplied by.
+    """
     sizes = np.array([len(t) for t in texts])
     order = np.argsort(-sizes, kind="stable")
     flat, first = np.concatenate([texts[i] for i in order]).astype(np.int64), np.cumsum(sizes[order]) - sizes[order]
+    by = None if factor is None else np.concatenate([factor[i] for i in order])
     active = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
     total = np.zeros(len(texts))
     state = np.broadcast_to(model.start, (len(texts), len(model.start)))
     for t, n in enumerate(active.tolist()):
         state = (state[:n] if t == 0 else state[:n] @ model.moves) * model.emits[flat[first[:n] + t]]
+        if by is not None:
+            state = state * factors[by[first[:n] + t]]
         scale = state.sum(axis=1)
         total[:n] += np.log10(scale)
         state = state / scale[:, None]
@@ -245,12 +308,40 @@ def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel) -> np.ndar
     return out
 
 
-def _likelihoods(symbols: Column, model: HiddenMarkovModel) -> Column:
-    @F.arrow_udf("double")
-    def of(texts: pa.Array) -> pa.Array:
-        return pa.array(log_likelihood([np.frombuffer(t.as_py(), "<u2") for t in texts], model))
+def _likelihoods(symbols: Column, classed: Column, found: Column, model: HiddenMarkovModel, shares: np.ndarray) -> Column:
+    """Likelihood of each text; ``found`` lists the words of ``classed`` that have expected counts, with these.
+
+    A word counts once more than it occurs, in each state by the state's share in the class. So in every state the words of
+    a class, an unseen one included, still share the class's whole probability.
+    """
+    first, states = len(model.emits) - _CLASSES, len(model.start)
 
-    return of(symbols)
+    @F.arrow_udf("double")
+    def of(texts: pa.Array, words: pa.Array, known: pa.Array) -> pa.Array:
+        out = []
+        for start in range(0, len(texts), 2000):
+            symbols_ = [np.frombuffer(t.as_py(), "<u2") for t in texts.slice(start, 2000)]
+            flat = np.concatenate(symbols_).astype(np.int64)
+            at = np.flatnonzero(flat >= first)
+            rows = known.slice(start, 2000).flatten()
+            hashes, one = np.unique(rows.field("word").to_numpy(zero_copy_only=False), return_index=True)
+            counts = rows.field("states").take(pa.array(one)).flatten().to_numpy(zero_copy_only=False)
+            counts = counts.reshape(-1, states).astype(float)
+            own = words.slice(start, 2000).flatten().to_numpy(zero_copy_only=False)
+            factors, factor = np.ones((len(hashes) + 1, states)), np.zeros(len(flat), np.int64)
+            if len(hashes):
+                place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+                hit = hashes[place] == own
+                factor[at[hit]] = place[hit] + 1
+                of_class = np.zeros(len(hashes), np.int64)
+                of_class[place[hit]] = flat[at[hit]] - first
+                share, n = shares[of_class], counts.sum(axis=1, keepdims=True)
+                factors[1:] = (np.where(share > 0, counts / np.maximum(share, 1e-300), n) + 1) / (n + 1)
+            ends = np.cumsum([len(t) for t in symbols_])[:-1]
+            out.append(log_likelihood(symbols_, model, factors, np.split(factor, ends)))
+        return pa.array(np.concatenate(out) if out else [], pa.float64())
+
+    return of(symbols, classed, found)
 
 
 def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own_symbols: int = 16_384,
@@ -259,7 +350,8 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
 
     Returns the columns of ``docs`` without the text, and ``n_tokens`` (words and the end mark), ``n_known`` (tokens
     that occur in training texts), ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts alone) and
-    ``score`` (by the model). ``local_words`` bounds the frequent words whose counts every worker holds; the counts of
+    ``score`` (by the model). ``own_symbols`` bounds the words that every round of training tells apart; all others learn their
+    states after the last round. ``local_words`` bounds the frequent words whose counts every worker holds; the counts of
     all other words are joined.
 
     Null texts count as empty and hold only the end mark; a null in ``trains`` is false. Without training texts all words
@@ -278,10 +370,17 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
 
     rare = (texts.select("_row", F.explode("_text.rare").alias("word")).join(vocabulary.select("word", "n"), "word")
             .groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_counts")))
+    words = stored(_word_states(texts.filter("_trains"), model, lexicon), "word_states")
+    found = (texts.select("_row", F.explode(F.array_distinct("_text.classed")).alias("word"))
+             .join(words.select("word", "states"), "word")
+             .groupBy("_row").agg(F.collect_list(F.struct("word", "states")).alias("_states")))
+    likelihood = _likelihoods(F.col("_text.symbols"), F.col("_text.classed"),
+                              F.coalesce("_states", F.array().cast("array<struct<word:bigint,states:array<float>>>")),
+                              model, _class_states(words, states))
     known, counts = F.coalesce("_known", F.lit(0)), F.coalesce("_counts", F.lit(0.0))
     unseen = math.log10(lexicon.tokens + lexicon.distinct + 1)
-    return (texts.join(rare, "_row", "left")
+    return (texts.join(rare, "_row", "left").join(found, "_row", "left")
             .select(*kept, "_text.n_tokens", (F.col("_text.n_known") + known).alias("n_known"),
                     F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
                     (F.col("_text.counts") + counts - F.col("_text.n_tokens") * unseen).alias("base_score"),
-                    (_likelihoods(F.col("_text.symbols"), model) + F.col("_text.shares") + counts).alias("score")))
+                    (likelihood + F.col("_text.shares") + counts).alias("score")))

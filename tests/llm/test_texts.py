@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -176,6 +177,21 @@ def test_training_raises_the_likelihood(spark):
     assert sum(r.score for r in trained) > sum(r.base_score for r in trained)
 
 
+def test_words_without_a_symbol_learn_their_states(spark):
+    # Two made-up topics, each with common and rare words; all rare words end alike, so they share a class.
+    rng = random.Random(4)
+    common = [[f"{t}{i}" for i in range(6)] for t in "ab"]
+    rare = [[f"{t}{i}zz" for i in range(40)] for t in "ab"]
+    rows = [(i, " ".join(rng.choice(rare[i % 2] if k % 3 == 0 else common[i % 2]) for k in range(60))) for i in range(200)]
+    for own in (0, 1):
+        for other in (0, 1):
+            rows.append((1000 + 2 * own + other, " ".join([*common[own], *rare[other]] * 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = hidden_markov.score(docs, F.col("doc_id") < 1000, states=2, rounds=8, own_symbols=13)
+    found = {r.doc_id: r.score - r.base_score for r in scored.filter("doc_id >= 1000").collect()}
+    assert min(found[1000], found[1003]) > max(found[1001], found[1002]) + 3
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert packing.pack(none, vocabulary("byte_bpe_50k.json")).count() == 0
