@@ -5,12 +5,14 @@ splits them: the Viterbi algorithm finds the split with the highest probability.
 weighs the words. Its examples are the pages themselves: urls that contain a word from a short list of unwanted words teach
 one class and all others the other, so words that go along with unwanted ones count as well. Each word counts once per
 host, however many pages a host has, and neither class is favoured beforehand.
+
+Both models hold every word, however rare. Their tables stay in Spark, and runs of letters and urls look up their words by
+joins.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.tables import stored
 
 # Words that mark unwanted sites: adult content, gambling, pill and loan offers, link farms and trackers.
 UNWANTED = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "loans", "nude", "pills",
             "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_RUN = re.compile("[a-z]+")
 _LONGEST = 24
 
 
@@ -58,18 +60,18 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule], value: str)
 
 
 class WordModel:
-    """Unigram word probabilities and the best split of a run of letters."""
+    """Unigram word probabilities and the best split of a run of letters.
+
+    ``total`` is the sum of all counts, if ``counts`` holds only the words that a run can contain.
+    """
 
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {w: math.log(total / n) for w, n in counts.items()}
         self.unknown = math.log(total)
-        self.known: dict[str, list[str]] = {}
 
     def split(self, letters: str) -> list[str]:
         """The most probable words; an unknown stretch costs more the longer it is."""
-        if letters in self.known:
-            return self.known[letters]
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             options = []
@@ -83,13 +85,7 @@ class WordModel:
             start = best[end][1]
             words.append(letters[start:end])
             end = start
-        if len(self.known) > 200_000:
-            self.known.clear()
-        self.known[letters] = words[::-1]
-        return self.known[letters]
-
-    def words(self, text: str) -> list[str]:
-        return [w for run in _RUN.findall(text.lower()) for w in self.split(run)]
+        return words[::-1]
 
 
 def count_words(pages: DataFrame, host: Column, path: Column, title: Column) -> DataFrame:
@@ -100,45 +96,69 @@ def count_words(pages: DataFrame, host: Column, path: Column, title: Column) ->
             .groupBy("word").agg(F.count("*").alias("n")))
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Iterable[str] = UNWANTED, vocabulary: int = 50_000,
-          url: str = "url", html: str | None = "html") -> DataFrame:
+def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """``run`` and its ``words`` for every row of ``runs``, by the word counts in ``counts``."""
+    total = counts.agg(F.sum("n")).first()[0] or 0
+
+    @F.arrow_udf("array<string>")
+    def candidates(column: pa.Array) -> pa.Array:
+        return pa.array([list({r[i:j] for i in range(len(r)) for j in range(i + 1, min(len(r), i + _LONGEST) + 1)})
+                         for r in column.to_pylist()], pa.list_(pa.string()))
+
+    @F.arrow_udf("array<string>")
+    def split(column: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([WordModel({f["word"]: f["n"] for f in words or ()}, total).split(run)
+                         for run, words in zip(column.to_pylist(), found.to_pylist())], pa.list_(pa.string()))
+
+    found = (runs.select("run", F.explode(candidates("run")).alias("word")).join(counts, "word")
+             .groupBy("run").agg(F.collect_list(F.struct("word", "n")).alias("found")))
+    return runs.join(found, "run", "left").select("run", split("run", "found").alias("words"))
+
+
+def word_weights(words: DataFrame, unwanted: Iterable[str]) -> DataFrame:
+    """``word`` and ``weight``, its log-odds of an unwanted page, from ``words`` with ``url``, ``host`` and ``word``."""
+    bad = F.col("word").isin(*unwanted) if unwanted else F.lit(False)
+    urls = words.groupBy("url").agg(F.max(bad).alias("bad"))
+    tally = stored(words.join(urls, "url").select("host", "bad", "word").distinct().groupBy("word")
+                   .agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.count("*").alias("n")), "word_tally")
+    size, all_bad, everything = tally.agg(F.count("*") + 1, F.coalesce(F.sum("bad"), F.lit(0)),
+                                          F.coalesce(F.sum("n"), F.lit(0))).first()
+    good = F.col("n") - F.col("bad")
+    return tally.select("word", (F.log((F.col("bad") + 1) / (all_bad + size))
+                                 - F.log((good + 1) / (everything - all_bad + size))).alias("weight"))
+
+
+def judge(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Iterable[str] = UNWANTED, url: str = "url",
+          html: str | None = "html") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (block or allow) and ``odds`` to every page.
 
     The longest fitting rule decides; without one the words do. ``odds`` is the log-odds of an unwanted page by its words,
-    whatever the rules say. ``vocabulary`` bounds the most frequent words that each of the two models holds.
+    whatever the rules say.
 
-    Null urls and urls without ``://`` have an empty host and path; like all urls without words they are allowed. Repeated rows are judged alike, an empty table gives no rows, and existing columns with the
-    added names are replaced.
+    Null urls and urls without ``://`` have an empty host and path; like all urls without words they are allowed. Repeated
+    rows are judged alike, an empty table gives no rows, and existing columns with the added names are replaced.
     """
+    unwanted = sorted(set(unwanted))
     host, path = host_and_path(F.col(url))
     title = F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1) if html else F.lit("")
-    top = count_words(pages, host, path, title).orderBy(F.desc("n"), "word").limit(vocabulary).collect()
-    counts = {w: 10 for w in unwanted} | {r["word"]: r["n"] for r in top}
-    splitter = WordModel(counts)
-    bad = frozenset(unwanted)
-
-    @F.arrow_udf("array<string>")
-    def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(splitter.words(f"{h} {p}"))) for h, p in zip(hosts.to_pylist(), paths.to_pylist())],
-                        pa.list_(pa.string()))
-
-    is_bad = F.exists("words", lambda w: w.isin(*bad)) if bad else F.lit(False)
-    seen = (pages.select(host.alias("host"), words(host, path).alias("words"))
-            .select("host", is_bad.alias("bad"), F.explode("words").alias("word")).distinct())
-    table = (seen.groupBy("word").agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.count("*").alias("n"))
-             .orderBy(F.desc("n"), "word").limit(vocabulary).collect())
-    tally = {r["word"]: (r["bad"], r["n"] - r["bad"]) for r in table}
-    size = len(tally) + 1
-    all_bad, all_good = (sum(t[i] for t in tally.values()) + size for i in (0, 1))
-    weight = {w: math.log((b + 1) / all_bad) - math.log((g + 1) / all_good) for w, (b, g) in tally.items()}
-
-    @F.arrow_udf("double")
-    def odds(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([sum(weight.get(w, 0.0) for w in splitter.words(f"{h} {p}"))
-                         for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.float64())
-
-    split = pages.withColumns({"host": host, "path": path})
+    listed = pages.sparkSession.createDataFrame([(w, None) for w in unwanted], "word string, n long")
+    counts = stored(count_words(pages, host, path, title).unionByName(listed).groupBy("word")
+                    .agg(F.coalesce(F.max("n"), F.lit(10)).alias("n")), "word_counts")
+
+    urls = stored(pages.select(host.alias("host"), path.alias("path")).distinct()
+                  .withColumn("url", F.monotonically_increasing_id()), "urls")
+    letters = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit("([a-z]+)"), F.lit(1))
+    runs = urls.select("url", "host", F.explode(letters).alias("run"))
+    split = stored(split_runs(stored(runs.select("run").distinct(), "letter_runs"), counts), "split_runs")
+    words = stored(runs.join(split, "run").select("url", "host", F.explode("words").alias("word")), "url_words")
+    # Rounded, as the order of a sum varies from run to run.
+    odds = (words.join(word_weights(words, unwanted), "word").groupBy("url").agg(F.round(F.sum("weight"), 9).alias("_odds"))
+            .join(urls, "url").select(F.col("host").alias("_host"), F.col("path").alias("_path"), "_odds"))
+
+    named = pages.withColumns({"host": host, "path": path})
     host, path = F.col("host"), F.col("path")
-    judged = split.withColumns({"rule": matching_rule(host, path, rules, "name"), "odds": odds(host, path)})
+    judged = (named.join(odds, (host == F.col("_host")) & (path == F.col("_path")), "left")
+              .withColumns({"rule": matching_rule(host, path, rules, "name"), "odds": F.coalesce("_odds", F.lit(0.0))})
+              .drop("_host", "_path", "_odds"))
     by_words = F.when(F.col("odds") > 0, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce(matching_rule(host, path, rules, "verdict"), by_words))

@@ -78,6 +78,18 @@ def test_urls(spark):
         assert (found[url].host, found[url].path, found[url].verdict) == ("", "", "allow")
 
 
+def test_rare_words_count_in_a_large_table(spark):
+    # Made-up urls: 60,000 other words are more frequent than the one that tells.
+    def word(i):
+        return "".join("bcdfghjklmnpqrstvwxz"[i // 20 ** k % 20] for k in range(4))
+
+    many = [f"http://h-{i}.example/{'/'.join(word(k) for k in range(j, j + 100))}"
+            for j in range(0, 60_000, 100) for i in "abc"]
+    urls = [*many, "http://casino.example/roulette", "http://x-y.example/roulette", "http://x-y.example/"]
+    found = {r.url: r for r in hosts.judge(spark.createDataFrame([(u,) for u in urls], "url string"), html=None).collect()}
+    assert found[urls[-2]].odds > found[urls[-1]].odds + 0.5
+
+
 def test_viterbi_finds_the_words():
     model = hosts.WordModel({"cheap": 50, "pills": 40, "che": 3, "ills": 2, "a": 30})
     assert model.split("cheappills") == ["cheap", "pills"]
