@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.token_ids import TokenEncoder
+from pedalflow.llm.token_ids import encoded
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tier int, "
           "step_id long, ids binary")
@@ -111,7 +111,6 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, tiers: Sequence[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        encoder = TokenEncoder(tokenizer_path, end_id)
         packer = _Packer(tiers, step_tokens, TaskContext.get().partitionId())
         arrow = to_arrow_schema(schema)
 
@@ -119,10 +118,10 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 0, tiers: Sequence[
             return pa.RecordBatch.from_pydict(packer.rows(full), schema=arrow)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, full = batch.slice(at, 500), []
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    packer.add(doc, ids, full)
+            for names, texts in encoded(batch, tokenizer_path, end_id):
+                full = []
+                for doc, ids in zip(names, texts):
+                    packer.add(doc, ids.astype("<u4").tobytes(), full)
                 packer.pack(full, last=False)
                 yield batch_of(full)
         full = []

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.tables import stored
-from pedalflow.llm.token_ids import TokenEncoder
+from pedalflow.llm.token_ids import encoded
 
 _MAGIC = b"CMRC"
 _HEADER = struct.Struct("<4sIIII")  # magic, ids, lanes, size of the id range, crc32 of the ids
@@ -42,12 +42,13 @@ def _lanes(n: int) -> tuple[int, int]:
 class _Mixture:
     """The adaptive statistics, the same on both sides."""
 
-    def __init__(self, size: int, lanes: int):
+    def __init__(self, size: int, lanes: int, decoding: bool = False):
+        self.decoding = decoding
         self.counts = np.ones(size, np.int64)
         self.recent: list[np.ndarray] = []
         self.step = 0
-        self.guess = [np.zeros(size, np.int64), np.zeros(_SLOTS, np.int64)]
-        self.trust = [np.zeros(size, np.int64), np.zeros(_SLOTS, np.int64)]
+        # Per context: the id that followed it last, times _TRUST, plus how well that guess stands.
+        self.followers = [np.zeros(size, np.int32), np.zeros(_SLOTS, np.int32)]
         self.hits = np.full((2, _TRUST), 0.1)
         self.tries = np.ones((2, _TRUST))
         self.last = np.zeros((2, lanes), np.int64)  # previous id and the one before
@@ -60,6 +61,8 @@ class _Mixture:
             while self.counts.sum() > _TOTAL:
                 self.counts = (self.counts + 1) >> 1
         self.below = np.concatenate([np.zeros(1, np.int64), np.cumsum(self.counts)])
+        if self.decoding:
+            self.holder = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)  # of every place below the total
         chance = np.minimum(self.hits / self.tries, [[15 / 16], [63 / 64]])
         self.odds = (64 * chance / (1 - chance)).astype(np.int64)
 
@@ -67,8 +70,9 @@ class _Mixture:
         """Guesses of the context predictions for the first ``n`` lanes and their weights beside the counts."""
         one, two = self.last[0, :n], self.last[1, :n]
         self.slots = one, (two * 40503 + one * 2654435 >> 3) & (_SLOTS - 1)
-        guesses = [g[s] for g, s in zip(self.guess, self.slots)]
-        self.standing = [t[s] for t, s in zip(self.trust, self.slots)]
+        followers = [f[s] for f, s in zip(self.followers, self.slots)]
+        guesses = [f // _TRUST for f in followers]
+        self.standing = [f % _TRUST for f in followers]
         total = self.below[-1]
         first = total * self.odds[0][self.standing[0]] >> 6
         second = (total + first) * self.odds[1][self.standing[1]] >> 6
@@ -81,8 +85,8 @@ class _Mixture:
             standing, slot = self.standing[k], self.slots[k]
             self.hits[k] += np.bincount(standing, hit, _TRUST)
             self.tries[k] += np.bincount(standing, minlength=_TRUST)
-            self.trust[k][slot] = np.where(hit, np.minimum(standing + 1, _TRUST - 1), standing >> 1)
-            self.guess[k][slot] = np.where(hit | (standing > 1), guesses[k], ids)
+            self.followers[k][slot] = (np.where(hit | (standing > 1), guesses[k], ids) * _TRUST
+                                       + np.where(hit, np.minimum(standing + 1, _TRUST - 1), standing >> 1))
         self.last[1, :n] = self.last[0, :n]
         self.last[0, :n] = ids
         self.recent.append(ids)
@@ -157,7 +161,7 @@ def decode_block(block: bytes) -> np.ndarray:
     at += 2
     steps = np.zeros((length, lanes), np.int64)
     short = n - (lanes - 1) * length
-    mix = _Mixture(size, lanes)
+    mix = _Mixture(size, lanes, decoding=True)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
     for t in range(length):
         active = lanes if t < short else lanes - 1
@@ -173,7 +177,7 @@ def decode_block(block: bytes) -> np.ndarray:
             floor = mix.below[guess]
             past = value >= floor + mix.counts[guess] + weight
             value = np.where(value < floor, value, np.where(past, value - weight, floor))
-        x = np.minimum(np.searchsorted(mix.below, value, side="right") - 1, size - 1)
+        x = mix.holder[np.minimum(value, len(mix.holder) - 1)].astype(np.int64)
         start = mix.below[x] + w1 * (g1 < x) + w2 * (g2 < x)
         share = mix.counts[x] + w1 * (g1 == x) + w2 * (g2 == x)
         lo += unit * start.astype(np.uint64)
@@ -211,24 +215,21 @@ def write_token_blocks(docs: DataFrame, tokenizer_path: str, end_id: int = 1, bl
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow, encoder, part = to_arrow_schema(schema), TokenEncoder(tokenizer_path, end_id), 0
+        arrow, part = to_arrow_schema(schema), TaskContext.get().partitionId()
         names: list = []
-        waiting: list[bytes] = []
+        waiting: list[np.ndarray] = []
         start = size = 0
 
         def block():
-            ids = np.frombuffer(b"".join(waiting), "<u4")
-            row = [[part], [start], [list(names)], [[len(w) // 4 for w in waiting]], [encode_block(ids)]]
+            row = [[part], [start], [list(names)], [[len(w) for w in waiting]], [encode_block(np.concatenate(waiting))]]
             return pa.RecordBatch.from_pydict(dict(zip(arrow.names, row)), schema=arrow)
 
-        part = TaskContext.get().partitionId()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                for name, ids in zip(rows.column(0).to_pylist(), encoder.encode(rows.column(1).to_pylist())):
+            for some, texts in encoded(batch, tokenizer_path, end_id):
+                for name, ids in zip(some, texts):
                     names.append(name)
                     waiting.append(ids)
-                    size += len(ids) // 4
+                    size += len(ids)
                     if size >= block_ids:
                         yield block()
                         start, size = start + size, 0

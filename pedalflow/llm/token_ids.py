@@ -1,86 +1,148 @@
 """Token ids of many texts, the same ids as the tokenizer gives for each whole text.
 
 Natural text repeats its words, so a worker remembers the ids of the pieces it has seen and asks the tokenizer only for
-new ones. A text is cut only at spaces that don't follow other white space, and a last punctuation mark is cut from a
-Latin letter. There both supported kinds of pre-tokenizer (byte-level with a leading space, and word-end with white
-space dropped) always start a new word, so the pieces' ids joined equal the ids of the whole text.
+new ones. Texts are cut where both supported kinds of pre-tokenizer (byte-level with a leading space, and word-end with
+white space dropped) always start a new word, so the pieces' ids joined equal the ids of the whole text:
+
+- before a space that a word follows, and on both sides of a lone line break;
+- before a punctuation mark that ends a piece after a Latin letter.
+
+Pieces, their ids and what is remembered are kept in flat arrays, which take a fraction of the memory of Python strings.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+_SPACE, _BREAK = 0x20, 0x0A
+
+
+def _bytes_in(*ranges: tuple[int, int]) -> np.ndarray:
+    table = np.zeros(256, bool)
+    for first, last in ranges:
+        table[first:last + 1] = True
+    return table
+
 
-_CUT = re.compile(r"(?<=\S) (?=\S)")
-_SPACE_AFTER_SPACE = [c + " " for c in map(chr, range(0x3001)) if c.isspace()]
-_MARKS = frozenset(".,;:!?")
+# First bytes of characters that are surely no white space: characters that begin with C2 or E1 to E3 may be.
+_STARTS_WORD = _bytes_in((0x21, 0x7E), (0xC3, 0xE0), (0xE4, 0xF4))
+_VISIBLE_ASCII = _bytes_in((0x21, 0x7E))
+_ASCII_LETTER = _bytes_in((0x41, 0x5A), (0x61, 0x7A))
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
-def _pieces(text: str) -> list[str]:
-    """The text cut at spaces; joined by single spaces the pieces give the text again."""
-    return _CUT.split(text) if any(s in text for s in _SPACE_AFTER_SPACE) else text.split(" ")
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """True at every byte of ``data`` before which a text may be cut."""
+    before = np.concatenate([[0], data[:-1]])
+    after = np.concatenate([data[1:], [0]])
+    lone_break = (data == _BREAK) & _VISIBLE_ASCII[before] & _STARTS_WORD[after]
+    cut = ((data == _SPACE) & _STARTS_WORD[after]) | lone_break
+    cut[1:] |= lone_break[:-1]
+    mark = np.flatnonzero(_MARK[data] & np.append(cut[1:], False) & (_ASCII_LETTER[before]))
+    cut[mark] = True
+    return cut
 
 
-def _ends_in_mark(piece: str) -> bool:
-    return len(piece) > 1 and piece[-1] in _MARKS and piece[-2] < "\u0250" and piece[-2].isalpha()
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs ``values[start:start + size]``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)]
 
 
 class TokenEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids followed by ``end_id``.
+    """Encodes texts to unsigned 32-bit ids, each text followed by ``end_id``.
 
-    ``remembered`` bounds the pieces kept between calls; pieces beyond it are encoded again in each call.
+    ``remembered`` bounds the pieces kept: beyond it, those that were not used for longest are forgotten.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 150_000):
+    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._end = array("I", [end_id]).tobytes()
         self._remembered = remembered
-        self._inner: dict[str, bytes] = {}
-        self._latest: list[str] = []
-        self._marks = dict(zip(sorted(_MARKS), self._ids(sorted(_MARKS))))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]):
-        """Add the ids of pieces that follow a space."""
-        known = self._inner
-        plain = list({p[:-1] if _ends_in_mark(p) else p for p in pieces}.difference(known))
-        known.update(zip(plain, self._ids([" " + p for p in plain])))
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = known[piece[:-1]] + self._marks[piece[-1]]
-        self._latest = [*plain, *pieces]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text with the end id; a null text counts as empty."""
-        cut: list[list[str] | None] = []
-        whole = []
-        for text in texts:
-            text = text or ""
-            if any(s in text for s in self._special):
-                cut.append(None)
-                whole.append(text)
-            else:
-                cut.append(_pieces(text))
-        heads = iter(self._ids([pieces[0] for pieces in cut if pieces]))
-        wholes = iter(self._ids(whole))
-        known = self._inner
-        self._learn(list(set().union(*(pieces[1:] for pieces in cut if pieces)).difference(known)))
-        look = known.__getitem__
-        out = []
-        for pieces in cut:
-            if pieces is None:
-                out.append(next(wholes) + self._end)
-            else:
-                out.append(b"".join((next(heads), *map(look, pieces[1:]), self._end)))
-        if len(known) > self._remembered:
-            for piece in self._latest:
-                known.pop(piece, None)
-        return out
+        # Piece 0 stands for the end of a text; no cut gives an empty piece.
+        self._pieces = pa.array([b""], pa.binary())
+        self._ids, self._starts, self._sizes = np.array([end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
+        self._used, self._now = np.zeros(1, np.int64), 0
+
+    def _forget(self):
+        kept = np.sort(np.argsort(-self._used[1:], kind="stable")[:self._remembered // 2] + 1)
+        kept = np.concatenate([[0], kept])
+        self._pieces = self._pieces.take(pa.array(kept))
+        self._ids = _gather(self._ids, self._starts[kept], self._sizes[kept])
+        self._sizes, self._used = self._sizes[kept], self._used[kept]
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def _places(self, pieces: pa.BinaryArray) -> np.ndarray:
+        """Where each of the distinct ``pieces`` is remembered; new ones are encoded."""
+        found = pc.index_in(pieces, value_set=self._pieces)
+        new = pieces.filter(found.is_null())
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        if len(new):
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new.cast(pa.string()).to_pylist(),
+                                                                    add_special_tokens=False)]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            places[places < 0] = len(self._pieces) + np.arange(len(new))
+            self._pieces = pa.concat_arrays([self._pieces, new])
+            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(sizes) - sizes])
+            self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())])
+            self._sizes = np.concatenate([self._sizes, sizes])
+            self._used = np.concatenate([self._used, np.zeros(len(new), np.int64)])
+        self._now += 1
+        self._used[places] = self._now
+        return places
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the number of ids of each; a null text counts as empty."""
+        if len(self._pieces) > self._remembered:
+            self._forget()
+        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        first, last = int(offsets[0]), int(offsets[-1])
+        offsets = offsets - first
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[first:last]
+        cut = _cuts(data)
+        for special in self._special:  # what surrounds such a token depends on it, so these texts stay whole
+            for row in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                cut[offsets[row]:offsets[row + 1]] = False
+        cut[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(cut)
+        pieces = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
+        coded = pieces.cast(pa.binary()).dictionary_encode()
+        places = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        text_ends = np.searchsorted(starts, offsets[1:])
+        places = np.insert(places, text_ends, 0)
+        sizes = self._sizes[places]
+        sums = np.concatenate([[0], np.cumsum(sizes)])[text_ends + np.arange(1, len(texts) + 1)]
+        return _gather(self._ids, self._starts[places], sizes), np.diff(sums, prepend=0)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str, end_id: int) -> TokenEncoder:
+    return TokenEncoder(tokenizer_path, end_id)
+
+
+def encoded(rows: pa.RecordBatch, tokenizer_path: str, end_id: int,
+            at_once: int = 1 << 22) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Names (first column) and ids of the texts (second column) of a batch, about ``at_once`` bytes of text at a time.
+
+    The tasks that follow each other in a worker process share what it remembers."""
+    encoder = _encoder(tokenizer_path, end_id)
+    sizes = pc.fill_null(pc.binary_length(rows.column(1)), 0).to_numpy(zero_copy_only=False)
+    groups = np.cumsum(sizes, dtype=np.int64) // at_once
+    edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), rows.num_rows]
+    for first, last in zip(edges, edges[1:]):
+        if last > first:
+            part = rows.slice(first, last - first)
+            ids, counts = encoder.encode(part.column(1))
+            yield part.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])
