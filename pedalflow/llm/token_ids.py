@@ -37,6 +37,9 @@ _VISIBLE_ASCII = _bytes_in((0x21, 0x7E))
 _ASCII_LETTER = _bytes_in((0x41, 0x5A), (0x61, 0x7A))
 _MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
+_LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
+_PLAIN_WORD = f"^ [{_LETTERS}]+$"
+
 
 def _cuts(data: np.ndarray) -> np.ndarray:
     """True at every byte of ``data`` before which a text may be cut."""
@@ -67,6 +70,11 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        self._model = self._tokenizer.model
+        # How the vocabulary writes a space before a word, and the letters of plain words.
+        start, end = self._written(" x"), self._written("x")
+        self._word_start = start.removesuffix(end)
+        self._letters = str.maketrans({c: self._written(c) for c in _LETTERS})
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._remembered = remembered
         # Piece 0 stands for the end of a text; no cut gives an empty piece.
@@ -74,6 +82,20 @@ class TokenEncoder:
         self._ids, self._starts, self._sizes = np.array([end_id], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
         self._used, self._now = np.zeros(1, np.int64), 0
 
+    def _written(self, text: str) -> str:
+        """The text as its vocabulary has it, after the tokenizer's own preparation."""
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return "".join(word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _encode_pieces(self, pieces: pa.StringArray) -> list[list[int]]:
+        """Ids of each piece. Plain words need no preparation and go straight to the vocabulary's merges."""
+        plain = pc.match_substring_regex(pieces, _PLAIN_WORD)
+        others = self._tokenizer.encode_batch_fast(pieces.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        others, merge, start, letters = iter(others), self._model.tokenize, self._word_start, self._letters
+        return [[t.id for t in merge(start + piece[1:].translate(letters))] if is_plain else next(others).ids
+                for piece, is_plain in zip(pieces.to_pylist(), plain.to_pylist())]
+
     def _forget(self):
         kept = np.sort(np.argsort(-self._used[1:], kind="stable")[:self._remembered // 2] + 1)
         kept = np.concatenate([[0], kept])
@@ -88,8 +110,7 @@ class TokenEncoder:
         new = pieces.filter(found.is_null())
         places = found.fill_null(-1).to_numpy().astype(np.int64)
         if len(new):
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new.cast(pa.string()).to_pylist(),
-                                                                    add_special_tokens=False)]
+            ids = self._encode_pieces(new.cast(pa.string()))
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             places[places < 0] = len(self._pieces) + np.arange(len(new))
             self._pieces = pa.concat_arrays([self._pieces, new])
