@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pedalflow.llm.portions import portions, slices, text_bytes
+
 _SPACE, _BREAK = 0x20, 0x0A
 
 
@@ -126,20 +128,14 @@ class TokenEncoder:
         """The ids of all texts, one after the other, and the number of ids of each; a null text counts as empty."""
         if len(self._pieces) > self._remembered:
             self._forget()
-        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        first, last = int(offsets[0]), int(offsets[-1])
-        offsets = offsets - first
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[first:last]
+        data, offsets = text_bytes(texts)
         cut = _cuts(data)
         for special in self._special:  # what surrounds such a token depends on it, so these texts stay whole
-            for row in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+            for row in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
                 cut[offsets[row]:offsets[row + 1]] = False
         cut[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(cut)
-        pieces = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)])
-        coded = pieces.cast(pa.binary()).dictionary_encode()
+        coded = slices(data, starts).dictionary_encode()
         places = self._places(coded.dictionary)[coded.indices.to_numpy()]
         text_ends = np.searchsorted(starts, offsets[1:])
         places = np.insert(places, text_ends, 0)
@@ -153,17 +149,11 @@ def _encoder(tokenizer_path: str, end_id: int) -> TokenEncoder:
     return TokenEncoder(tokenizer_path, end_id)
 
 
-def encoded(rows: pa.RecordBatch, tokenizer_path: str, end_id: int,
-            at_once: int = 1 << 22) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """Names (first column) and ids of the texts (second column) of a batch, about ``at_once`` bytes of text at a time.
+def encoded(rows: pa.RecordBatch, tokenizer_path: str, end_id: int) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Names (first column) and ids of the texts (second column) of a batch, a portion at a time.
 
     The tasks that follow each other in a worker process share what it remembers."""
     encoder = _encoder(tokenizer_path, end_id)
-    sizes = pc.fill_null(pc.binary_length(rows.column(1)), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(sizes, dtype=np.int64) // at_once
-    edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), rows.num_rows]
-    for first, last in zip(edges, edges[1:]):
-        if last > first:
-            part = rows.slice(first, last - first)
-            ids, counts = encoder.encode(part.column(1))
-            yield part.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])
+    for part in portions(rows, text=1):
+        ids, counts = encoder.encode(part.column(1))
+        yield part.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])
