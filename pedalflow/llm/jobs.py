@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.llm import (hidden_markov, hosts, language, mixing, neighbour_graph, packing, range_coder, repeats,
-                           segment_search, simhash)
+from pedalflow.llm import (hidden_markov, hosts, language, mixing, neighbour_graph, packing, phrases, private_data,
+                           range_coder, repeats, segment_search, simhash, whitening)
 from pedalflow.session import read_table
 
 
@@ -83,6 +83,27 @@ def nearest_by_graph(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("vector_id", "vec_id").select("query_id", "rank", "vec_id", "score")
 
 
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of every language."""
+    return phrases.mine(read_table(spark, folder, "documents"), least=30, covered_percent=80, top=2000)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of the finds by form alone."""
+    found = private_data.find(read_table(spark, folder, "documents"))
+    by_form = F.filter("spans", lambda s: s["kind"].isin(private_data.KINDS))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(private_data.written(by_form), 256).alias("base_sha256"),
+                        private_data.written("spans").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the four strongest components of the whitened whole-number vectors."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"), scale=256, components=4)
+    return found.withColumnRenamed("vector_id", "vec_id")
+
+
 # The site owner's list: whole top-level domains and sections of sites that are always blocked or allowed.
 URL_RULES = (hosts.Rule("block", "net"), hosts.Rule("allow", "example.net", "/en/"),
              hosts.Rule("block", "example.com", "/de/"), hosts.Rule("allow", "org", "/fr/"))
