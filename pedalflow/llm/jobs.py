@@ -88,12 +88,15 @@ def collocations(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.mine(read_table(spark, folder, "documents"), least=30, covered_percent=80, top=2000)
 
 
+def _is_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, with a digest of the finds by form alone."""
     found = private_data.find(read_table(spark, folder, "documents"))
     by_form = F.filter("spans", lambda s: s["kind"].isin(private_data.KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in private_data.KINDS]
+    counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(private_data.written(by_form), 256).alias("base_sha256"),
                         private_data.written("spans").alias("spans"))
 

@@ -49,10 +49,10 @@ class _Words:
         first = offsets[:-1][np.diff(offsets) > 0]
         begins[first] = inside[first]
         starts = np.flatnonzero(begins)
-        coded = slices(data[inside], (np.cumsum(inside) - 1)[starts]).dictionary_encode()
+        coded = slices(data[inside], np.cumsum(inside, dtype=np.int32)[starts] - 1).dictionary_encode()
         self.words = coded.dictionary.cast(pa.string())
         self.codes = coded.indices.to_numpy().astype(np.int64)
-        piece = np.cumsum(_BREAKS[data])[starts] if len(starts) else starts
+        piece = np.cumsum(_BREAKS[data], dtype=np.int32)[starts]
         text = np.searchsorted(offsets, starts, side="right") - 1
         lang = pc.fill_null(langs, "und").dictionary_encode()
         self.langs, self.lang = lang.dictionary, lang.indices.to_numpy().astype(np.int64)[text]
@@ -117,27 +117,32 @@ def _merged(texts: DataFrame, lengths: Sequence[int], words: np.ndarray | None =
     """Entries ``(lang, prefix, next, count)`` of the merged stripes of prefixes of the given lengths."""
     schema = texts.sparkSession.createDataFrame([], _STRIPES).schema
 
+    def of_portion(rows: pa.RecordBatch, arrow: pa.Schema) -> list[pa.RecordBatch]:
+        found = _Words(rows.column(0), rows.column(1))
+        every = np.arange(len(found.codes))
+        # Whether the word before and this one may be part of the same frequent phrase.
+        linked = np.append(found.goes_on, False)
+        if words is not None:
+            known = _is_marked(words, found.hashes(every, 1))
+            linked[1:-1] &= known[1:] & known[:-1]
+        if pairs is not None:
+            second = np.flatnonzero(linked)
+            linked[second] = _is_marked(pairs, found.hashes(second - 1, 2))
+        out = []
+        for length in lengths:
+            at = every
+            for k in range(1, length + 1):
+                at = at[linked[np.minimum(at + k, len(every))]]
+            out.append(_stripes(found, at, length, arrow))
+        return out
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(schema)
         for batch in batches:
-            for rows in portions(batch, text=1):
-                found = _Words(rows.column(0), rows.column(1))
-                every = np.arange(len(found.codes))
-                # Whether the word before and this one may be part of the same frequent phrase.
-                linked = np.append(found.goes_on, False)
-                if words is not None:
-                    known = _is_marked(words, found.hashes(every, 1))
-                    linked[1:-1] &= known[1:] & known[:-1]
-                if pairs is not None:
-                    second = np.flatnonzero(linked)
-                    linked[second] = _is_marked(pairs, found.hashes(second - 1, 2))
-                for length in lengths:
-                    at = every
-                    for k in range(1, length + 1):
-                        at = at[linked[np.minimum(at + k, len(every))]]
-                    yield _stripes(found, at, length, arrow)
+            for rows in portions(batch, text=1, at_once=1 << 21):
+                yield from of_portion(rows, arrow)
 
     entry = F.explode(F.arrays_zip("next", "counts")).alias("entry")
     return (texts.mapInArrow(run, schema).select("lang", "prefix", entry)
