@@ -7,9 +7,9 @@ in whole arrays, and Spark merges them element by element. The merged stripes gi
 - how often a prefix occurs in all is its own entry in the stripe of the prefix before it;
 - the largest entries that extend a phrase to the right or to the left tell whether a longer phrase stands for it.
 
-Phrases grow word by word. Only words and pairs that are frequent enough can be part of a frequent phrase; they are marked in
-a bitmap of fixed largest size that every task gets. Where a bitmap is too small for a corpus, it lets rare phrases through to
-the merge, which counts them exactly and drops them.
+Only words and pairs of words that are frequent enough can be part of a frequent phrase. They are counted first, pairs by a
+hash, and marked in a bitmap of fixed largest size that every task gets. Where hashes meet or a bitmap is too small for a
+corpus, rare phrases get through to the merge, which counts them exactly and drops them.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ class _Words:
         self._hashes = None
 
     def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
-        """A number for the language and the ``length`` words from each position in ``at``; see :func:`_hash`."""
+        """A number for the language and the ``length`` words from each position in ``at``."""
         if self._hashes is None:
             self._hashes = [np.array([zlib.crc32(w.encode()) for w in table.to_pylist()], np.int64)
                             for table in (self.langs, self.words)]
@@ -70,15 +70,15 @@ class _Words:
         return lang[self.lang[at]] * _PLACES[0] + sum(word[self.codes[at + k]] * _PLACES[k + 1] for k in range(length))
 
 
-def _hash(lang: Column, words: Sequence[Column]) -> Column:
-    parts = zip((lang, *words), _PLACES)
-    return sum((F.crc32(c.cast("binary")) * F.lit(m) for c, m in parts), F.lit(0).cast("long"))
+def _hash(lang: Column, word: Column) -> Column:
+    """The number that :meth:`_Words.hashes` gives for a single word."""
+    return F.crc32(lang.cast("binary")) * _PLACES[0] + F.crc32(word.cast("binary")) * _PLACES[1]
 
 
-def _marked(phrases: DataFrame, words: Sequence[Column], most_bits: int) -> np.ndarray:
+def _marked(phrases: DataFrame, hashes: Column, most_bits: int) -> np.ndarray:
     """A bitmap of the hashes of ``phrases``: 16 bits for each, ``most_bits`` (a power of two) at most."""
     bits = min(most_bits, max(8 * _PAGE_BYTES, 1 << (16 * phrases.count()).bit_length()))
-    place = F.pmod(_hash(F.col("lang"), words), F.lit(bits)) + 1  # Spark numbers the bits from 1
+    place = F.pmod(hashes, F.lit(bits)) + 1  # Spark numbers the bits from 1
     pages = (phrases.groupBy(F.bitmap_bucket_number(place).alias("page"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks")).collect())
     bitmap = np.zeros((bits // 8 // _PAGE_BYTES, _PAGE_BYTES), np.uint8)
@@ -112,20 +112,41 @@ def _stripes(found: _Words, at: np.ndarray, length: int, arrow: pa.Schema) -> pa
         pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64)))], schema=arrow)
 
 
+def _links(found: _Words, words: np.ndarray) -> np.ndarray:
+    """Whether the word before and each word are of one piece and both marked; one more entry ends the last piece."""
+    linked = np.append(found.goes_on, False)
+    known = _is_marked(words, found.hashes(np.arange(len(found.codes)), 1))
+    linked[1:-1] &= known[1:] & known[:-1]
+    return linked
+
+
+def _pair_hashes(texts: DataFrame, words: np.ndarray) -> DataFrame:
+    """How often the pairs of marked words occur, by their hash."""
+
+    def of_portion(rows: pa.RecordBatch) -> pa.RecordBatch:
+        found = _Words(rows.column(0), rows.column(1))
+        pairs, counts = np.unique(found.hashes(np.flatnonzero(_links(found, words)) - 1, 2), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "count"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(of_portion, portions(batch, text=1, at_once=1 << 21))
+
+    return texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+
+
 def _merged(texts: DataFrame, lengths: Sequence[int], words: np.ndarray | None = None,
             pairs: np.ndarray | None = None) -> DataFrame:
-    """Entries ``(lang, prefix, next, count)`` of the merged stripes of prefixes of the given lengths."""
+    """Entries ``(lang, prefix, next, count)`` of the merged stripes of prefixes of the given lengths.
+
+    Beyond single words, only phrases of marked words and pairs are counted."""
     schema = texts.sparkSession.createDataFrame([], _STRIPES).schema
 
     def of_portion(rows: pa.RecordBatch, arrow: pa.Schema) -> list[pa.RecordBatch]:
         found = _Words(rows.column(0), rows.column(1))
         every = np.arange(len(found.codes))
-        # Whether the word before and this one may be part of the same frequent phrase.
-        linked = np.append(found.goes_on, False)
         if words is not None:
-            known = _is_marked(words, found.hashes(every, 1))
-            linked[1:-1] &= known[1:] & known[:-1]
-        if pairs is not None:
+            linked = _links(found, words)
             second = np.flatnonzero(linked)
             linked[second] = _is_marked(pairs, found.hashes(second - 1, 2))
         out = []
@@ -171,11 +192,11 @@ def mine(docs: DataFrame, least: int = 30, covered_percent: int = 80, top: int =
     words = stored(_merged(texts, [0]), "phrase_words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     frequent = F.col("count") >= least
-    word_map = _marked(words.filter(frequent), [F.col("next")], most_bits)
-    pairs = stored(_merged(texts, [1], word_map).filter(frequent), "phrase_pairs")
-    pair_map = _marked(pairs, [F.col("prefix"), F.col("next")], most_bits)
-    longer = _merged(texts, [2, 3], word_map, pair_map).filter(frequent)
-    entries = stored(words.filter(frequent).unionByName(pairs).unionByName(longer).select(
+    word_map = _marked(words.filter(frequent), _hash(F.col("lang"), F.col("next")), most_bits)
+    pairs = stored(_pair_hashes(texts, word_map).filter(frequent), "phrase_pairs")
+    pair_map = _marked(pairs, F.col("pair"), most_bits)
+    longer = _merged(texts, [1, 2, 3], word_map, pair_map).filter(frequent)
+    entries = stored(words.filter(frequent).unionByName(longer).select(
         "lang", F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
         "prefix", F.col("count").alias("a")), "phrase_stripes")
 
