@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pedalflow.operators import trajectory as trajectory_operators
 from pedalflow.operators.ordered import per_sequence, with_chunk
+from pedalflow.operators.ride_figures import elevation_figures, trip_figures
 from pedalflow.operators.trajectory import point_geometry, ride_starts, trajectory
 from pedalflow.operators.wind import clean_weather, fill_wind
 from pedalflow.plans import charge
@@ -74,9 +76,9 @@ def _traj(spark, folder):
     return trajectory(Tables(spark, folder).tracks())
 
 
-def _traj_once(spark, folder):
-    """The trajectory for jobs that read it once: only the columns they ask for are computed, and none is stored."""
-    return trajectory(Tables(spark, folder).tracks(materialise=False), materialise=False)
+def _columns(spark, folder, *columns):
+    """Some trajectory columns of every clean point; only what they need is computed and stored."""
+    return trajectory(Tables(spark, folder).tracks(materialise=False), columns=columns)
 
 
 def _geometry(spark, folder):
@@ -84,6 +86,11 @@ def _geometry(spark, folder):
     return point_geometry(Tables(spark, folder).tracks(materialise=False))
 
 
+def _moving(spark, folder):
+    """The same with the speed of moving rows, for figures that leave stops out."""
+    return _geometry(spark, folder).withColumn("speed", F.col("_speed_raw"))
+
+
 def time_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from the previous point of the ride to each point (0 on the first row or a missing time)."""
     return _geometry(spark, folder).select("ride_id", "seq", "delta_t")
@@ -101,32 +108,32 @@ def segment_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def ride_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Moving flag and speed of each point; stops hold the last moving speed (0 before the first)."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "moving", "speed")
+    return _columns(spark, folder, "moving", "speed")
 
 
 def acceleration(spark: SparkSession, folder: str) -> DataFrame:
     """Change from the previous, possibly held, speed per second on moving rows; 0 elsewhere."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "acceleration")
+    return _columns(spark, folder, "acceleration")
 
 
 def slope(spark: SparkSession, folder: str) -> DataFrame:
     """Slope angle (asin of rise over run, smoothed heights) and gradient percent, held through stops."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "slope_angle", "gradient_percent")
+    return _columns(spark, folder, "slope_angle", "gradient_percent")
 
 
 def heading(spark: SparkSession, folder: str) -> DataFrame:
     """Compass bearing of each moving segment (0 north, 90 east), held through stops."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "heading")
+    return _columns(spark, folder, "heading")
 
 
 def ride_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Running elapsed seconds and metres along each ride."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "elapsed_time", "distance")
+    return _columns(spark, folder, "elapsed_time", "distance")
 
 
 def local_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """East and north metres of each point from the ride's first point."""
-    return _traj_once(spark, folder).select("ride_id", "seq", "east", "north")
+    return trajectory_operators.local_coordinates(Tables(spark, folder).tracks(materialise=False))
 
 
 def enriched_track(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,12 +232,12 @@ def scenario_study(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Point count, km, seconds and mean and top km/h of every ride."""
-    return summaries.trip_stats(_traj_once(spark, folder))
+    return trip_figures(Tables(spark, folder).tracks(materialise=False))
 
 
 def elevation_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Height range, total climb and total descent of every ride from smoothed heights."""
-    return summaries.elevation_stats(_traj_once(spark, folder))
+    return elevation_figures(Tables(spark, folder).tracks(materialise=False))
 
 
 def energy_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,12 +413,12 @@ def wind_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def bike_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, points, km, moving seconds and first and last time of every bike."""
-    return fleet.bike_usage(_traj_once(spark, folder))
+    return fleet.bike_usage(_moving(spark, folder))
 
 
 def fleet_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, km and seconds per UTC start date."""
-    return fleet.fleet_daily(_traj_once(spark, folder))
+    return fleet.fleet_daily(_moving(spark, folder))
 
 
 def cell_heatmap(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,7 +433,7 @@ def stop_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_rides_per_bike(spark: SparkSession, folder: str) -> DataFrame:
     """Each bike's three longest rides by distance."""
-    return fleet.top_rides_per_bike(_traj_once(spark, folder))
+    return fleet.top_rides_per_bike(_moving(spark, folder))
 
 
 def steepest_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,7 +443,7 @@ def steepest_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 95th percentile of each ride's moving speed in km/h."""
-    return fleet.speed_quantiles(_traj_once(spark, folder))
+    return fleet.speed_quantiles(_moving(spark, folder))
 
 
 def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -454,7 +461,7 @@ def cell_ride_count_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Moving segments and seconds per 1 km/h speed bin, fleet-wide."""
-    return fleet.speed_histogram(_traj_once(spark, folder))
+    return fleet.speed_histogram(_moving(spark, folder))
 
 
 def gradient_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -464,7 +471,7 @@ def gradient_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def bike_monthly_climb(spark: SparkSession, folder: str) -> DataFrame:
     """Rides, climb and descent per bike and UTC start month."""
-    return fleet.bike_monthly_climb(_traj_once(spark, folder))
+    return fleet.bike_monthly_climb(_moving(spark, folder))
 
 
 def track_quality(spark: SparkSession, folder: str) -> DataFrame:

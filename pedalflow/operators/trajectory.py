@@ -8,11 +8,13 @@ slope and heading are only measured on moving rows; other rows hold the latest m
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import EARTH_RADIUS_M, bearing_deg, haversine_m
-from pedalflow.operators.ordered import CHUNK, neighbours, scan
+from pedalflow.operators.ordered import CHUNK, SEQ, neighbours, per_sequence, scan
 from pedalflow.session import cut_lineage
 
 KEYS = ["ride_id"]
@@ -71,48 +73,86 @@ def point_geometry(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return g.drop(*helper)
 
 
-def trajectory(tracks: DataFrame, keys: list[str] = KEYS, materialise: bool = True) -> DataFrame:
-    """All trajectory columns for every clean point; input columns are kept, plus the internal ``_dh`` (height
-    change from the previous row's smoothed height), ``_first`` (the ride's first row) and ``_chunk``.
-
-    Every later table reads the trajectory several times (per-ride summaries, chunk lists, the ledger), so by
-    default it is written once to the checkpoint folder, which also cuts the lineage back to the raw feed."""
-    # The running scans read the geometry twice (the rows and their per-chunk summary); materialising it once keeps
-    # the neighbour windows from running twice. The checkpoint keeps the (ride, chunk) partitioning.
-    g = cut_lineage(point_geometry(tracks, keys))
-    moving = F.col("moving")
-    s = scan(
-        g, keys,
-        sums={"elapsed_time": F.col("delta_t"), "_distance_sum": F.coalesce(F.col("distance_delta"), F.lit(0.0))},
-        carries={
-            "_speed_c": (moving, F.col("_speed_raw")),
-            "_slope_c": (moving, F.col("_slope_raw")),
-            "_heading_c": (moving, F.col("_heading_raw")),
-        },
-        carries_before={"_prev_speed_c": (moving, F.col("_speed_raw"))},
-        firsts={"_lat0": F.col("lat"), "_lon0": F.col("lon")},
-    )
-    zero = F.lit(0.0)
-    s = s.withColumns({
-        "speed": _hold("_speed_c", zero),
-        "slope_angle": _hold("_slope_c", zero),
-        "heading": _hold("_heading_c", zero),
-        "_prev_speed": _hold("_prev_speed_c", zero),
-    })
-    phi0 = F.radians("_lat0")
-    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("_lat0").isNotNull() & F.col("_lon0").isNotNull()
-    s = s.withColumns({
-        "acceleration": F.when(moving, (F.col("speed") - F.col("_prev_speed")) / F.col("delta_t")).otherwise(zero),
-        "gradient_percent": F.lit(100.0) * F.tan("slope_angle"),
-        "distance": F.when(F.col("distance_delta").isNotNull(), F.col("_distance_sum")),
-        "north": F.when(placed, F.lit(EARTH_RADIUS_M) * (F.radians("lat") - phi0)),
-        "east": F.when(placed, F.lit(EARTH_RADIUS_M) * (F.radians("lon") - F.radians("_lon0")) * F.cos(phi0)),
-    })
-    s = s.drop("_speed_c", "_slope_c", "_heading_c", "_prev_speed_c", "_prev_speed", "_distance_sum",
-               "_lat0", "_lon0", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
+# What a trajectory column is computed from, beside the ride and seq: columns of the points or of their geometry.
+_SOURCES = {
+    "speed": {"moving", "_speed_raw"},
+    "acceleration": {"moving", "_speed_raw", "delta_t"},
+    "slope_angle": {"moving", "_slope_raw"},
+    "gradient_percent": {"moving", "_slope_raw"},
+    "heading": {"moving", "_heading_raw"},
+    "elapsed_time": {"delta_t"},
+    "distance": {"distance_delta"},
+    "east": {"lat", "lon"},
+    "north": {"lat", "lon"},
+}
+
+
+def trajectory(tracks: DataFrame, keys: list[str] = KEYS, columns: Sequence[str] | None = None,
+               materialise: bool = True) -> DataFrame:
+    """Trajectory columns for every clean point.
+
+    With ``columns``, only these are computed: what they need of each point's neighbours is stored, nothing else. Without,
+    the result has all of them, the input columns, and the internal ``_dh`` (height change from the previous row's smoothed
+    height), ``_first`` (the ride's first row) and ``_chunk``. Every later table reads it several times (per-ride summaries,
+    chunk lists, the ledger), so by default it is stored as well, which also cuts the lineage back to the raw feed."""
+    geometry = point_geometry(tracks, keys)
+    wanted = set(TRAJECTORY_COLUMNS if columns is None else columns)
+    if columns is not None:
+        sources = set().union(*(_SOURCES.get(c, {c}) for c in wanted))
+        geometry = geometry.select(*keys, SEQ, CHUNK, *sorted(sources))
+    # The running scans read the geometry twice (the rows and their per-chunk summary); storing it once keeps the neighbour
+    # windows from running twice. The checkpoint keeps the (ride, chunk) partitioning.
+    g = cut_lineage(geometry)
+    moving, zero = F.col("moving"), F.lit(0.0)
+    sums, carries, before, firsts = {}, {}, {}, {}
+    if "elapsed_time" in wanted:
+        sums["elapsed_time"] = F.col("delta_t")
+    if "distance" in wanted:
+        sums["_distance_sum"] = F.coalesce(F.col("distance_delta"), zero)
+    if wanted & {"speed", "acceleration"}:
+        carries["_speed_c"] = (moving, F.col("_speed_raw"))
+    if wanted & {"slope_angle", "gradient_percent"}:
+        carries["_slope_c"] = (moving, F.col("_slope_raw"))
+    if "heading" in wanted:
+        carries["_heading_c"] = (moving, F.col("_heading_raw"))
+    if "acceleration" in wanted:
+        before["_prev_speed_c"] = (moving, F.col("_speed_raw"))
+    if wanted & {"east", "north"}:
+        firsts = {"_lat0": F.col("lat"), "_lon0": F.col("lon")}
+    s = scan(g, keys, sums=sums, carries=carries, carries_before=before, firsts=firsts)
+    held = {name: _hold(carry, zero) for name, carry in (("speed", "_speed_c"), ("slope_angle", "_slope_c"),
+                                                         ("heading", "_heading_c")) if carry in carries}
+    s = s.withColumns(held) if held else s
+    derived = {
+        "acceleration": lambda: F.when(moving, (F.col("speed") - _hold("_prev_speed_c", zero)) / F.col("delta_t")).otherwise(zero),
+        "gradient_percent": lambda: F.lit(100.0) * F.tan("slope_angle"),
+        "distance": lambda: F.when(F.col("distance_delta").isNotNull(), F.col("_distance_sum")),
+        "east": lambda: local_metres()[0],
+        "north": lambda: local_metres()[1],
+    }
+    s = s.withColumns({name: column() for name, column in derived.items() if name in wanted})
+    if columns is not None:
+        return s.select(*keys, SEQ, *columns)
+    s = s.drop(*carries, *before, *firsts, "_distance_sum", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
     return cut_lineage(s) if materialise else s
 
 
+def local_metres(lat0: str = "_lat0", lon0: str = "_lon0") -> tuple[Column, Column]:
+    """East and north metres of a point (lat, lon) from another one; null if a coordinate is missing."""
+    placed = F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col(lat0).isNotNull() & F.col(lon0).isNotNull()
+    east = F.lit(EARTH_RADIUS_M) * (F.radians("lon") - F.radians(lon0)) * F.cos(F.radians(lat0))
+    return F.when(placed, east), F.when(placed, F.lit(EARTH_RADIUS_M) * (F.radians("lat") - F.radians(lat0)))
+
+
+def local_coordinates(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """East and north metres of every point from its ride's first point.
+
+    The first points are joined to the others; nothing is stored."""
+    east, north = local_metres("start_lat", "start_lon")
+    points = per_sequence(tracks, keys, ride_starts(tracks, keys), ["start_lat", "start_lon"])
+    return points.select(*keys, SEQ, east.alias("east"), north.alias("north"))
+
+
 def ride_starts(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """The first clean row of every ride: its seq, timestamp, lat and lon (one row per ride).
 

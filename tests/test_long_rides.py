@@ -14,7 +14,8 @@ from tests.compare import assert_frames_match
 
 @pytest.mark.parametrize("job,keys", [
     (jobs.elevation_profile, ["ride_id", "seq"]), (jobs.route_segments, ["ride_id", "seq"]),
-    (jobs.gradient_histogram, None), (jobs.track_quality, ["ride_id"]),
+    (jobs.gradient_histogram, None), (jobs.track_quality, ["ride_id"]), (jobs.trip_stats, ["ride_id"]),
+    (jobs.elevation_stats, ["ride_id"]), (jobs.acceleration, ["ride_id", "seq"]), (jobs.local_coordinates, ["ride_id", "seq"]),
 ])
 def test_chunks_change_nothing(spark, sf0001, job, keys):
     whole = job(spark, sf0001).toPandas()
