@@ -54,7 +54,7 @@ class Tables:
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as the current version of table ``name`` and return the table read back."""
+    """Publish ``df`` as table ``name``, replacing earlier output, and return the table read back."""
     return spark.read.parquet(publish(df, name))
 
 

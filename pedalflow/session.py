@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that every job in this library relies on. Timestamps in the tables are UTC instants; all date and hour
 # arithmetic below is done on epoch microseconds, so the session zone does not change results, but UTC keeps
@@ -65,27 +63,20 @@ def new_output(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{base}/{name}/run-{uuid.uuid4().hex}"
 
 
-def publish(df: DataFrame, name: str, **csv_options: str) -> str:
-    """Write ``df`` as the new current version of table ``name`` and return the folder that holds it.
+def published(spark: SparkSession, name: str) -> str:
+    """The folder of the published table ``name``: one per table and Spark application, below the output root."""
+    return f"{output_root(spark)}/{spark.sparkContext.applicationId}/{name}"
 
-    The table is Parquet, or CSV when ``csv_options`` are given. Its folder is added to the table's ``versions`` list only
-    once it is complete, so readers that ask :func:`published` move from one whole version to the next. Earlier versions
-    stay on disk for readers that still use them.
-    """
-    path = new_output(df.sparkSession, name)
-    if csv_options:
-        df.write.options(**csv_options).csv(path)
-    else:
-        df.write.parquet(path)
-    entry = df.sparkSession.createDataFrame([(time.time_ns(), path)], "written long, path string")
-    entry.coalesce(1).write.mode("append").parquet(f"{output_root(df.sparkSession)}/{name}/versions")
-    return path
 
+def publish(df: DataFrame, name: str, **csv_options: str) -> str:
+    """Write ``df`` as table ``name`` and return its folder; what this application published there before is replaced.
 
-def published(spark: SparkSession, name: str) -> str:
-    """The folder of the current version of a published table."""
-    versions = spark.read.schema("written long, path string").parquet(f"{output_root(spark)}/{name}/versions")
-    return versions.agg(F.max_by("path", "written")).first()[0]
+    The table is Parquet, or CSV when ``csv_options`` are given. Folders are never shared between applications, so nothing
+    but the application's own earlier output is ever removed. A DataFrame that still reads that output fails afterwards."""
+    path = published(df.sparkSession, name)
+    writer = df.write.mode("overwrite").options(**csv_options)
+    writer.csv(path) if csv_options else writer.parquet(path)
+    return path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Ride tables survive a writer that dies, and published tables move from version to version."""
+"""Ride tables survive a writer that dies."""
 
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from pedalflow.session import publish, published
 from pedalflow.streaming.tables import RideTable
 
 
@@ -45,11 +43,3 @@ def test_ride_replaced_by_no_rows_is_gone(spark, table):
     table.replace_rides(ids(spark, 1), rows(spark).limit(0))
     assert content(table) == [(2, 0, 2.0)]
     assert table.read(rides=ids(spark, 1)).count() == 0
-
-
-def test_published_table_is_the_latest_version(spark):
-    first = publish(spark.range(3), "publish_test")
-    assert published(spark, "publish_test") == first
-    second = publish(spark.range(5).withColumn("x", F.lit(1)), "publish_test")
-    assert published(spark, "publish_test") == second != first
-    assert spark.read.parquet(published(spark, "publish_test")).count() == 5
