@@ -1,7 +1,9 @@
 """Uploaded ride files, stored as one row per text line (file_path, line_no, line), parsed into track rows.
 
 Every file has its own header: ',' separates fields unless the header splits into at most one field on ',', then
-';' does. Header names are trimmed and lower-cased; ``time`` stands for ``timestamp`` and ``altitude`` for ``ele``
+';' does. Fields may be quoted, as spreadsheets write them: separators inside quotes belong to the field, and doubled
+quotes stand for one. A byte-order mark, carriage returns and other white space around names and values are dropped.
+Header names are lower-cased; ``time`` stands for ``timestamp`` and ``altitude`` for ``ele``
 when those names are absent. Fields are matched by name, never by position, so files with different column orders
 never swap latitude and longitude. The header of each file is reduced to one small row (separator and field
 positions) and joined to the file's lines; the lines themselves are parsed in parallel with built-in functions.
@@ -28,8 +30,8 @@ REJECT_COLUMNS = ["file_path", "line_no", "value", "reason"]
 
 
 def file_ride_id(path: Column) -> Column:
-    """The ride that an uploaded file is named after."""
-    return F.regexp_extract(path, r"ride_(\d+)", 1).cast("long")
+    """The ride that an uploaded file is named after; folders may be named alike."""
+    return F.regexp_extract(path, r"ride_(\d+)[^/]*$", 1).cast("long")
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -39,17 +41,31 @@ def parse_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(iso, F.lit(ISO_PATTERN))
 
 
-def _split(text: Column, sep: Column) -> Column:
-    return F.when(sep == ",", F.split(text, ",", -1)).otherwise(F.split(text, ";", -1))
+def _bare(text: Column) -> Column:
+    """Text without white space and byte-order marks around it."""
+    return F.btrim(text, F.lit(" \t\r\n\x0b\x0c\u00a0\ufeff"))
+
+
+def _split(line: Column, sep: Column) -> Column:
+    """The fields of a line, bare and without their quotes."""
+    def fields(mark: str) -> Column:
+        outside_quotes = mark + r'(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
+        return F.when(F.contains(line, F.lit('"')), F.split(line, outside_quotes, -1)).otherwise(F.split(line, mark, -1))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+        return F.when(field.rlike('(?s)^".*"$'), _bare(inner)).otherwise(field)
+
+    return F.transform(F.when(sep == ",", fields(",")).otherwise(fields(";")), lambda f: unquoted(_bare(f)))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: separator, positions (1-based, 0 if absent) of lat, lon, timestamp and ele, and the raw
     header line."""
     h = lines.filter(F.col("line_no") == 1).select("file_path", F.col("line").alias("header"))
-    sep = F.when(F.size(F.split(F.col("header"), ",", -1)) <= 1, F.lit(";")).otherwise(F.lit(","))
+    sep = F.when(F.size(_split(F.col("header"), F.lit(","))) <= 1, F.lit(";")).otherwise(F.lit(","))
     h = h.withColumn("sep", sep)
-    h = h.withColumn("names", F.transform(_split(F.col("header"), F.col("sep")), lambda x: F.lower(F.trim(x))))
+    h = h.withColumn("names", F.transform(_split(F.col("header"), F.col("sep")), F.lower))
 
     def pos(name: str) -> Column:
         return F.array_position(F.col("names"), name)
@@ -66,12 +82,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of every file with their fields picked by name and a 0-based ``seq`` over non-blank lines."""
     headers = file_headers(lines)
-    data = lines.filter((F.col("line_no") > 1) & (F.trim(F.col("line")) != ""))
+    data = lines.filter((F.col("line_no") > 1) & (_bare(F.col("line")) != ""))
     d = data.join(headers, "file_path")
     fields = _split(F.col("line"), F.col("sep"))
 
     def field(i: Column) -> Column:
-        v = F.trim(F.try_element_at(fields, F.when(i > 0, i)))
+        v = F.try_element_at(fields, F.when(i > 0, i))
         return F.when(v != "", v)
 
     d = d.select("file_path", "line_no", "header", "lat_i", "lon_i", "ts_i",

@@ -53,6 +53,29 @@ def test_files_are_read_by_name(spark):
         ("bad_timestamp", 3, "01/05/2024")
 
 
+# The same made-up ride as plain text and as other programs save it.
+SAME_RIDE = {
+    21: "lat,lon,ele,timestamp,note\n47.0,11.0,600.5,2024-05-01T10:00:00Z,a\n47.1,11.1,,2024-05-01T10:00:02Z,b\n",
+    22: "lat,lon,ele,timestamp,note\r\n47.0,11.0,600.5,2024-05-01T10:00:00Z,a\r\n47.1,11.1,,2024-05-01T10:00:02Z,b\r\n\r\n",
+    23: "\ufeffLat;Lon;Ele;Timestamp;Note\r\n47.0;11.0;600.5;2024-05-01T10:00:00Z;a\r\n47.1;11.1;;2024-05-01T10:00:02Z;b",
+    24: '"note, long","lat","lon" ,\t"ele","timestamp"\n"a, ""b"", c",47.0,"11.0","600.5","2024-05-01T10:00:00Z"\n'
+        '"x,y",47.1,11.1,"",2024-05-01T10:00:02Z\n',
+    25: "timestamp\t,\tlat,lon ,ele\n2024-05-01T10:00:00Z,47.0\t,11.0,600.5\n2024-05-01T10:00:02Z,47.1,11.1,\u00a0\n",
+}
+
+
+def test_windows_spreadsheet_and_quoted_files_read_like_plain_ones(spark):
+    lines = [(f"ride_9/ride_{ride}.csv", number, line) for ride, text in SAME_RIDE.items()
+             for number, line in enumerate(text.split("\n"), 1)]
+    tracks, rejects = track_file_rows(spark.createDataFrame(lines, "file_path string, line_no long, line string"))
+    assert rejects.collect() == []
+    found = {}
+    for row in tracks.orderBy("ride_id", "seq").collect():
+        found.setdefault(row["ride_id"], []).append(tuple(row)[1:])
+    assert set(found) == set(SAME_RIDE) and len(found[21]) == 2
+    assert all(rows == found[21] for rows in found.values())
+
+
 def test_files_on_disk_read_like_their_lines(spark, odd):
     lines = spark.read.parquet(os.path.join(odd, "track_csv_lines.parquet"))
     root = tempfile.mkdtemp(prefix="pedalflow-files-")
