@@ -147,10 +147,11 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share
                     doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The mix itself: every document of ``docs`` in as many whole copies as :func:`mix` finds, with all columns.
 
-    Texts are never cut, so a source can miss its target by a part of a document. Documents without words are left out.
+    Texts are never cut, so a source can miss its target by a part of a document. Documents without words are left out. The
+    second copies of a partition's documents follow all first ones, so that copies don't meet in one training sequence.
     """
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
     copies = (_amounts(numbered, weights, share, most, doc_id, text, source).filter("copies > 0")
               .select(F.col("row").alias("_row"), F.col("copies").cast("int").alias("_copies")))
-    return (numbered.join(copies, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
-            .select(*docs.columns))
+    return (numbered.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .sortWithinPartitions("_copy", "_row").select(*docs.columns))

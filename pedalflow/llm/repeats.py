@@ -15,6 +15,7 @@ place and no pairs of documents are formed. Two hashes (anchor and text) must ag
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -125,14 +126,26 @@ def _extended(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(run, "doc long, version long, anchor long, run long, first int")
 
 
-def _cut(text: Column, spans: Column) -> Column:
+_WORD = re.compile(rb"[^ \t-\r]+")
+
+
+def _without(text: bytes, keep: np.ndarray) -> bytes:
+    """The text without the words that are not kept and the white space after them; all else stays as it is."""
+    starts = np.append([m.start() for m in _WORD.finditer(text)], len(text))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], ~keep, [False]])))
+    at = starts[edges].tolist()
+    return b"".join(text[a:b] for a, b in zip([0, *at[1::2]], [*at[::2], len(text)]))
+
+
+def _cut(text: Column, spans: Column, layout: bool) -> Column:
     """The words of a text and those that no span covers."""
 
     @F.arrow_udf("n_words long, n_removed long, kept string")
     def of(texts: pa.Array, covered: pa.Array) -> pa.Array:
         counts, removed, kept = [], [], []
         for t, c in zip(texts, covered):
-            words = (t.as_py() or "").encode("utf-8", "surrogatepass").split()
+            whole = (t.as_py() or "").encode("utf-8", "surrogatepass")
+            words = whole.split()
             counts.append(len(words))
             spans_ = c.as_py()
             if spans_:
@@ -140,8 +153,9 @@ def _cut(text: Column, spans: Column) -> Column:
                 for s in spans_:
                     keep[s["first"]:s["last"]] = False
                 words = [words[i] for i in np.flatnonzero(keep).tolist()]
+                whole = _without(whole, keep) if layout else whole
             removed.append(counts[-1] - len(words))
-            kept.append(b" ".join(words))
+            kept.append(whole if layout else b" ".join(words))
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
             names=["n_words", "n_removed", "kept"])
@@ -150,11 +164,12 @@ def _cut(text: Column, spans: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, anchor: int = 8, doc_id: str = "doc_id",
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", layout: bool = False) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept`` to ``docs``: the text without passages of earlier documents.
 
     A word is removed if a run of ``window`` words that covers it also starts in a document with a smaller doc_id.
-    ``kept`` joins the remaining words by one space. Runs are judged on the texts as given.
+    ``kept`` joins the remaining words by one space, or with ``layout`` leaves their own white space and line breaks. Runs are
+    judged on the texts as given.
 
     Null texts have no words. Repeated rows, and different texts under one doc_id, are kept apart and don't count as
     earlier than each other; a null doc_id counts as later than all others. Shorter texts and an empty table pass
@@ -187,6 +202,6 @@ def remove_repeats(docs: DataFrame, window: int = 50, anchor: int = 8, doc_id: s
 
     spans = (whole.unionByName(stepped).groupBy(F.col("doc").alias("_doc"), F.col("version").alias("_version"))
              .agg(F.collect_set(F.struct("first", "last")).alias("_spans")))
-    cut = keyed.join(spans, ["_doc", "_version"], "left").withColumn("_cut", _cut(F.col(text), F.col("_spans")))
+    cut = keyed.join(spans, ["_doc", "_version"], "left").withColumn("_cut", _cut(F.col(text), F.col("_spans"), layout))
     return (cut.withColumns({c: F.col(f"_cut.{c}") for c in ("n_words", "n_removed", "kept")})
             .drop("_doc", "_version", "_spans", "_cut"))

@@ -45,8 +45,8 @@ _PLAIN_WORD = f"^ [{_LETTERS}]+$"
 
 def _cuts(data: np.ndarray) -> np.ndarray:
     """True at every byte of ``data`` before which a text may be cut."""
-    before = np.concatenate([[0], data[:-1]])
-    after = np.concatenate([data[1:], [0]])
+    before, after = np.zeros_like(data), np.zeros_like(data)
+    before[1:], after[:-1] = data[:-1], data[1:]
     lone_break = (data == _BREAK) & _VISIBLE_ASCII[before] & _STARTS_WORD[after]
     cut = ((data == _SPACE) & _STARTS_WORD[after]) | lone_break
     cut[1:] |= lone_break[:-1]
@@ -154,6 +154,6 @@ def encoded(rows: pa.RecordBatch, tokenizer_path: str, end_id: int) -> Iterator[
 
     The tasks that follow each other in a worker process share what it remembers."""
     encoder = _encoder(tokenizer_path, end_id)
-    for part in portions(rows, text=1):
+    for part in portions(rows, text=1, at_once=1 << 21):
         ids, counts = encoder.encode(part.column(1))
         yield part.column(0).to_pylist(), np.split(ids, np.cumsum(counts)[:-1])

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -199,3 +200,30 @@ def test_empty_tables(spark):
     assert simhash.near_duplicates(none).count() == 0
     assert repeats.remove_repeats(none).count() == 0
     assert hidden_markov.score(none, F.lit(True), states=2, rounds=1).count() == 0
+
+
+def test_removed_passages_leave_the_layout_alone(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"w{rng.randrange(500)}" for _ in range(60))
+    texts = [f"one {passage}", f"Title\n\n  first line,\n{passage}\n  second  line\n", f"{passage}", f"end of it:\t{passage} \n", None]
+    rows = [(i, t, "en", "s", "x", "y") for i, t in enumerate(texts)]
+    kept = repeats.remove_repeats(frame(spark, rows), layout=True).orderBy("doc_id").collect()
+    assert [r["kept"] for r in kept] == [texts[0], "Title\n\n  first line,\nsecond  line\n", "", "end of it:\t", ""]
+    assert [r["n_removed"] for r in kept] == [0, 60, 60, 60, 0]
+
+
+def test_token_ids_equal_the_tokenizers_own_for_odd_letters(spark):
+    from tokenizers import Tokenizer
+
+    from pedalflow.llm.token_ids import TokenEncoder
+
+    rng = random.Random(5)
+    parts = [*"aébZİßñ.,;:!? '\n\t\r  　́̇x12|$-<>‍한中Σŉ\x1c\x85", "<|endoftext|>", "\n\n", "  ", "'s", "KENTİ"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(20_000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder, own = TokenEncoder(vocabulary(name), 7, remembered=5000), Tokenizer.from_file(vocabulary(name))
+        for at in range(0, len(texts), 4000):
+            some = texts[at:at + 4000]
+            ids, counts = encoder.encode(pa.array([*some, None]))
+            found = np.split(ids, np.cumsum(counts)[:-1])
+            assert [f.tolist() for f in found] == [[*e.ids, 7] for e in own.encode_batch([*some, ""], add_special_tokens=False)]
