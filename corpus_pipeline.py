@@ -24,25 +24,32 @@ def _with_text(docs: DataFrame, text: Column, changed: Column) -> DataFrame:
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a known language; texts without letters and texts unlike any known language go."""
+    """Documents in a known language; null texts, texts without letters and texts unlike any known language go.
+
+    Documents that name no language at all teach none, so they all stay."""
+    if not docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).limit(1).count():
+        return docs
     model = language.train(docs)
     return (docs.withColumn("_found", language.identify(F.col("text"), model)).filter("_found.accepted")
             .select(*docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates; repeated rows are such a group."""
     return simhash.one_of_each(docs, words_per_shingle=3, max_bits=3)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier document holds; documents that are nothing else go."""
-    kept = repeats.remove_repeats(docs, window=50).filter((F.col("n_removed") == 0) | (F.col("kept") != ""))
+    """Documents without the passages that an earlier document holds; documents that are nothing else go.
+
+    What stays of a text keeps its line breaks."""
+    kept = repeats.remove_repeats(docs, window=50, layout=True).filter(
+        (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _with_text(kept, F.col("kept"), F.col("n_removed") > 0).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; those without words are left out."""
     return mixing.mixed_documents(docs)
 
 
