@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.portions import give_back
 from pedalflow.llm.tables import stored
 
 UNDETERMINED = "und"
@@ -225,6 +226,7 @@ def _judged(text: Column, model: LanguageModel, remembered: int) -> Column:
     def of(texts: pa.Array) -> pa.Array:
         found = [memory.judged(t) for at in range(0, len(texts), 500)
                  for t in memory.read(texts.slice(at, 500).to_pylist(), remembered)]
+        give_back()
         kinds = (pa.string(), pa.float64(), pa.bool_(), pa.float64(), pa.int64())
         return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(zip(*found) if found else [()] * 5, kinds)],
                                           names=["language", "score", "accepted", "entropy", "size"])

@@ -19,6 +19,12 @@ def portions(rows: pa.RecordBatch, text: int, at_once: int = 1 << 22) -> Iterato
     for first, last in zip(edges, edges[1:]):
         if last > first:
             yield rows.slice(first, last - first)
+            give_back()
+
+
+def give_back() -> None:
+    """Return the memory that Arrow keeps in reserve. Worker processes outlive their tasks, and several share a machine."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pedalflow.llm.portions import give_back
 from pedalflow.llm.tables import stored
 
 _BASE = 0x9E3779B97F4A7C15
@@ -83,6 +84,7 @@ def _seeds(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _WordHashes()
         for batch in batches:
+            give_back()
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 columns: list[list] = [[] for _ in range(6)]
@@ -108,6 +110,7 @@ def _extended(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _WordHashes()
         for batch in batches:
+            give_back()
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
                 columns: list[list] = [[] for _ in range(5)]
@@ -156,6 +159,7 @@ def _cut(text: Column, spans: Column, layout: bool) -> Column:
                 whole = _without(whole, keep) if layout else whole
             removed.append(counts[-1] - len(words))
             kept.append(whole if layout else b" ".join(words))
+        give_back()
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
             names=["n_words", "n_removed", "kept"])

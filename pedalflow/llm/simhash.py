@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.llm.components import components
+from pedalflow.llm.portions import give_back
 from pedalflow.llm.tables import stored
 
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -52,6 +53,7 @@ def fingerprints(text: Column, words_per_shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
+        give_back()
         return pa.array([fingerprint(t.as_py(), words_per_shingle) for t in texts], pa.int64())
 
     return of(text)

@@ -67,7 +67,7 @@ class TokenEncoder:
     ``remembered`` bounds the pieces kept: beyond it, those that were not used for longest are forgotten.
     """
 
-    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 600_000):
+    def __init__(self, tokenizer_path: str, end_id: int, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         from tokenizers import Tokenizer
 
