@@ -164,7 +164,8 @@ def _cut(text: Column, spans: Column, layout: bool) -> Column:
             [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
             names=["n_words", "n_removed", "kept"])
 
-    return of(text, spans)
+    # Else a filter on the result would cut every text a second time, in a Python process of its own.
+    return of.asNondeterministic()(text, spans)
 
 
 def remove_repeats(docs: DataFrame, window: int = 50, anchor: int = 8, doc_id: str = "doc_id",
