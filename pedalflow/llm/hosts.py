@@ -2,9 +2,10 @@
 
 Host names run words together. A unigram word model, counted over the titles, paths and hyphenated host names of all pages,
 splits them: the Viterbi algorithm finds the split with the highest probability. A multinomial naive Bayes model then
-weighs the words. Its examples are the pages themselves: urls that contain a word from a short list of unwanted words teach
-one class and all others the other, so words that go along with unwanted ones count as well. Each word counts once per
-host, however many pages a host has, and neither class is favoured beforehand.
+weighs the words. Its examples are the pages themselves: urls that contain a word from a short list of unwanted words, or
+that the caller knows to be unwanted, teach one class and all others the other, so words that go along with unwanted ones
+count as well. Each word counts once per host, however many pages a host has. Smoothing adds every word to both classes in
+proportion to their sizes, so a word without evidence weighs nothing, however rare it is.
 
 Both models hold every word, however rare. Their tables stay in Spark, and runs of letters and urls look up their words by
 joins.
@@ -26,7 +27,8 @@ from pedalflow.llm.tables import stored
 UNWANTED = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "loans", "nude", "pills",
             "poker", "porn", "sex", "slots", "spam", "tracker", "viagra", "warez", "xxx")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LONGEST = 24
+_LONGEST = 63  # of a host's label; longer runs of letters occur in paths only and stay whole
+_EXAMPLES = 10  # hosts that each listed word counts for beforehand
 
 
 @dataclass(frozen=True)
@@ -72,10 +74,12 @@ class WordModel:
 
     def split(self, letters: str) -> list[str]:
         """The most probable words; an unknown stretch costs more the longer it is."""
+        if len(letters) > _LONGEST:
+            return [letters]
         best = [(0.0, 0)]
         for end in range(1, len(letters) + 1):
             options = []
-            for start in range(max(0, end - _LONGEST), end):
+            for start in range(end):
                 word = letters[start:end]
                 cost = self.cost.get(word, self.unknown + 2.3 * len(word))
                 options.append((best[start][0] + cost, start))
@@ -92,8 +96,7 @@ def count_words(pages: DataFrame, host: Column, path: Column, title: Column) ->
     """``word`` and ``n`` over titles, paths and hyphenated host labels, where words stand apart."""
     apart = F.concat_ws(" ", F.array_join(F.filter(F.split(host, r"\."), lambda x: x.contains("-")), " "), path, title)
     words = F.regexp_extract_all(F.lower(apart), F.lit("([a-z]+)"), F.lit(1))
-    return (pages.select(F.explode(words).alias("word")).filter(F.length("word") <= _LONGEST)
-            .groupBy("word").agg(F.count("*").alias("n")))
+    return (pages.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
 
 
 def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -102,8 +105,8 @@ def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def candidates(column: pa.Array) -> pa.Array:
-        return pa.array([list({r[i:j] for i in range(len(r)) for j in range(i + 1, min(len(r), i + _LONGEST) + 1)})
-                         for r in column.to_pylist()], pa.list_(pa.string()))
+        return pa.array([list({r[i:j] for i in range(len(r)) for j in range(i + 1, len(r) + 1)})
+                         if len(r) <= _LONGEST else [] for r in column.to_pylist()], pa.list_(pa.string()))
 
     @F.arrow_udf("array<string>")
     def split(column: pa.Array, found: pa.Array) -> pa.Array:
@@ -116,24 +119,27 @@ def split_runs(runs: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def word_weights(words: DataFrame, unwanted: Iterable[str]) -> DataFrame:
-    """``word`` and ``weight``, its log-odds of an unwanted page, from ``words`` with ``url``, ``host`` and ``word``."""
-    bad = F.col("word").isin(*unwanted) if unwanted else F.lit(False)
-    urls = words.groupBy("url").agg(F.max(bad).alias("bad"))
+    """``word`` and ``weight``, its log-odds of an unwanted page.
+
+    ``words`` has ``url``, ``host``, ``word`` and ``known``, which is true for urls known to be unwanted."""
+    listed = F.col("word").isin(*unwanted) if unwanted else F.lit(False)
+    urls = words.groupBy("url").agg(F.max(listed | F.col("known")).alias("bad"))
     tally = stored(words.join(urls, "url").select("host", "bad", "word").distinct().groupBy("word")
-                   .agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.count("*").alias("n")), "word_tally")
-    size, all_bad, everything = tally.agg(F.count("*") + 1, F.coalesce(F.sum("bad"), F.lit(0)),
-                                          F.coalesce(F.sum("n"), F.lit(0))).first()
-    good = F.col("n") - F.col("bad")
-    return tally.select("word", (F.log((F.col("bad") + 1) / (all_bad + size))
-                                 - F.log((good + 1) / (everything - all_bad + size))).alias("weight"))
+                   .agg(F.sum(F.col("bad").cast("long")).alias("bad"), F.sum((~F.col("bad")).cast("long")).alias("good")),
+                   "word_tally")
+    all_bad, all_good = tally.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    beforehand = F.when(listed, _EXAMPLES).otherwise(0)
+    return tally.select("word", (F.log(F.col("bad") + beforehand + 1)
+                                 - F.log(F.col("good") * (all_bad / max(all_good, 1)) + 1)).alias("weight"))
 
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Iterable[str] = UNWANTED, url: str = "url",
-          html: str | None = "html") -> DataFrame:
+          html: str | None = "html", known: Column | None = None, least_odds: float = 1.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` (block or allow) and ``odds`` to every page.
 
-    The longest fitting rule decides; without one the words do. ``odds`` is the log-odds of an unwanted page by its words,
-    whatever the rules say.
+    The longest fitting rule decides; without one the words do, and block a page whose ``odds`` exceed ``least_odds``.
+    ``odds`` is the log-odds of an unwanted page by its words, whatever the rules say. ``known`` is true for pages that are known
+    to be unwanted; it teaches the words beside the list ``unwanted``, and a null in it is false.
 
     Null urls and urls without ``://`` have an empty host and path; like all urls without words they are allowed. Repeated
     rows are judged alike, an empty table gives no rows, and existing columns with the added names are replaced.
@@ -145,12 +151,13 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Iterable[str]
     counts = stored(count_words(pages, host, path, title).unionByName(listed).groupBy("word")
                     .agg(F.coalesce(F.max("n"), F.lit(10)).alias("n")), "word_counts")
 
-    urls = stored(pages.select(host.alias("host"), path.alias("path")).distinct()
-                  .withColumn("url", F.monotonically_increasing_id()), "urls")
+    marked = F.lit(False) if known is None else F.coalesce(known, F.lit(False))
+    urls = stored(pages.select(host.alias("host"), path.alias("path"), marked.alias("known")).groupBy("host", "path")
+                  .agg(F.max("known").alias("known")).withColumn("url", F.monotonically_increasing_id()), "urls")
     letters = F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit("([a-z]+)"), F.lit(1))
-    runs = urls.select("url", "host", F.explode(letters).alias("run"))
+    runs = urls.select("url", "host", "known", F.explode(letters).alias("run"))
     split = stored(split_runs(stored(runs.select("run").distinct(), "letter_runs"), counts), "split_runs")
-    words = stored(runs.join(split, "run").select("url", "host", F.explode("words").alias("word")), "url_words")
+    words = stored(runs.join(split, "run").select("url", "host", "known", F.explode("words").alias("word")), "url_words")
     # Rounded, as the order of a sum varies from run to run.
     odds = (words.join(word_weights(words, unwanted), "word").groupBy("url").agg(F.round(F.sum("weight"), 9).alias("_odds"))
             .join(urls, "url").select(F.col("host").alias("_host"), F.col("path").alias("_path"), "_odds"))
@@ -160,5 +167,5 @@ def judge(pages: DataFrame, rules: Sequence[Rule] = (), unwanted: Iterable[str]
     judged = (named.join(odds, (host == F.col("_host")) & (path == F.col("_path")), "left")
               .withColumns({"rule": matching_rule(host, path, rules, "name"), "odds": F.coalesce("_odds", F.lit(0.0))})
               .drop("_host", "_path", "_odds"))
-    by_words = F.when(F.col("odds") > 0, "block").otherwise("allow")
+    by_words = F.when(F.col("odds") > least_odds, "block").otherwise("allow")
     return judged.withColumn("verdict", F.coalesce(matching_rule(host, path, rules, "verdict"), by_words))
