@@ -6,10 +6,11 @@ word counts once). The model is thus a proper distribution over any text, while
 
 Each round of training runs the forward and backward recursions over consecutive runs of every text and adds up expected
 counts per symbol across partitions; only these sums, one row per symbol, reach Spark's driver. After the last round every
-word without a symbol of its own gets its expected counts by state as well, in a table that grows with the vocabulary and is
-joined to the texts: they tell how much likelier than its class share the word is in each state.
+word without a symbol of its own gets its expected counts by state as well, in a table that grows with the vocabulary: they
+tell how much likelier than its class share the word is in each state.
 
-Scoring runs the scaled forward recursion over each whole text, which gives its exact likelihood.
+Scoring runs the scaled forward recursion over each whole text, which gives its exact likelihood. Texts are scored in groups of
+bounded size, and every word of that table is sent once to each group that needs it.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pedalflow.llm.tables import stored
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _CLASSES = 256
 _RUN = 128
+_SHARE = 32_767  # a word's shares by state are stored as whole numbers up to this
 _END = b""  # no word is empty
 
 
@@ -73,11 +75,11 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class _Lexicon:
-    """Counts of the most frequent words and the mass of the word classes."""
+    """The most frequent words, which are symbols of their own, and the mass of the classes of all others."""
 
     word: np.ndarray  # sorted hashes
     n: np.ndarray
-    symbol: np.ndarray  # of words that have their own, else -1
+    symbol: np.ndarray
     symbols: int
     mass: np.ndarray  # of each class: smoothed counts of its words without a symbol
     tokens: int
@@ -85,22 +87,19 @@ class _Lexicon:
     unigram: np.ndarray  # share of each symbol
 
 
-def _lexicon(vocabulary: DataFrame, own_symbols: int, local_words: int) -> _Lexicon:
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(local_words).toPandas()
+def _lexicon(vocabulary: DataFrame, own_symbols: int) -> _Lexicon:
+    own = vocabulary.orderBy(F.desc("n"), "word").limit(own_symbols).toPandas()
     masses = vocabulary.groupBy("class").agg(F.sum(F.col("n") + 1).alias("mass"), F.sum("n").alias("n"),
                                              F.count("*").alias("words")).toPandas()
     tokens, distinct = int(masses["n"].sum()), int(masses["words"].sum())
     mass, plain = np.ones(_CLASSES), np.zeros(_CLASSES)
     mass[masses["class"]] += masses["mass"]
     plain[masses["class"]] += masses["n"]
-    own = top.head(own_symbols)
     np.subtract.at(mass, own["class"].to_numpy(np.int64), own["n"].to_numpy() + 1)
     np.subtract.at(plain, own["class"].to_numpy(np.int64), own["n"].to_numpy())
-    symbol = np.full(len(top), -1)
-    symbol[:len(own)] = np.arange(len(own))
-    order = np.argsort(top["word"].to_numpy(np.int64))
+    order = np.argsort(own["word"].to_numpy(np.int64))
     share = np.concatenate([own["n"].to_numpy(float), plain]) + 0.5
-    return _Lexicon(top["word"].to_numpy(np.int64)[order], top["n"].to_numpy(np.int64)[order], symbol[order],
+    return _Lexicon(own["word"].to_numpy(np.int64)[order], own["n"].to_numpy(np.int64)[order], order,
                     len(own) + _CLASSES, mass, tokens, distinct, share / share.sum())
 
 
@@ -110,7 +109,7 @@ class _Reader:
     def __init__(self, lexicon: _Lexicon):
         self.lexicon = lexicon
         self.index: dict[bytes, int] = {}
-        self.table = np.zeros((0, 4))  # symbol, log10(count + 1), log10 of the class share, 1 if the count isn't local
+        self.table = np.zeros((0, 2))  # symbol, log10(count + 1) of words with their own
         self.hashes = np.zeros(0, np.int64)
 
     def learn(self, texts: list[list[bytes]]):
@@ -123,26 +122,23 @@ class _Reader:
         self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
         hashes = np.fromiter(map(_hash, new), np.int64, len(new))
         classes = np.fromiter(map(_class, new), np.int64, len(new))
-        at = np.minimum(np.searchsorted(lex.word, hashes), max(len(lex.word) - 1, 0))
-        found = lex.word[at] == hashes if len(lex.word) else np.zeros(len(new), bool)
-        symbol = np.where(found, lex.symbol[at], -1) if len(lex.word) else np.full(len(new), -1)
-        count = np.log10(np.where(found, lex.n[at], 0) + 1.0) if len(lex.word) else np.zeros(len(new))
-        in_class = np.where(symbol < 0, count - np.log10(lex.mass[classes]), 0.0)
-        symbol = np.where(symbol < 0, lex.symbols - _CLASSES + classes, symbol)
-        self.table = np.concatenate([self.table, np.stack([symbol, count, in_class, ~found], axis=1)])
+        symbol, count = lex.symbols - _CLASSES + classes, np.zeros(len(new))
+        if len(lex.word):
+            at = np.minimum(np.searchsorted(lex.word, hashes), len(lex.word) - 1)
+            found = lex.word[at] == hashes
+            symbol = np.where(found, lex.symbol[at], symbol)
+            count = np.where(found, np.log10(lex.n[at] + 1.0), 0.0)
+        self.table = np.concatenate([self.table, np.stack([symbol, count], axis=1)])
         self.hashes = np.concatenate([self.hashes, hashes])
 
 
 def _symbols(text: Column, lexicon: _Lexicon) -> Column:
-    """Per text its symbols, sums over the words with a local count, the hashes of the other words, and the hashes of all
-    words without a symbol of their own."""
+    """Per text its symbols, the sum of log10(count + 1) over words with their own, and the hashes of all other words."""
 
-    @F.arrow_udf("symbols binary, n_tokens long, n_known long, counts double, shares double, rare array<long>, "
-                 "classed array<long>")
+    @F.arrow_udf("symbols binary, counts double, classed array<long>")
     def of(column: pa.Array) -> pa.Array:
         reader = _Reader(lexicon)
-        kinds = (pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()),
-                 pa.list_(pa.int64()))
+        kinds = (pa.binary(), pa.float64(), pa.list_(pa.int64()))
         out: list[list] = [[] for _ in kinds]
         for start in range(0, len(column), 2000):
             texts = [_words(t.as_py()) for t in column.slice(start, 2000)]
@@ -150,13 +146,11 @@ def _symbols(text: Column, lexicon: _Lexicon) -> Column:
             for words in texts:
                 at = np.fromiter(map(reader.index.__getitem__, words), np.int64, len(words))
                 rows = reader.table[at]
-                away, classed = rows[:, 3] > 0, rows[:, 0] >= lexicon.symbols - _CLASSES
-                for values, x in zip(out, (rows[:, 0].astype("<u2").tobytes(), len(words), len(words) - int(away.sum()),
-                                           rows[:, 1].sum(), rows[:, 2].sum(), reader.hashes[at[away]],
-                                           reader.hashes[at[classed]])):
+                classed = rows[:, 0] >= lexicon.symbols - _CLASSES
+                for values, x in zip(out, (rows[:, 0].astype("<u2").tobytes(), rows[:, 1].sum(), reader.hashes[at[classed]])):
                     values.append(x)
         return pa.StructArray.from_arrays([pa.array(v, k) for v, k in zip(out, kinds)],
-                                          names=["symbols", "n_tokens", "n_known", "counts", "shares", "rare", "classed"])
+                                          names=["symbols", "counts", "classed"])
 
     return of(text)
 
@@ -243,44 +237,46 @@ def _round(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> Hid
     return HiddenMarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def _word_states(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> DataFrame:
-    """``word``, ``class`` and ``states`` (expected count in each state) of all words without a symbol of their own."""
+def _word_states(texts: DataFrame, vocabulary: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> DataFrame:
+    """``word``, ``class``, ``n`` and ``shares`` (of each state, in parts of ``_SHARE``) of all words without a symbol."""
     states, first = len(model.start), lexicon.symbols - _CLASSES
     names = [f"s{s}" for s in range(states)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 2000):
+                part = batch.slice(start, 2000)
                 symbols = [np.frombuffer(b.as_py(), "<u2") for b in part.column(0)]
                 table, sizes, places = _runs(symbols)
-                flat = np.concatenate(symbols).astype(np.int64)
-                classed = flat >= first
-                wanted, weight = places[classed], np.empty((int(classed.sum()), states))
+                classed = np.concatenate(symbols) >= first
+                wanted, weight = places[classed], np.empty((int(classed.sum()), states), np.float32)
                 for at in range(0, len(table), 2048):
                     found = _posteriors(table[at:at + 2048], sizes[at:at + 2048], model)[0]
                     low, high = np.searchsorted(wanted, (at * _RUN, (at + 2048) * _RUN))
                     run_, place = np.divmod(wanted[low:high] - at * _RUN, _RUN)
                     weight[low:high] = found[place, run_]
-                words, one, of = np.unique(part.column(1).flatten().to_numpy(zero_copy_only=False), return_index=True,
-                                           return_inverse=True)
+                words, of = np.unique(part.column(1).flatten().to_numpy(zero_copy_only=False), return_inverse=True)
+                # In whole 256ths their sums don't depend on the order, and they take little room.
+                weight = np.rint(weight * 256) / 256
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words, pa.int64()), pa.array(flat[classed][one] - first, pa.int32()),
-                     *(pa.array(np.bincount(of, w, len(words)).astype(float)) for w in weight.T)],
-                    names=["word", "class", *names])
+                    [pa.array(words, pa.int64()),
+                     *(pa.array(np.bincount(of, w, len(words)).astype(float)) for w in weight.T)], names=["word", *names])
 
-    schema = "word long, class int, " + ", ".join(f"{s} double" for s in names)
-    return (texts.select("_text.symbols", "_text.classed").mapInArrow(run, schema).groupBy("word", "class")
-            .agg(F.array(*[F.sum(s).cast("float") for s in names]).alias("states")))
+    schema = "word long, " + ", ".join(f"{s} double" for s in names)
+    sums = (texts.select("symbols", "classed").mapInArrow(run, schema).groupBy("word")
+            .agg(*[F.sum(s).alias(s) for s in names]))
+    total = F.greatest(sum((F.col(s) for s in names), F.lit(0.0)), F.lit(1 / 256))
+    return sums.join(vocabulary, "word").select(
+        "word", "class", "n", F.array(*[F.round(F.col(s) / total * _SHARE).cast("short") for s in names]).alias("shares"))
 
 
 def _class_states(words: DataFrame, states: int) -> np.ndarray:
     """Share of each state in the words of each class."""
-    sums = words.groupBy("class").agg(*[F.sum(F.col("states")[s].cast("double")).alias(f"s{s}") for s in range(states)])
-    total = np.zeros((_CLASSES, states))
-    for row in sums.collect():
-        total[row[0]] = row[1:]
-    return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-300)
+    sums = words.groupBy("class").agg(F.sum("n"), *[F.sum(F.col("n") * F.col("shares")[s] / _SHARE) for s in range(states)])
+    found = np.zeros((_CLASSES, states))
+    for class_, n, *by_state in sums.collect():
+        found[class_] = np.array(by_state) / n
+    return found
 
 
 def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel, factors: np.ndarray | None = None,
@@ -308,79 +304,93 @@ def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel, factors: n
     return out
 
 
-def _likelihoods(symbols: Column, classed: Column, found: Column, model: HiddenMarkovModel, shares: np.ndarray) -> Column:
-    """Likelihood of each text; ``found`` lists the words of ``classed`` that have expected counts, with these.
+def _needed_words(texts: DataFrame) -> DataFrame:
+    """``group`` and ``word``: the words without a symbol that each group of texts holds, a few of them more than once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups, of = np.unique(batch.column(0).to_numpy(), return_inverse=True)
+            words = batch.column(1)
+            for i, group in enumerate(groups):
+                own = np.unique(words.take(pa.array(np.flatnonzero(of == i))).flatten().to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), group)), pa.array(own, pa.int64())],
+                                                 names=["group", "word"])
+
+    return texts.select("group", "classed").mapInArrow(run, "group long, word long")
+
+
+def _figures(texts: DataFrame, words: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> DataFrame:
+    """``row``, ``n_tokens``, ``n_known``, ``counts`` (sum of log10(count + 1)) and ``likelihood`` of every text.
 
     A word counts once more than it occurs, in each state by the state's share in the class. So in every state the words of
     a class, an unseen one included, still share the class's whole probability.
     """
-    first, states = len(model.emits) - _CLASSES, len(model.start)
-
-    @F.arrow_udf("double")
-    def of(texts: pa.Array, words: pa.Array, known: pa.Array) -> pa.Array:
+    first, states = lexicon.symbols - _CLASSES, len(model.start)
+    of_class, mass = _class_states(words, states), np.log10(lexicon.mass)
+
+    def score_group(texts_: pa.Table, known: pa.Table) -> pa.Table:
+        hashes, one = np.unique(known["word"].to_numpy(), return_index=True)
+        known = known.take(pa.array(one))
+        n, class_ = known["n"].to_numpy().astype(float), known["class"].to_numpy()
+        shares = known["shares"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, states) / _SHARE
+        base = of_class[class_]
+        factors = np.ones((len(hashes) + 1, states))
+        factors[1:] += n[:, None] * np.where(base > 0, shares / np.maximum(base, 1e-300), 1)
+        counts = np.append(0.0, np.log10(n + 1))
         out = []
-        for start in range(0, len(texts), 2000):
-            symbols_ = [np.frombuffer(t.as_py(), "<u2") for t in texts.slice(start, 2000)]
-            flat = np.concatenate(symbols_).astype(np.int64)
+        for start in range(0, texts_.num_rows, 1000):
+            part = texts_.slice(start, 1000).combine_chunks()
+            symbols = [np.frombuffer(t.as_py(), "<u2") for t in part["symbols"]]
+            sizes = np.array([len(t) for t in symbols])
+            flat, text = np.concatenate(symbols).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
             at = np.flatnonzero(flat >= first)
-            rows = known.slice(start, 2000).flatten()
-            hashes, one = np.unique(rows.field("word").to_numpy(zero_copy_only=False), return_index=True)
-            counts = rows.field("states").take(pa.array(one)).flatten().to_numpy(zero_copy_only=False)
-            counts = counts.reshape(-1, states).astype(float)
-            own = words.slice(start, 2000).flatten().to_numpy(zero_copy_only=False)
-            factors, factor = np.ones((len(hashes) + 1, states)), np.zeros(len(flat), np.int64)
+            own = part["classed"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            factor = np.zeros(len(flat), np.int64)
             if len(hashes):
                 place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                hit = hashes[place] == own
-                factor[at[hit]] = place[hit] + 1
-                of_class = np.zeros(len(hashes), np.int64)
-                of_class[place[hit]] = flat[at[hit]] - first
-                share, n = shares[of_class], counts.sum(axis=1, keepdims=True)
-                factors[1:] = (np.where(share > 0, counts / np.maximum(share, 1e-300), n) + 1) / (n + 1)
-            ends = np.cumsum([len(t) for t in symbols_])[:-1]
-            out.append(log_likelihood(symbols_, model, factors, np.split(factor, ends)))
-        return pa.array(np.concatenate(out) if out else [], pa.float64())
+                factor[at] = np.where(hashes[place] == own, place + 1, 0)
+            likelihood = log_likelihood(symbols, model, factors, np.split(factor, np.cumsum(sizes)[:-1]))
+            likelihood -= np.bincount(text[at], mass[flat[at] - first], len(sizes))
+            unseen = np.bincount(text[at], factor[at] == 0, len(sizes)).astype(np.int64)
+            out.append(pa.table([part["row"], pa.array(sizes), pa.array(sizes - unseen),
+                                 pa.array(part["counts"].to_numpy() + np.bincount(text, counts[factor], len(sizes))),
+                                 pa.array(likelihood)], names=["row", "n_tokens", "n_known", "counts", "likelihood"]))
+        return pa.concat_tables(out)
 
-    return of(symbols, classed, found)
+    found = _needed_words(texts).join(words, "word").groupBy("group")
+    return texts.select("group", "row", "symbols", "counts", "classed").groupBy("group").cogroup(found).applyInArrow(
+        score_group, "row long, n_tokens long, n_known long, counts double, likelihood double")
 
 
 def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own_symbols: int = 16_384,
-          local_words: int = 100_000, text: str = "text") -> DataFrame:
+          text: str = "text") -> DataFrame:
     """Train on the rows where ``trains`` is true and score all rows of ``docs``.
 
     Returns the columns of ``docs`` without the text, and ``n_tokens`` (words and the end mark), ``n_known`` (tokens
     that occur in training texts), ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts alone) and
     ``score`` (by the model). ``own_symbols`` bounds the words that every round of training tells apart; all others learn their
-    states after the last round. ``local_words`` bounds the frequent words whose counts every worker holds; the counts of
-    all other words are joined.
+    states after the last round.
 
     Null texts count as empty and hold only the end mark; a null in ``trains`` is false. Without training texts all words
     are unseen and the scores are still defined. Repeated rows are scored alike, an empty table gives no rows, and
     existing columns with the added names are replaced.
     """
     kept = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
-    rows = docs.withColumn("_trains", F.coalesce(trains, F.lit(False)))
-    vocabulary = stored(count_words(rows.filter("_trains"), text), "word_counts")
-    lexicon = _lexicon(vocabulary, own_symbols, local_words)
-    texts = stored(rows.select(F.monotonically_increasing_id().alias("_row"), "_trains", *kept,
-                               _symbols(F.col(text), lexicon).alias("_text")), "word_symbols")
+    vocabulary = stored(count_words(docs.filter(trains), text), "word_counts")
+    lexicon = _lexicon(vocabulary, own_symbols)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"),
+                              F.struct(*kept).alias("kept"), _symbols(F.col(text), lexicon).alias("text")), "word_symbols")
+    # Groups of up to 4,096 texts and 4 million tokens: the longer the texts, the fewer share a group.
+    longer = F.greatest(F.lit(0), F.least(F.lit(12), F.ceil(F.log2(F.length("text.symbols") / 2)) - 10)).cast("int")
+    texts = (rows.select("row", "trains", "text.*", longer.alias("longer"))
+             .withColumn("group", F.expr("shiftleft(shiftright(row, 12 - longer), 4) + longer")))
+    trained = texts.filter("trains")
     model = _initial(lexicon, states)
     for _ in range(rounds if lexicon.tokens else 0):
-        model = _round(texts.filter("_trains").select("_text.symbols"), model, lexicon)
-
-    rare = (texts.select("_row", F.explode("_text.rare").alias("word")).join(vocabulary.select("word", "n"), "word")
-            .groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_counts")))
-    words = stored(_word_states(texts.filter("_trains"), model, lexicon), "word_states")
-    found = (texts.select("_row", F.explode(F.array_distinct("_text.classed")).alias("word"))
-             .join(words.select("word", "states"), "word")
-             .groupBy("_row").agg(F.collect_list(F.struct("word", "states")).alias("_states")))
-    likelihood = _likelihoods(F.col("_text.symbols"), F.col("_text.classed"),
-                              F.coalesce("_states", F.array().cast("array<struct<word:bigint,states:array<float>>>")),
-                              model, _class_states(words, states))
-    known, counts = F.coalesce("_known", F.lit(0)), F.coalesce("_counts", F.lit(0.0))
+        model = _round(trained, model, lexicon)
+
+    words = stored(_word_states(trained, vocabulary, model, lexicon), "word_states")
     unseen = math.log10(lexicon.tokens + lexicon.distinct + 1)
-    return (texts.join(rare, "_row", "left").join(found, "_row", "left")
-            .select(*kept, "_text.n_tokens", (F.col("_text.n_known") + known).alias("n_known"),
-                    F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
-                    (F.col("_text.counts") + counts - F.col("_text.n_tokens") * unseen).alias("base_score"),
-                    (likelihood + F.col("_text.shares") + counts).alias("score")))
+    return (rows.select("row", "kept").join(_figures(texts, words, model, lexicon), "row")
+            .select("kept.*", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
+                    (F.col("counts") - F.col("n_tokens") * unseen).alias("base_score"), F.col("likelihood").alias("score")))

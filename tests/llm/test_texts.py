@@ -161,7 +161,7 @@ def test_forward_recursion_sums_all_paths():
 
 
 def test_training_raises_the_likelihood(spark):
-    scored = hidden_markov.score(frame(spark), F.col("doc_id") % 3 != 0, states=3, rounds=4, own_symbols=200, local_words=50)
+    scored = hidden_markov.score(frame(spark), F.col("doc_id") % 3 != 0, states=3, rounds=4, own_symbols=200)
     rows = scored.collect()
     counts = Counter()
     for row in documents():
