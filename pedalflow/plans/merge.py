@@ -17,7 +17,7 @@ from pedalflow.plans.rides import ride_summaries
 from pedalflow.plans.summaries import SUMMARY_COLUMNS
 from pedalflow.session import cut_lineage
 from pedalflow.sources.points import clean_tracks
-from pedalflow.streaming.tables import RideTable
+from pedalflow.streaming.results import RideResults
 
 FINGERPRINT = ["fp_batch", "fp_points", "fp_hash"]
 SUMMARY_SCHEMA = ", ".join(
@@ -37,8 +37,8 @@ def ride_fingerprints(clean: DataFrame) -> DataFrame:
 class SummaryTarget:
     """The summary table at ``path``: ride_summary columns plus the fingerprint of the points each row describes."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.table = RideTable(spark, path, SUMMARY_SCHEMA, buckets).create()
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = RideResults(spark, path, SUMMARY_SCHEMA)
 
     def merge(self, points: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> int:
         """Merge the summaries of new or changed rides of ``points`` (track_points rows); returns how many rides
@@ -57,9 +57,9 @@ class SummaryTarget:
             marked = per_sequence(clean, ["ride_id"], changed.withColumn("_changed", F.lit(True)), ["_changed"])
             tracks = cut_lineage(marked.filter("_changed").drop("_changed", "batch_id"))
             rows = ride_summaries(tracks, weather, packs, curves).join(changed, "ride_id")
-            self.table.replace_rides(changed, rows)
+            self.table.replace(changed, rows)
         return count
 
     def read(self) -> DataFrame:
         """The summary rows, without fingerprints."""
-        return self.table.rows().select(*SUMMARY_COLUMNS)
+        return self.table.read().select(*SUMMARY_COLUMNS)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from pedalflow.session import cut_lineage
 from pedalflow.sources.csv_files import REJECT_COLUMNS, TRACK_FILE_COLUMNS, file_ride_id, track_file_rows
-from pedalflow.streaming.tables import BUCKET, PART_ROWS, WRITERS_PER_BUCKET, RideTable
+from pedalflow.streaming.points import PART_ROWS, WRITERS_PER_BUCKET
+from pedalflow.streaming.results import BUCKET, RideResults, with_bucket
 
 LINE_SCHEMA = "file_path string, line_no long, line string"
 TRACKS_SCHEMA = "ride_id long, seq long, timestamp timestamp, lat double, lon double, ele double"
@@ -33,14 +34,15 @@ class FileTables:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tracks = RideTable(spark, f"{self.root}/tracks", TRACKS_SCHEMA, buckets).create()
-        self.rejects = RideTable(spark, f"{self.root}/rejects", REJECTS_SCHEMA, self.tracks.buckets).create()
+        self.buckets = buckets
+        self.tracks = RideResults(spark, f"{self.root}/tracks", TRACKS_SCHEMA)
+        self.rejects = RideResults(spark, f"{self.root}/rejects", REJECTS_SCHEMA)
 
     def merge(self, lines: DataFrame) -> None:
         """Add one batch of lines and bring both tables up to date."""
         keyed = lines.select("file_path", F.col("line_no").cast("long").alias("line_no"), "line",
                              file_ride_id(F.col("file_path")).alias("ride_id"))
-        new = cut_lineage(self.tracks.with_bucket(keyed))
+        new = cut_lineage(with_bucket(keyed, self.buckets))
         buckets = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
         if not buckets:
             return
@@ -52,8 +54,8 @@ class FileTables:
                   .filter(F.col(BUCKET).isin(buckets)).join(rides, "ride_id", "left_semi")
                   .dropDuplicates(["file_path", "line_no"]).select("file_path", "line_no", "line"))
         tracks, rejects = track_file_rows(cut_lineage(stored))
-        self.rejects.replace_rides(rides, rejects.withColumn("ride_id", file_ride_id(F.col("file_path"))))
-        self.tracks.replace_rides(rides, tracks)
+        self.rejects.replace(rides, rejects.withColumn("ride_id", file_ride_id(F.col("file_path"))))
+        self.tracks.replace(rides, tracks)
 
     def run_available(self, stream: DataFrame) -> None:
         """Merge everything the stream holds now, then stop; the next run resumes where this one ended."""
@@ -62,7 +64,7 @@ class FileTables:
         query.awaitTermination()
 
     def read_tracks(self) -> DataFrame:
-        return self.tracks.rows().select(*TRACK_FILE_COLUMNS)
+        return self.tracks.read().select(*TRACK_FILE_COLUMNS)
 
     def read_rejects(self) -> DataFrame:
-        return self.rejects.rows().select(*REJECT_COLUMNS)
+        return self.rejects.read().select(*REJECT_COLUMNS)

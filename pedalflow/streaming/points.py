@@ -1,15 +1,12 @@
 """Keep the clean tracks, and tables derived from them per ride, current while the point feed arrives as a stream.
 
-Every micro-batch of raw points is merged into the clean tracks table: the affected rides' stored rows (which keep
-their batch_id) and the new rows are reduced again to each ride's highest batch, one row per (ride_id, seq), so a
-higher batch replaces the ride, late rows of the current batch join it and rows of an older batch change nothing.
-Derived tables (trip figures, the energy ledger) are then recomputed for the affected rides only, from their whole
-clean track, and replace those rides' rows. All tables are ride tables (see ``tables``): only the buckets of affected
-rides are read, and only affected rides are written.
-
-Each step depends only on the stored tables and the micro-batch, and gives the same tables when repeated, so the
-stream's checkpoint (in the shared output folder) lets a stopped or failed job resume: a replayed micro-batch is
-merged again without loss or doubling.
+Every micro-batch of raw points is appended to the stored points. Clean tracks are read from these by the same rule as from
+the whole feed: each ride's highest batch counts, with one row per (ride_id, seq). So a higher batch replaces the ride, late
+rows of the current batch join it, and rows of an older batch or copies change nothing. Derived tables (trip figures, the
+energy ledger) are recomputed for the rides of the micro-batch only, from all their points (see ``results``).
+
+A repeated micro-batch stores copies of points, of which one counts, so a stopped or failed job resumes from the stream's
+checkpoint without loss or doubling.
 """
 
 from __future__ import annotations
@@ -19,20 +16,23 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from pedalflow.operators.ordered import with_chunk
 from pedalflow.operators.trajectory import trajectory
 from pedalflow.plans import summaries
 from pedalflow.plans.rides import LEDGER_COLUMNS, standard_ledger
 from pedalflow.session import cut_lineage
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks
-from pedalflow.streaming.tables import BUCKET, RideTable
+from pedalflow.streaming.results import BUCKET, RideResults, with_bucket
 
 # Columns of the raw point feed (the track_points table).
 POINT_SCHEMA = ("ride_id long, seq long, bike_id long, batch_id long, timestamp timestamp, received_at timestamp, "
                 "lat double, lon double, ele double")
-TRACKS_SCHEMA = ("ride_id long, seq long, bike_id long, timestamp timestamp, lat double, lon double, ele double, "
-                 "batch_id long")
+STORED_SCHEMA = ("ride_id long, seq long, bike_id long, batch_id long, timestamp timestamp, lat double, lon double, "
+                 "ele double")
+# Tasks that share a bucket when it is written, and consecutive rows of a long ride that one of them takes.
+WRITERS_PER_BUCKET = 16
+PART_ROWS = 1 << 16
 TRIP_STATS_SCHEMA = ("ride_id long, point_count long, distance_km double, duration_s double, avg_speed_kmh double, "
                      "max_speed_kmh double")
 LEDGER_SCHEMA = ", ".join(f"{c} {'long' if c in ('ride_id', 'seq') else 'double'}" for c in LEDGER_COLUMNS)
@@ -59,37 +59,44 @@ def ledger_table(weather: DataFrame, packs: DataFrame, curves: DataFrame) -> Der
 
 
 class PointTables:
-    """The clean tracks table and derived per-ride tables under ``root``, maintained from raw point batches."""
+    """The points received so far, and derived per-ride tables, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, derived: Mapping[str, Derived] | None = None,
                  buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.tracks = RideTable(spark, f"{self.root}/tracks", TRACKS_SCHEMA, buckets).create()
-        self.derived = {name: (RideTable(spark, f"{self.root}/{name}", schema, self.tracks.buckets).create(), fn)
+        self.buckets = buckets
+        none = spark.createDataFrame([], f"{STORED_SCHEMA}, {BUCKET} int")
+        none.write.mode("ignore").partitionBy(BUCKET).parquet(f"{self.root}/points")
+        self.derived = {name: (RideResults(spark, f"{self.root}/{name}", schema), fn)
                         for name, (schema, fn) in (derived or {}).items()}
 
+    def _points(self) -> DataFrame:
+        return self.spark.read.schema(f"{STORED_SCHEMA}, {BUCKET} int").parquet(f"{self.root}/points")
+
     def merge(self, points: DataFrame) -> None:
-        """Merge one batch of raw points (track_points columns) into the tables."""
-        new = cut_lineage(self.tracks.with_bucket(points.select(
-            "ride_id", "seq", "bike_id", "batch_id", "timestamp", "lat", "lon", "ele")))
-        buckets = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
+        """Add one batch of raw points (track_points columns) and bring the derived tables up to date."""
+        new = with_bucket(points.select(*StructType.fromDDL(STORED_SCHEMA).fieldNames()), self.buckets)
+        if self.derived:
+            new = cut_lineage(new)
+        writer = F.pmod(F.xxhash64("ride_id", F.floor(F.col("seq") / PART_ROWS)), F.lit(WRITERS_PER_BUCKET))
+        new.repartition(BUCKET, writer).write.mode("append").partitionBy(BUCKET).parquet(f"{self.root}/points")
+        if not self.derived:
+            return
+        buckets = [r[0] for r in new.select(BUCKET).distinct().collect()]
         if not buckets:
             return
         rides = new.select("ride_id").distinct()
-        stored = self.tracks.read(buckets, rides)
-        # Stored rows are already clean; merging them with the new raw rows and cleaning again keeps the highest batch.
-        merged = cut_lineage(clean_tracks(stored.unionByName(new.drop(BUCKET)), keep_batch=True))
-        self.tracks.replace_rides(rides, merged.select(*self.tracks.columns))
-        current = with_chunk(merged.drop("batch_id"))
+        stored = self._points().filter(F.col(BUCKET).isin(buckets)).join(rides, "ride_id", "left_semi").drop(BUCKET)
+        current = cut_lineage(clean_tracks(stored))
         for table, fn in self.derived.values():
-            table.replace_rides(rides, fn(current))
+            table.replace(rides, fn(current))
 
     def read(self, name: str = "tracks") -> DataFrame:
-        """Current rows of a table; the tracks table without its batch_id, like the batch clean tracks."""
+        """Current rows of a derived table, or the clean tracks of all points received so far."""
         if name == "tracks":
-            return self.tracks.rows().select(*TRACK_COLUMNS)
-        return self.derived[name][0].rows()
+            return clean_tracks(self._points().drop(BUCKET)).select(*TRACK_COLUMNS)
+        return self.derived[name][0].read()
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True,
               processing_time: str | None = None) -> StreamingQuery:

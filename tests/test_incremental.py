@@ -72,6 +72,13 @@ def test_batches_end_equal_to_clean_tracks(spark, root):
     assert sorted(ride1.seq) == [0, 1]
 
 
+def test_no_points_yet(spark, root):
+    tables = PointTables(spark, root, {"trip_stats": trip_stats_table()}, buckets=2)
+    assert tables.read("tracks").count() == tables.read("trip_stats").count() == 0
+    tables.merge(frame(spark, []))
+    assert tables.read("tracks").count() == 0
+
+
 def test_replayed_batch_changes_nothing(spark, root):
     tables = PointTables(spark, root, buckets=4)
     for batch in ARRIVALS:
@@ -103,7 +110,7 @@ def test_stream_resumes_after_stop(spark, root):
 
 def test_summary_merge_replaces_changed_rides_only(spark, root, odd):
     t = Tables(spark, odd)
-    target = SummaryTarget(spark, root, buckets=4)
+    target = SummaryTarget(spark, root)
     first = frame(spark, ARRIVALS[0] + ARRIVALS[1])
     assert target.merge(first, t.weather_hourly, t.packs, t.ocv_curves) == 3
     assert target.merge(first, t.weather_hourly, t.packs, t.ocv_curves) == 0
