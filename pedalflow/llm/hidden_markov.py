@@ -379,7 +379,8 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
     vocabulary = stored(count_words(docs.filter(trains), text), "word_counts")
     lexicon = _lexicon(vocabulary, own_symbols)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"),
-                              F.struct(*kept).alias("kept"), _symbols(F.col(text), lexicon).alias("text")), "word_symbols")
+                              (F.struct(*kept) if kept else F.lit(None).cast("int")).alias("kept"),
+                              _symbols(F.col(text), lexicon).alias("text")), "word_symbols")
     # Groups of up to 4,096 texts and 4 million tokens: the longer the texts, the fewer share a group.
     longer = F.greatest(F.lit(0), F.least(F.lit(12), F.ceil(F.log2(F.length("text.symbols") / 2)) - 10)).cast("int")
     texts = (rows.select("row", "trains", "text.*", longer.alias("longer"))
@@ -392,5 +393,6 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
     words = stored(_word_states(trained, vocabulary, model, lexicon), "word_states")
     unseen = math.log10(lexicon.tokens + lexicon.distinct + 1)
     return (rows.select("row", "kept").join(_figures(texts, words, model, lexicon), "row")
-            .select("kept.*", "n_tokens", "n_known", F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
+            .select(*(["kept.*"] if kept else []), "n_tokens", "n_known",
+                    F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
                     (F.col("counts") - F.col("n_tokens") * unseen).alias("base_score"), F.col("likelihood").alias("score")))

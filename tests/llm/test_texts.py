@@ -193,6 +193,12 @@ def test_words_without_a_symbol_learn_their_states(spark):
     assert min(found[1000], found[1003]) > max(found[1001], found[1002]) + 3
 
 
+def test_texts_alone_are_scored(spark):
+    texts = spark.createDataFrame([("a b a",), (None,), ("a b a",)], "text string")
+    found = hidden_markov.score(texts, F.lit(True), states=2, rounds=1).collect()
+    assert sorted(r.n_tokens for r in found) == [1, 4, 4]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert packing.pack(none, vocabulary("byte_bpe_50k.json")).count() == 0
