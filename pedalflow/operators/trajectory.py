@@ -73,6 +73,10 @@ def point_geometry(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     return g.drop(*helper)
 
 
+# What the motor's demand and the ledger take from the trajectory; the chunk keeps the rows where they are.
+MOTION_COLUMNS = [CHUNK, "_first", "delta_t", "distance_delta", "moving", "speed", "acceleration", "slope_angle", "heading",
+                  "elapsed_time", "distance"]
+
 # What a trajectory column is computed from, beside the ride and seq: columns of the points or of their geometry.
 _SOURCES = {
     "speed": {"moving", "_speed_raw"},
@@ -82,6 +86,7 @@ _SOURCES = {
     "heading": {"moving", "_heading_raw"},
     "elapsed_time": {"delta_t"},
     "distance": {"distance_delta"},
+    CHUNK: set(),
     "east": {"lat", "lon"},
     "north": {"lat", "lon"},
 }

@@ -5,13 +5,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalflow.functions.params import PackBook, checked_broadcast, packs_with_curves
 from pedalflow.operators import energy
 from pedalflow.operators.ordered import per_sequence
-from pedalflow.operators.trajectory import ride_starts, trajectory
+from pedalflow.operators.trajectory import MOTION_COLUMNS, ride_starts, trajectory
 from pedalflow.operators.wind import fill_wind, wind_exposure
 from pedalflow.plans.rides import demand, enriched, standard_ledger, start_wind, two_pack_ledger, with_wind
 
@@ -77,7 +77,7 @@ def fleet_demand(tracks: DataFrame, weather: DataFrame, params: DataFrame, loads
     if loads is not None:
         own = own.join(loads, "ride_id")
         load = {c: F.col(c) for c in loads.columns if c != "ride_id"}
-    rows = with_wind(traj if traj is not None else trajectory(tracks),
+    rows = with_wind(traj if traj is not None else trajectory(tracks, columns=MOTION_COLUMNS),
                      wind if wind is not None else start_wind(tracks, weather), "default")
     rows = (per_sequence(rows, KEYS, own, [c for c in own.columns if c != "ride_id"])
             .filter(F.col("_lead_pack").isNotNull()))
@@ -128,12 +128,13 @@ def scenario_final_soc(series: DataFrame, baseline: str = "standard") -> DataFra
         F.max_by(F.struct("soc_lipo", "soc_nmc"), "seq").alias("_f")).select(
         "ride_id", "scenario_id", F.col("_f.soc_lipo").alias("final_soc_lipo"),
         F.col("_f.soc_nmc").alias("final_soc_nmc"))
-    ref = finals.filter(F.col("scenario_id") == baseline).select(
-        "ride_id", F.col("final_soc_lipo").alias("_ref_lipo"), F.col("final_soc_nmc").alias("_ref_nmc"))
-    return finals.join(ref, "ride_id", "left").select(
+    # Taken from the ride's other rows: a join would run the whole series a second time.
+    ride = Window.partitionBy("ride_id")
+    ref = {c: F.max(F.when(F.col("scenario_id") == baseline, F.col(c))).over(ride) for c in ("final_soc_lipo", "final_soc_nmc")}
+    return finals.select(
         "ride_id", "scenario_id", "final_soc_lipo", "final_soc_nmc",
-        (F.col("final_soc_lipo") - F.col("_ref_lipo")).alias("lipo_vs_standard"),
-        (F.col("final_soc_nmc") - F.col("_ref_nmc")).alias("nmc_vs_standard"))
+        (F.col("final_soc_lipo") - ref["final_soc_lipo"]).alias("lipo_vs_standard"),
+        (F.col("final_soc_nmc") - ref["final_soc_nmc"]).alias("nmc_vs_standard"))
 
 
 def wind_policy_gap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def wind_policy_gap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, cur
     keyed by (ride_id, policy)."""
     wind = start_wind(tracks, weather)
     both = fill_wind(wind, "default").unionByName(fill_wind(wind, "calm"))
-    traj = trajectory(tracks).withColumn("policy", F.explode(F.array(F.lit("default"), F.lit("calm"))))
+    traj = trajectory(tracks, columns=MOTION_COLUMNS).withColumn("policy", F.explode(F.array(F.lit("default"), F.lit("calm"))))
     keys = ["ride_id", "policy"]
     t = wind_exposure(per_sequence(traj, keys, both, ["wind_speed", "wind_direction"]))
     dem = demand(energy.road_load(t))
