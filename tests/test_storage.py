@@ -30,3 +30,10 @@ def test_only_the_needed_columns_are_stored(spark, sf001):
     whole = stored_bytes(spark, jobs.elevation_profile, sf001)
     for job in (jobs.ride_speed, jobs.heading, jobs.slope, jobs.acceleration, jobs.ride_progress):
         assert 0 < stored_bytes(spark, job, sf001) < whole / 4
+
+
+def test_ledgers_store_less_than_a_trajectory(spark, sf001):
+    whole = stored_bytes(spark, jobs.elevation_profile, sf001)
+    assert 0 < stored_bytes(spark, jobs.energy_ledger, sf001) < whole
+    # Five scenarios, each with its own capped rows.
+    assert 0 < stored_bytes(spark, jobs.scenario_final_soc, sf001) < 1.5 * whole
