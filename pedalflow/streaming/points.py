@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pedalflow.operators.trajectory import trajectory
-from pedalflow.plans import summaries
+from pedalflow.operators.ride_figures import trip_figures
 from pedalflow.plans.rides import LEDGER_COLUMNS, standard_ledger
 from pedalflow.session import cut_lineage
 from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks
@@ -50,7 +49,7 @@ def point_feed(spark: SparkSession, landing: str, files_per_trigger: int = 1) ->
 
 def trip_stats_table() -> Derived:
     """Per-ride trip figures (trip_stats) as a derived table."""
-    return TRIP_STATS_SCHEMA, lambda tracks: summaries.trip_stats(trajectory(tracks))
+    return TRIP_STATS_SCHEMA, trip_figures
 
 
 def ledger_table(weather: DataFrame, packs: DataFrame, curves: DataFrame) -> Derived:
