@@ -300,8 +300,8 @@ def ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
     wind = start_wind(tracks, weather)
     traj = trajectory(tracks)
     # The ledger feeds both the CSV export and the summary; materialise it once.
-    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj))
-    export_ledger_csv(spark, ledger.select(*LEDGER_COLUMNS))
+    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj).select(*LEDGER_COLUMNS))
+    export_ledger_csv(spark, ledger)
     summary = write_table(spark, summaries.ride_summary(traj, ledger, fill_wind(wind, "default")), "ride_summary")
     write_table(spark, summaries.ride_report(summary), "ride_report")
     return summary
@@ -509,8 +509,8 @@ def file_ride_analysis(spark: SparkSession, folder: str) -> DataFrame:
     weather = clean_weather(t.weather_hourly)
     wind = start_wind(tracks, weather)
     traj = trajectory(tracks)
-    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj))
-    export_ledger_csv(spark, ledger.select(*LEDGER_COLUMNS), "file_energy_ledger_csv")
+    ledger = cut_lineage(standard_ledger(tracks, weather, t.packs, t.ocv_curves, wind=wind, traj=traj).select(*LEDGER_COLUMNS))
+    export_ledger_csv(spark, ledger, "file_energy_ledger_csv")
     summary = write_table(spark, summaries.ride_summary(traj, ledger, fill_wind(wind, "default")), "file_ride_summary")
     write_table(spark, summaries.ride_report(summary), "file_ride_report")
     return summary
