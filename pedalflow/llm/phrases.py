@@ -7,9 +7,10 @@ in whole arrays, and Spark merges them element by element. The merged stripes gi
 - how often a prefix occurs in all is its own entry in the stripe of the prefix before it;
 - the largest entries that extend a phrase to the right or to the left tell whether a longer phrase stands for it.
 
-Only words and pairs of words that are frequent enough can be part of a frequent phrase. They are counted first, pairs by a
-hash, and marked in a bitmap of fixed largest size that every task gets. Where hashes meet or a bitmap is too small for a
-corpus, rare phrases get through to the merge, which counts them exactly and drops them.
+A phrase is frequent only if all its words, pairs and triples are. These are counted first, pairs and triples by a hash, and
+marked in bitmaps of fixed largest size that every task gets. So the stripes hold few rare phrases, however many of the pairs
+of a large corpus are frequent. Where hashes meet or a bitmap is too small for a corpus, rare phrases get through to the
+merge, which counts them exactly and drops them.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pedalflow.llm.tables import stored
 _STRIPES = "lang string, prefix string, next array<string>, counts array<long>"
 _PAGE_BYTES = 4096  # of a bitmap that Spark builds
 # Odd multipliers that tell the places of a phrase apart in its hash.
-_PLACES = (1, 1_000_003, 69_069)
+_PLACES = (1, 1_000_003, 69_069, 2_654_435)
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BLANKS = np.isin(np.arange(256), list(b" \t"))
@@ -64,7 +65,7 @@ class _Words:
     def hashes(self, at: np.ndarray, length: int) -> np.ndarray:
         """A number for the language and the ``length`` words from each position in ``at``."""
         if self._hashes is None:
-            self._hashes = [np.array([zlib.crc32(w.encode()) for w in table.to_pylist()], np.int64)
+            self._hashes = [np.fromiter(map(zlib.crc32, table.cast(pa.binary()).to_pylist()), np.int64, len(table))
                             for table in (self.langs, self.words)]
         lang, word = self._hashes
         return lang[self.lang[at]] * _PLACES[0] + sum(word[self.codes[at + k]] * _PLACES[k + 1] for k in range(length))
@@ -112,50 +113,50 @@ def _stripes(found: _Words, at: np.ndarray, length: int, arrow: pa.Schema) -> pa
         pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64)))], schema=arrow)
 
 
-def _links(found: _Words, words: np.ndarray) -> np.ndarray:
-    """Whether the word before and each word are of one piece and both marked; one more entry ends the last piece."""
-    linked = np.append(found.goes_on, False)
-    known = _is_marked(words, found.hashes(np.arange(len(found.codes)), 1))
-    linked[1:-1] &= known[1:] & known[:-1]
-    return linked
+def _begins(found: _Words, most: int, marks: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+    """Where the phrases of 1, 2, ... ``most`` words begin that lie in one piece and have only marked parts.
 
+    ``marks`` holds a bitmap for each length that has been counted, from single words on."""
+    ends = np.ones(len(found.codes), bool)
+    for length in range(1, most + 1):
+        if length > 1:
+            ends[1:] &= ends[:-1]
+            ends[:1] = False
+            ends &= found.goes_on
+        begins = np.flatnonzero(ends) - length + 1
+        if length <= len(marks):
+            known = _is_marked(marks[length - 1], found.hashes(begins, length))
+            ends[begins + length - 1] = known
+            begins = begins[known]
+        yield begins
 
-def _pair_hashes(texts: DataFrame, words: np.ndarray) -> DataFrame:
-    """How often the pairs of marked words occur, by their hash."""
+
+def _hash_counts(texts: DataFrame, length: int, marks: Sequence[np.ndarray]) -> DataFrame:
+    """How often the phrases of ``length`` words with only marked parts occur, by their hash."""
 
     def of_portion(rows: pa.RecordBatch) -> pa.RecordBatch:
         found = _Words(rows.column(0), rows.column(1))
-        pairs, counts = np.unique(found.hashes(np.flatnonzero(_links(found, words)) - 1, 2), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "count"])
+        *_, begins = _begins(found, length, marks)
+        hashes, counts = np.unique(found.hashes(begins, length), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["hash", "count"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(of_portion, portions(batch, text=1, at_once=1 << 21))
 
-    return texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
+    return texts.mapInArrow(run, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
 
 
-def _merged(texts: DataFrame, lengths: Sequence[int], words: np.ndarray | None = None,
-            pairs: np.ndarray | None = None) -> DataFrame:
+def _merged(texts: DataFrame, lengths: Sequence[int], marks: Sequence[np.ndarray] = ()) -> DataFrame:
     """Entries ``(lang, prefix, next, count)`` of the merged stripes of prefixes of the given lengths.
 
-    Beyond single words, only phrases of marked words and pairs are counted."""
+    Only phrases with marked parts are counted, as far as there are bitmaps in ``marks``."""
     schema = texts.sparkSession.createDataFrame([], _STRIPES).schema
 
     def of_portion(rows: pa.RecordBatch, arrow: pa.Schema) -> list[pa.RecordBatch]:
         found = _Words(rows.column(0), rows.column(1))
-        every = np.arange(len(found.codes))
-        if words is not None:
-            linked = _links(found, words)
-            second = np.flatnonzero(linked)
-            linked[second] = _is_marked(pairs, found.hashes(second - 1, 2))
-        out = []
-        for length in lengths:
-            at = every
-            for k in range(1, length + 1):
-                at = at[linked[np.minimum(at + k, len(every))]]
-            out.append(_stripes(found, at, length, arrow))
-        return out
+        begins = enumerate(_begins(found, max(lengths) + 1, marks))
+        return [_stripes(found, at, length, arrow) for length, at in begins if length in lengths]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -192,10 +193,11 @@ def mine(docs: DataFrame, least: int = 30, covered_percent: int = 80, top: int =
     words = stored(_merged(texts, [0]), "phrase_words")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     frequent = F.col("count") >= least
-    word_map = _marked(words.filter(frequent), _hash(F.col("lang"), F.col("next")), most_bits)
-    pairs = stored(_pair_hashes(texts, word_map).filter(frequent), "phrase_pairs")
-    pair_map = _marked(pairs, F.col("pair"), most_bits)
-    longer = _merged(texts, [1, 2, 3], word_map, pair_map).filter(frequent)
+    marks = [_marked(words.filter(frequent), _hash(F.col("lang"), F.col("next")), most_bits)]
+    for length in (2, 3):
+        counted = stored(_hash_counts(texts, length, marks).filter(frequent), f"phrases_of_{length}")
+        marks.append(_marked(counted, F.col("hash"), most_bits))
+    longer = _merged(texts, [1, 2, 3], marks).filter(frequent)
     entries = stored(words.filter(frequent).unionByName(longer).select(
         "lang", F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next")).alias("phrase"),
         "prefix", F.col("count").alias("a")), "phrase_stripes")

@@ -65,3 +65,13 @@ def test_a_full_bitmap_changes_nothing(spark):
 def test_no_texts_give_no_phrases(spark):
     assert phrases.mine(frame(spark, []), 1).count() == 0
     assert phrases.mine(frame(spark, [(1, None, None, None, None, None)]), 1).count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_merged(spark, monkeypatch):
+    # Made-up texts: "a b" and "b c" are frequent, "a b c" is rare.
+    rows = [(i, "a b. b c. a b c" if i < 3 else "a b. b c", "en", "s", None, None) for i in range(40)]
+    merged, whole = [], phrases._merged
+    monkeypatch.setattr(phrases, "_merged", lambda *args: merged.append(whole(*args)) or merged[-1])
+    got = phrases.mine(frame(spark, rows), 30).collect()
+    assert sorted(map(tuple, got)) == direct(rows, 30, 80, 2000)
+    assert merged[-1].filter("count < 30").count() == 0
