@@ -22,7 +22,7 @@ from pedalflow.plans.rides import (ENRICHED_COLUMNS, LEDGER_COLUMNS, demand, enr
                                    scenario_series, standard_ledger, start_wind, with_wind)
 from pedalflow.session import cut_lineage, publish, read_table
 from pedalflow.sources.csv_files import rejected_files, track_file_rows
-from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows
+from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks, latest_batch_rows, stored_tracks
 
 KEYS = ["ride_id"]
 
@@ -49,7 +49,7 @@ class Tables:
         if not materialise:
             return self._tracks if self._tracks is not None else clean_tracks(self.track_points)
         if self._tracks is None:
-            self._tracks = cut_lineage(clean_tracks(self.track_points))
+            self._tracks = stored_tracks(self.track_points)
         return self._tracks
 
 
@@ -78,7 +78,7 @@ def _traj(spark, folder):
 
 def _columns(spark, folder, *columns):
     """Some trajectory columns of every clean point; only what they need is computed and stored."""
-    return trajectory(Tables(spark, folder).tracks(materialise=False), columns=columns)
+    return trajectory(Tables(spark, folder).tracks(materialise=False), columns=columns, materialise=False)
 
 
 def _geometry(spark, folder):

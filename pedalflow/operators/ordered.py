@@ -7,7 +7,8 @@ very long ride into a single task, every sequence is cut into chunks of consecut
 neighbouring rows, running sums, values carried forward, the sequence's first row - comes from a small per-chunk
 summary table: one row per chunk, ordered per sequence by a window over that small table, and joined back on
 ``(keys, _chunk)``. The big side of that join is already hash-partitioned on the same key, so only the summary moves.
-Sequences shorter than a chunk (almost all rides) form one chunk and the summary carries nothing.
+Sequences shorter than a chunk (almost all rides) form one chunk and the summary carries nothing. Where the rows say so
+(``_split``), only sequences of several chunks are summarised.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 SEQ = "seq"
 CHUNK = "_chunk"
+SPLIT = "_split"  # true on the rows of sequences that may have more than one chunk
 CHUNK_ROWS_KEY = "spark.pedalflow.chunkRows"
 DEFAULT_CHUNK_ROWS = 1 << 16
 
@@ -34,7 +36,7 @@ def with_chunk(df: DataFrame, chunk_rows: int | None = None) -> DataFrame:
     if CHUNK in df.columns:
         return df
     n = chunk_rows or chunk_rows_of(df)
-    return df.withColumn(CHUNK, F.floor(F.col(SEQ) / F.lit(n)).cast("long"))
+    return df.drop(SPLIT).withColumn(CHUNK, F.floor(F.col(SEQ) / F.lit(n)).cast("long"))
 
 
 def chunk_window(keys: Sequence[str]):
@@ -46,6 +48,11 @@ def _join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
     return df.join(summary.hint("shuffle_hash"), [*keys, CHUNK], "left")
 
 
+def crossing(df: DataFrame) -> DataFrame:
+    """The rows of sequences that may have more than one chunk; all rows, where this is not known."""
+    return df.filter(SPLIT) if SPLIT in df.columns else df
+
+
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
@@ -77,14 +84,14 @@ def neighbours(
     for c, a in after.items():
         for d in range(1, a + 1):
             inner[f"_lead_{c}_{d}"] = F.lead(c, d).over(w)
-    d1 = df.withColumns(
-        {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(Window.partitionBy(*keys, CHUNK)), **inner}
-    )
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = {"_rn": F.row_number().over(w), "_cnt": F.count(F.lit(1)).over(whole)}
+    d1 = df.withColumns({**place, **inner})
 
     cols = sorted(set(before) | set(after))
     # A chunk's own first and last rows always take part: they receive what lies across the boundary.
-    cand = d1.filter((rn <= F.lit(max(na, 1))) | (cnt - rn < F.lit(max(nb, 1)))).select(*keys, CHUNK, SEQ, "_rn", "_cnt",
-                                                                          *[c for c in cols if c != SEQ])
+    edges = crossing(df).withColumns(place).filter((rn <= F.lit(max(na, 1))) | (cnt - rn < F.lit(max(nb, 1))))
+    cand = edges.select(*keys, CHUNK, SEQ, "_rn", "_cnt", *[c for c in cols if c != SEQ])
     wc = Window.partitionBy(*keys).orderBy(SEQ)
     halo_prev = [F.lag(c, d).over(wc).alias(f"_hp_{c}_{d}") for c, b in before.items() for d in range(1, b + 1)]
     halo_next = [F.lead(c, d).over(wc).alias(f"_hn_{c}_{d}") for c, a in after.items() for d in range(1, a + 1)]
@@ -127,6 +134,7 @@ def scan(
     carries: Mapping[str, tuple[Column, Column]] | None = None,
     carries_before: Mapping[str, tuple[Column, Column]] | None = None,
     firsts: Mapping[str, Column] | None = None,
+    split: DataFrame | None = None,
 ) -> DataFrame:
     """Running aggregates along each sequence, in seq order.
 
@@ -136,6 +144,8 @@ def scan(
       struct ``name.v`` so that a null value is carried as null; the struct is null if no such row exists.
     - ``carries_before``: the same over rows strictly before this one.
     - ``firsts[name] = expr``: ``expr`` on the sequence's first row.
+
+    ``split`` may hold the rows of ``df`` whose sequences have several chunks, if they are cheaper to get than from ``df``.
     """
     sums, sums_before = dict(sums or {}), dict(sums_before or {})
     carries, carries_before = dict(carries or {}), dict(carries_before or {})
@@ -154,6 +164,8 @@ def scan(
         inner[f"_in_{name}"] = F.last(F.when(flag, F.struct(v.alias("v"))), ignorenulls=True).over(run)
     for name, (flag, v) in carries_before.items():
         inner[f"_in_{name}"] = F.last(F.when(flag, F.struct(v.alias("v"))), ignorenulls=True).over(prior)
+    if firsts:
+        inner["_in_firstrow"] = F.first(F.struct(*[e.alias(n) for n, e in firsts.items()])).over(run)
     d1 = df.withColumns(inner)
 
     # One summary row per chunk: totals, the last flagged value and the first row.
@@ -164,7 +176,7 @@ def scan(
              for n, (flag, v) in carry_exprs.items()]
     if firsts:
         aggs.append(F.min_by(F.struct(*[e.alias(n) for n, e in firsts.items()]), F.col(SEQ)).alias("_firstrow"))
-    summary = df.groupBy(*keys, CHUNK).agg(*aggs)
+    summary = (crossing(df) if split is None else split).groupBy(*keys, CHUNK).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(CHUNK)
     ws_prior = ws.rowsBetween(Window.unboundedPreceding, -1)
     ws_all = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -180,11 +192,11 @@ def scan(
 
     out = {}
     for n in total_exprs:
-        out[n] = (F.col(f"_off_{n}") + F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))).cast("double")
+        out[n] = (F.coalesce(F.col(f"_off_{n}"), F.lit(0.0)) + F.coalesce(F.col(f"_in_{n}"), F.lit(0.0))).cast("double")
     for n in carry_exprs:
         out[n] = F.coalesce(F.col(f"_in_{n}"), F.col(f"_cin_{n}"))
     for n in firsts:
-        out[n] = F.col(f"_firstrow.{n}")
+        out[n] = F.coalesce("_firstrow", "_in_firstrow")[n]
     helper = [c for c in joined.columns if c.startswith(("_in_", "_off_", "_cin_"))]
     if firsts:
         helper.append("_firstrow")

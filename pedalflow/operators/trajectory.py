@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalflow.functions.geo import EARTH_RADIUS_M, bearing_deg, haversine_m
-from pedalflow.operators.ordered import CHUNK, SEQ, neighbours, per_sequence, scan
+from pedalflow.operators.ordered import CHUNK, SEQ, SPLIT, crossing, neighbours, per_sequence, scan
 from pedalflow.session import cut_lineage
 
 KEYS = ["ride_id"]
@@ -32,10 +32,9 @@ def _mean_present(values: list[Column]) -> Column:
     return F.when(count > 0, total / count)
 
 
-def _hold(name: str, default: Column | None) -> Column:
-    """Value of a carried struct, or ``default`` when nothing has been carried yet."""
-    v = F.col(f"{name}.v")
-    return F.when(F.col(name).isNull(), default).otherwise(v)
+def _held(source: str) -> Column:
+    """``source`` of the latest moving row before this one; 0 if none has moved yet."""
+    return F.when(F.col("_moved").isNull(), F.lit(0.0)).otherwise(F.col(f"_moved.v.{source}"))
 
 
 def point_geometry(tracks: DataFrame, keys: list[str] = KEYS) -> DataFrame:
@@ -96,40 +95,41 @@ def trajectory(tracks: DataFrame, keys: list[str] = KEYS, columns: Sequence[str]
                materialise: bool = True) -> DataFrame:
     """Trajectory columns for every clean point.
 
-    With ``columns``, only these are computed: what they need of each point's neighbours is stored, nothing else. Without,
-    the result has all of them, the input columns, and the internal ``_dh`` (height change from the previous row's smoothed
-    height), ``_first`` (the ride's first row) and ``_chunk``. Every later table reads it several times (per-ride summaries,
-    chunk lists, the ledger), so by default it is stored as well, which also cuts the lineage back to the raw feed."""
-    geometry = point_geometry(tracks, keys)
+    With ``columns``, only these are computed, in one pass if the tracks mark the rides of several chunks. Without, the result has all of them, the input columns, and the internal
+    ``_dh`` (height change from the previous row's smoothed height), ``_first`` (the ride's first row) and ``_chunk``. Later
+    tables read it several times (per-ride summaries, chunk lists, the ledger), so by default it is stored, which also cuts
+    the lineage back to the raw feed."""
     wanted = set(TRAJECTORY_COLUMNS if columns is None else columns)
-    if columns is not None:
-        sources = set().union(*(_SOURCES.get(c, {c}) for c in wanted))
-        geometry = geometry.select(*keys, SEQ, CHUNK, *sorted(sources))
-    # The running scans read the geometry twice (the rows and their per-chunk summary); storing it once keeps the neighbour
-    # windows from running twice. The checkpoint keeps the (ride, chunk) partitioning.
-    g = cut_lineage(geometry)
+    sources = sorted(set().union(*(_SOURCES.get(c, {c}) for c in wanted)))
+
+    def geometry(points: DataFrame) -> DataFrame:
+        found = point_geometry(points, keys)
+        return found if columns is None else found.select(*keys, SEQ, CHUNK, *sources)
+
+    if columns is not None and SPLIT in tracks.columns:
+        g, split = geometry(tracks), geometry(crossing(tracks))
+    else:
+        # The running scans read the geometry twice (the rows and their per-chunk summary); storing it once keeps the
+        # neighbour windows from running twice. The checkpoint keeps the (ride, chunk) partitioning.
+        g, split = cut_lineage(geometry(tracks)), None
     moving, zero = F.col("moving"), F.lit(0.0)
-    sums, carries, before, firsts = {}, {}, {}, {}
+    sums, before, firsts = {}, {}, {}
     if "elapsed_time" in wanted:
         sums["elapsed_time"] = F.col("delta_t")
     if "distance" in wanted:
         sums["_distance_sum"] = F.coalesce(F.col("distance_delta"), zero)
-    if wanted & {"speed", "acceleration"}:
-        carries["_speed_c"] = (moving, F.col("_speed_raw"))
-    if wanted & {"slope_angle", "gradient_percent"}:
-        carries["_slope_c"] = (moving, F.col("_slope_raw"))
-    if "heading" in wanted:
-        carries["_heading_c"] = (moving, F.col("_heading_raw"))
-    if "acceleration" in wanted:
-        before["_prev_speed_c"] = (moving, F.col("_speed_raw"))
+    measured = {"speed": "_speed_raw", "slope_angle": "_slope_raw", "heading": "_heading_raw"}
+    needed = {"speed": {"speed", "acceleration"}, "slope_angle": {"slope_angle", "gradient_percent"}, "heading": {"heading"}}
+    measured = {name: raw for name, raw in measured.items() if wanted & needed[name]}
+    if measured:
+        before["_moved"] = (moving, F.struct(*measured.values()))
     if wanted & {"east", "north"}:
         firsts = {"_lat0": F.col("lat"), "_lon0": F.col("lon")}
-    s = scan(g, keys, sums=sums, carries=carries, carries_before=before, firsts=firsts)
-    held = {name: _hold(carry, zero) for name, carry in (("speed", "_speed_c"), ("slope_angle", "_slope_c"),
-                                                         ("heading", "_heading_c")) if carry in carries}
-    s = s.withColumns(held) if held else s
+    s = scan(g, keys, sums=sums, carries_before=before, firsts=firsts, split=split)
+    if measured:
+        s = s.withColumns({name: F.when(moving, F.col(raw)).otherwise(_held(raw)) for name, raw in measured.items()})
     derived = {
-        "acceleration": lambda: F.when(moving, (F.col("speed") - _hold("_prev_speed_c", zero)) / F.col("delta_t")).otherwise(zero),
+        "acceleration": lambda: F.when(moving, (F.col("speed") - _held("_speed_raw")) / F.col("delta_t")).otherwise(zero),
         "gradient_percent": lambda: F.lit(100.0) * F.tan("slope_angle"),
         "distance": lambda: F.when(F.col("distance_delta").isNotNull(), F.col("_distance_sum")),
         "east": lambda: local_metres()[0],
@@ -137,8 +137,9 @@ def trajectory(tracks: DataFrame, keys: list[str] = KEYS, columns: Sequence[str]
     }
     s = s.withColumns({name: column() for name, column in derived.items() if name in wanted})
     if columns is not None:
-        return s.select(*keys, SEQ, *columns)
-    s = s.drop(*carries, *before, *firsts, "_distance_sum", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
+        s = s.select(*keys, SEQ, *columns)
+    else:
+        s = s.drop(*before, *firsts, "_distance_sum", "_speed_raw", "_slope_raw", "_heading_raw", "_ele_smoothed_prev")
     return cut_lineage(s) if materialise else s
 
 

@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pedalflow import jobs
+from pedalflow.operators.ordered import CHUNK, SPLIT, crossing, scan
 from pedalflow.session import checkpoint_dir
+from pedalflow.sources.points import stored_tracks
 
 
 def stored_bytes(spark, job, folder):
@@ -37,3 +40,16 @@ def test_ledgers_store_less_than_a_trajectory(spark, sf001):
     assert 0 < stored_bytes(spark, jobs.energy_ledger, sf001) < whole
     # Five scenarios, each with its own capped rows.
     assert 0 < stored_bytes(spark, jobs.scenario_final_soc, sf001) < 1.5 * whole
+
+
+def test_only_rides_of_several_chunks_are_summarised(spark):
+    points = spark.range(200_000).selectExpr(
+        "IF(id < 100000, 1, id) ride_id", "IF(id < 100000, id, 0L) seq", "1L bike_id", "1L batch_id",
+        "timestamp_seconds(id) timestamp", "timestamp_seconds(id) received_at", "48D lat", "11D lon", "100D ele")
+    tracks = stored_tracks(points)
+    assert [r.ride_id for r in crossing(tracks).select("ride_id").distinct().collect()] == [1]
+    counted = scan(tracks, ["ride_id"], sums={"n": F.lit(1.0)}, firsts={"from": F.col("timestamp")})
+    assert counted.filter("n <> seq + 1").count() == 0
+    assert counted.filter("ride_id = 1 AND unix_seconds(from) <> 0").count() == 0
+    assert counted.filter("ride_id <> 1 AND from <> timestamp").count() == 0
+    assert tracks.filter(F.col(CHUNK) > 0).count() == 100_000 - 65_536 and SPLIT in tracks.columns
