@@ -85,17 +85,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     The checkpoint job is planned without adaptive execution: an adaptively planned checkpoint forgets how its rows
     are partitioned, while a statically planned one keeps its hash partitioning, so later windows, aggregations and
     joins on the same keys (ride and chunk) read the checkpoint without another exchange. Skew is handled by the
-    chunking of long rides, not by adaptive re-planning. The setting is restored afterwards.
+    chunking of long rides, not by adaptive re-planning.
+
+    Long expressions over many columns can make generated methods of more than 8,000 bytes, which HotSpot never compiles but
+    interprets, several times slower. For this job Spark splits them instead. Both settings are restored afterwards.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.hugeMethodLimit": "8000"}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         return df.checkpoint(eager=True)
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pedalflow import jobs
 from pedalflow.operators.ordered import CHUNK, SPLIT, crossing, scan
-from pedalflow.session import checkpoint_dir
+from pedalflow.session import checkpoint_dir, cut_lineage
 from pedalflow.sources.points import stored_tracks
 
 
@@ -53,3 +53,18 @@ def test_only_rides_of_several_chunks_are_summarised(spark):
     assert counted.filter("ride_id = 1 AND unix_seconds(from) <> 0").count() == 0
     assert counted.filter("ride_id <> 1 AND from <> timestamp").count() == 0
     assert tracks.filter(F.col(CHUNK) > 0).count() == 100_000 - 65_536 and SPLIT in tracks.columns
+
+
+def test_stored_steps_are_compiled(spark):
+    """HotSpot interprets methods above 8,000 bytes; the step must ask Spark to split them, and restore the setting."""
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before, seen = spark.conf.get(key), []
+
+    class Watched:
+        sparkSession = spark
+
+        def checkpoint(self, eager):
+            seen.append(spark.conf.get(key))
+
+    cut_lineage(Watched())
+    assert seen == ["8000"] and spark.conf.get(key) == before
