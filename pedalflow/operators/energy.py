@@ -42,6 +42,9 @@ MAX_PASSES_PER_ROUND = 64
 ROUND_LIMIT = 10_000
 TOLERANCE_AH = 1e-12
 
+# What the ledger needs of every row, beside the sequence's keys and seq.
+DEMAND_COLUMNS = ["delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
+
 
 def _lit(x) -> Column:
     return x if isinstance(x, Column) else F.lit(float(x))
@@ -144,13 +147,15 @@ def _round_summary(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _settle(state: DataFrame, keys: Sequence[str], book: PackBook) -> DataFrame:
-    """Per chunk the charge drawn before it (``_off``) and the currents of its turning points in order (``_currents``).
+    """Per chunk the charge drawn before it (``_off``) and its turning points in order: their currents (``_currents``) and
+    what they have drawn together so far (``_drawn``).
 
     Each round runs window passes per chunk with the chunk offsets fixed, then updates the offsets from a per-chunk
     summary; settled sequences leave the loop, and the rest continue from their current state with more passes per round,
     until every sequence has settled. Every round's state and summary are written to the checkpoint folder, so a lost
     executor recomputes at most one round."""
     done = []
+    drawn = F.sum("_u").over(chunk_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     passes = FIRST_ROUND_PASSES
     for _ in range(ROUND_LIMIT):
         for _ in range(passes - 1):
@@ -158,7 +163,7 @@ def _settle(state: DataFrame, keys: Sequence[str], book: PackBook) -> DataFrame:
         state = cut_lineage(_pass(state, keys, book, final=True))
         summary = cut_lineage(_round_summary(state, keys))
         judged = state.join(summary.hint("shuffle_hash"), [*keys, CHUNK], "left")
-        done.append(judged.filter(F.col("_settled")).select(*keys, CHUNK, SEQ, "_off", "_c"))
+        done.append(judged.filter(F.col("_settled")).select(*keys, CHUNK, SEQ, "_off", "_c", drawn.alias("_sum")))
         left = summary.filter(~F.col("_settled")).agg(F.count(F.lit(1)).alias("n"), F.max("_du").alias("du")).first()
         if left["n"] == 0:
             break
@@ -172,8 +177,8 @@ def _settle(state: DataFrame, keys: Sequence[str], book: PackBook) -> DataFrame:
     for part in done[1:]:
         out = out.unionByName(part)
     return out.groupBy(*keys, CHUNK).agg(
-        F.first("_off").alias("_off"), F.array_sort(F.collect_list(F.struct(SEQ, "_c"))).alias("_solved")
-    ).select(*keys, CHUNK, "_off", F.col("_solved._c").alias("_currents"))
+        F.first("_off").alias("_off"), F.array_sort(F.collect_list(F.struct(SEQ, "_c", "_sum"))).alias("_solved")
+    ).select(*keys, CHUNK, "_off", F.col("_solved._c").alias("_currents"), F.col("_solved._sum").alias("_drawn"))
 
 
 def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -184,11 +189,11 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
 
     Only capped rows depend on the charge before them; all others draw what they demand. So only the turning points of a
     sequence are stored and iterated: its capped rows, each with what the uncapped rows before it draw, and the last row
-    of every chunk, which completes the chunk's total. Their currents then go back to the rows as one array per chunk, and
-    the rows themselves are never stored.
+    of every chunk, which completes the chunk's total. Their currents and charges then go back to the rows as arrays, two
+    per chunk, and the rows themselves are never stored.
     """
     book = PackBook.of(packs)
-    base = [*keys, SEQ, CHUNK, "delta_t", "raw_power", "raw_current", "speed", "_first", "_lead_pack"]
+    base = [*keys, SEQ, CHUNK, *DEMAND_COLUMNS]
     rows = with_chunk(df).select(*base, *[c for c in carry if c not in base])
     capped = F.coalesce((F.col("raw_power") > MAX_POWER) & (F.col("speed") > 0), F.lit(False))
     w = chunk_window(keys)
@@ -201,12 +206,12 @@ def solve_ledger(df: DataFrame, keys: Sequence[str], packs: DataFrame, carry: Se
         {"_off": F.lit(0.0), "_u": usage_ah(F.col("raw_current"), F.col("_first"))}), keys, book)
     # Rows are spread by the first key and the chunk; with the arrays spread alike, only these few move.
     solved = cut_lineage(solved.repartition(keys[0], CHUNK))
-    rows = rows.withColumns({"_capped": capped, "_nth": F.count_if(capped).over(run).cast("int")})
-    rows = rows.join(solved.hint("shuffle_hash"), [*keys, CHUNK], "left").withColumn(
-        "_c", F.when(F.col("_capped"), F.get("_currents", F.col("_nth") - 1)).otherwise(F.col("raw_current")))
-    rows = rows.drop("_currents", "_capped", "_nth")
-    drawn = F.sum(usage_ah(F.col("_c"), F.col("_first"))).over(run)
-    return rows.withColumn("_a", F.col("_off") + drawn).drop("_off", CHUNK)
+    rows = rows.withColumns({"_nth": F.count_if(capped).over(run).cast("int") - 1,
+                             "_free": F.coalesce(F.sum(free).over(run), F.lit(0.0))})
+    rows = rows.join(solved.hint("shuffle_hash"), [*keys, CHUNK], "left").withColumns({
+        "_c": F.when(capped, F.get("_currents", F.col("_nth"))).otherwise(F.col("raw_current")),
+        "_a": F.col("_off") + F.col("_free") + F.coalesce(F.get("_drawn", F.col("_nth")), F.lit(0.0))})
+    return rows.drop("_currents", "_drawn", "_nth", "_free", "_off", CHUNK)
 
 
 def pack_state(a: Column, s0: Column, capacity: Column) -> Column:
