@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from pedalflow.functions.params import PackBook, checked_broadcast, packs_with_curves
 from pedalflow.operators import energy
-from pedalflow.operators.ordered import per_sequence
+from pedalflow.operators.ordered import CHUNK, SEQ, SPLIT, per_sequence
 from pedalflow.operators.trajectory import MOTION_COLUMNS, ride_starts, trajectory
 from pedalflow.operators.wind import fill_wind, wind_exposure
 from pedalflow.plans.rides import demand, enriched, standard_ledger, start_wind, two_pack_ledger, with_wind
+from pedalflow.session import cut_lineage
 
 KEYS = ["ride_id"]
 
@@ -77,7 +78,7 @@ def fleet_demand(tracks: DataFrame, weather: DataFrame, params: DataFrame, loads
     if loads is not None:
         own = own.join(loads, "ride_id")
         load = {c: F.col(c) for c in loads.columns if c != "ride_id"}
-    rows = with_wind(traj if traj is not None else trajectory(tracks, columns=MOTION_COLUMNS),
+    rows = with_wind(traj if traj is not None else trajectory(tracks, columns=MOTION_COLUMNS, materialise=False),
                      wind if wind is not None else start_wind(tracks, weather), "default")
     rows = (per_sequence(rows, KEYS, own, [c for c in own.columns if c != "ride_id"])
             .filter(F.col("_lead_pack").isNotNull()))
@@ -93,7 +94,9 @@ def fleet_ledger(tracks: DataFrame, weather: DataFrame, rides: DataFrame, bikes:
     Returns (ledger, quarantine); quarantined rides have no ledger rows."""
     params = ride_parameters(tracks, rides, bikes, packs)
     book = PackBook(packs_with_curves(packs, curves))
-    solved = energy.solve_ledger(fleet_demand(tracks, weather, params, loads, wind), KEYS, book, carry=extra)
+    columns = dict.fromkeys([*KEYS, SEQ, CHUNK, *energy.DEMAND_COLUMNS, *extra])
+    rows = cut_lineage(fleet_demand(tracks, weather, params, loads, wind).select(*columns))  # the ledger reads them twice
+    solved = energy.solve_ledger(rows, KEYS, book, carry=extra)
     out = energy.ledger_columns(solved, book, {"own": "_lead_pack"})
     ledger = out.filter(~F.col("_first")).select(
         "ride_id", "seq", F.col("_lead_pack").alias("pack_id"), "power", "motor_current",
@@ -142,7 +145,8 @@ def wind_policy_gap(tracks: DataFrame, weather: DataFrame, packs: DataFrame, cur
     keyed by (ride_id, policy)."""
     wind = start_wind(tracks, weather)
     both = fill_wind(wind, "default").unionByName(fill_wind(wind, "calm"))
-    traj = trajectory(tracks, columns=MOTION_COLUMNS).withColumn("policy", F.explode(F.array(F.lit("default"), F.lit("calm"))))
+    motion = trajectory(tracks.drop(SPLIT), columns=MOTION_COLUMNS, materialise=False)
+    traj = motion.withColumn("policy", F.explode(F.array(F.lit("default"), F.lit("calm"))))
     keys = ["ride_id", "policy"]
     t = wind_exposure(per_sequence(traj, keys, both, ["wind_speed", "wind_direction"]))
     dem = demand(energy.road_load(t))
