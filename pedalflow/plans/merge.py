@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalflow.operators.ordered import per_sequence
+from pedalflow.functions.params import checked_broadcast
 from pedalflow.plans.rides import ride_summaries
 from pedalflow.plans.summaries import SUMMARY_COLUMNS
 from pedalflow.session import cut_lineage
-from pedalflow.sources.points import clean_tracks
+from pedalflow.sources.points import RIDE_LIST_LIMIT, clean_tracks, stored_tracks
 from pedalflow.streaming.results import RideResults
 
 FINGERPRINT = ["fp_batch", "fp_points", "fp_hash"]
@@ -43,8 +43,7 @@ class SummaryTarget:
     def merge(self, points: DataFrame, weather: DataFrame, packs: DataFrame, curves: DataFrame) -> int:
         """Merge the summaries of new or changed rides of ``points`` (track_points rows); returns how many rides
         were written."""
-        clean = cut_lineage(clean_tracks(points, keep_batch=True))
-        incoming = ride_fingerprints(clean)
+        incoming = ride_fingerprints(clean_tracks(points, keep_batch=True))
         stored = self.table.read().select("ride_id", *[F.col(c).alias(f"_old_{c}") for c in FINGERPRINT])
         same = F.lit(True)
         for c in FINGERPRINT:
@@ -54,8 +53,9 @@ class SummaryTarget:
         changed = cut_lineage(changed)
         count = changed.count()
         if count:
-            marked = per_sequence(clean, ["ride_id"], changed.withColumn("_changed", F.lit(True)), ["_changed"])
-            tracks = cut_lineage(marked.filter("_changed").drop("_changed", "batch_id"))
+            # Only the points of these rides are stored; those of all others are dropped as they are read.
+            listed = checked_broadcast(changed.select("ride_id"), RIDE_LIST_LIMIT)
+            tracks = stored_tracks(points.join(listed, "ride_id", "left_semi"))
             rows = ride_summaries(tracks, weather, packs, curves).join(changed, "ride_id")
             self.table.replace(changed, rows)
         return count
