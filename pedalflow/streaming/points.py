@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pedalflow.functions.params import checked_broadcast
 from pedalflow.operators.ride_figures import trip_figures
 from pedalflow.plans.rides import LEDGER_COLUMNS, standard_ledger
 from pedalflow.session import cut_lineage
-from pedalflow.sources.points import TRACK_COLUMNS, clean_tracks
+from pedalflow.sources.points import RIDE_LIST_LIMIT, TRACK_COLUMNS, clean_tracks, stored_tracks
 from pedalflow.streaming.results import BUCKET, RideResults, with_bucket
 
 # Columns of the raw point feed (the track_points table).
@@ -29,7 +30,8 @@ POINT_SCHEMA = ("ride_id long, seq long, bike_id long, batch_id long, timestamp
                 "lat double, lon double, ele double")
 STORED_SCHEMA = ("ride_id long, seq long, bike_id long, batch_id long, timestamp timestamp, lat double, lon double, "
                  "ele double")
-# Tasks that share a bucket when it is written, and consecutive rows of a long ride that one of them takes.
+# Tasks that at most share a bucket when it is written, and consecutive rows of a long ride that one of them takes. Rides
+# shorter than that go to one task per bucket, so that a micro-batch adds few files.
 WRITERS_PER_BUCKET = 16
 PART_ROWS = 1 << 16
 TRIP_STATS_SCHEMA = ("ride_id long, point_count long, distance_km double, duration_s double, avg_speed_kmh double, "
@@ -76,18 +78,18 @@ class PointTables:
     def merge(self, points: DataFrame) -> None:
         """Add one batch of raw points (track_points columns) and bring the derived tables up to date."""
         new = with_bucket(points.select(*StructType.fromDDL(STORED_SCHEMA).fieldNames()), self.buckets)
-        if self.derived:
-            new = cut_lineage(new)
-        writer = F.pmod(F.xxhash64("ride_id", F.floor(F.col("seq") / PART_ROWS)), F.lit(WRITERS_PER_BUCKET))
+        writer = F.pmod(F.floor(F.col("seq") / PART_ROWS), F.lit(WRITERS_PER_BUCKET))
         new.repartition(BUCKET, writer).write.mode("append").partitionBy(BUCKET).parquet(f"{self.root}/points")
         if not self.derived:
             return
-        buckets = [r[0] for r in new.select(BUCKET).distinct().collect()]
+        rides = cut_lineage(new.select("ride_id", BUCKET).distinct())
+        buckets = [r[0] for r in rides.select(BUCKET).distinct().collect()]
         if not buckets:
             return
-        rides = new.select("ride_id").distinct()
-        stored = self._points().filter(F.col(BUCKET).isin(buckets)).join(rides, "ride_id", "left_semi").drop(BUCKET)
-        current = cut_lineage(clean_tracks(stored))
+        # Points of other rides are dropped as they are read, before any of them is sent to another task.
+        listed = checked_broadcast(rides.select("ride_id"), RIDE_LIST_LIMIT)
+        stored = self._points().filter(F.col(BUCKET).isin(buckets)).join(listed, "ride_id", "left_semi").drop(BUCKET)
+        current = stored_tracks(stored)
         for table, fn in self.derived.values():
             table.replace(rides, fn(current))
 

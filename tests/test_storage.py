@@ -9,6 +9,7 @@ from pedalflow import jobs
 from pedalflow.operators.ordered import CHUNK, SPLIT, crossing, scan
 from pedalflow.session import checkpoint_dir, cut_lineage
 from pedalflow.sources.points import stored_tracks
+from pedalflow.streaming.points import POINT_SCHEMA, PointTables
 
 
 def stored_bytes(spark, job, folder):
@@ -68,3 +69,13 @@ def test_stored_steps_are_compiled(spark):
 
     cut_lineage(Watched())
     assert seen == ["8000"] and spark.conf.get(key) == before
+
+
+def test_a_batch_of_short_rides_adds_one_file_per_bucket(spark, tmp_path):
+    tables = PointTables(spark, str(tmp_path), buckets=3)
+    points = spark.range(3000).selectExpr(
+        "id % 100 ride_id", "id seq", "1L bike_id", "1L batch_id", "timestamp_seconds(id) timestamp",
+        "timestamp_seconds(id) received_at", "48D lat", "11D lon", "100D ele")
+    tables.merge(points.select(*[c.split()[0] for c in POINT_SCHEMA.split(", ")]))
+    assert len(list(tmp_path.glob("points/bucket=*/*.parquet"))) == 3
+    assert tables.read("tracks").count() == 3000
