@@ -10,7 +10,8 @@ word without a symbol of its own gets its expected counts by state as well, in a
 tell how much likelier than its class share the word is in each state.
 
 Scoring runs the scaled forward recursion over each whole text, which gives its exact likelihood. Texts are scored in groups of
-bounded size, and every word of that table is sent once to each group that needs it.
+bounded size, and every word of that table is sent once to each group that needs it. The groups are dealt into a few parts
+that are scored in turn, so that the disk holds only one part of what is sent.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +30,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pedalflow.llm.tables import stored
+from pedalflow.llm.tables import brief_shuffles, stored
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _CLASSES = 256
 _RUN = 128
 _SHARE = 32_767  # a word's shares by state are stored as whole numbers up to this
 _END = b""  # no word is empty
+_PARTS = 3  # the texts are scored in so many parts, one after the other
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -41,12 +45,11 @@ def _words(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), _END]
 
 
-def _hash(word: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
-
-
-def _class(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % _CLASSES
+def _identified(words: Collection[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and class of every word."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    tails = np.fromiter((zlib.crc32(w[-2:]) for w in words), np.int64, len(words))
+    return (hashes ^ np.uint64(1 << 63)).view(np.int64), tails % _CLASSES
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -56,9 +59,9 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
         counts: Counter = Counter()
 
         def rows():
-            out = pa.RecordBatch.from_arrays(
-                [pa.array([_hash(w) for w in counts], pa.int64()), pa.array([_class(w) for w in counts], pa.int32()),
-                 pa.array(counts.values(), pa.int64())], names=["word", "class", "n"])
+            hashes, classes = _identified(counts)
+            out = pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(classes.astype(np.int32)),
+                                              pa.array(counts.values(), pa.int64())], names=["word", "class", "n"])
             counts.clear()
             return out
 
@@ -103,26 +106,31 @@ def _lexicon(vocabulary: DataFrame, own_symbols: int) -> _Lexicon:
                     len(own) + _CLASSES, mass, tokens, distinct, share / share.sum())
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class _Reader:
     """Turns texts into symbols; remembers the words it has met."""
 
     def __init__(self, lexicon: _Lexicon):
         self.lexicon = lexicon
-        self.index: dict[bytes, int] = {}
+        self.index = _Numbers()
         self.table = np.zeros((0, 2))  # symbol, log10(count + 1) of words with their own
         self.hashes = np.zeros(0, np.int64)
 
-    def learn(self, texts: list[list[bytes]]):
+    def read(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The places of each text's words in ``table`` and ``hashes``."""
         if len(self.index) > 200_000:
             self.__init__(self.lexicon)
         lex = self.lexicon
-        new = list(set().union(*texts).difference(self.index))
-        if not new:
-            return
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-        hashes = np.fromiter(map(_hash, new), np.int64, len(new))
-        classes = np.fromiter(map(_class, new), np.int64, len(new))
-        symbol, count = lex.symbols - _CLASSES + classes, np.zeros(len(new))
+        places = [np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)) for words in texts]
+        hashes, classes = _identified(list(islice(self.index, len(self.hashes), None)))
+        symbol, count = lex.symbols - _CLASSES + classes, np.zeros(len(hashes))
         if len(lex.word):
             at = np.minimum(np.searchsorted(lex.word, hashes), len(lex.word) - 1)
             found = lex.word[at] == hashes
@@ -130,6 +138,7 @@ class _Reader:
             count = np.where(found, np.log10(lex.n[at] + 1.0), 0.0)
         self.table = np.concatenate([self.table, np.stack([symbol, count], axis=1)])
         self.hashes = np.concatenate([self.hashes, hashes])
+        return places
 
 
 def _symbols(text: Column, lexicon: _Lexicon) -> Column:
@@ -141,10 +150,7 @@ def _symbols(text: Column, lexicon: _Lexicon) -> Column:
         kinds = (pa.binary(), pa.float64(), pa.list_(pa.int64()))
         out: list[list] = [[] for _ in kinds]
         for start in range(0, len(column), 2000):
-            texts = [_words(t.as_py()) for t in column.slice(start, 2000)]
-            reader.learn(texts)
-            for words in texts:
-                at = np.fromiter(map(reader.index.__getitem__, words), np.int64, len(words))
+            for at in reader.read([_words(t.as_py()) for t in column.slice(start, 2000)]):
                 rows = reader.table[at]
                 classed = rows[:, 0] >= lexicon.symbols - _CLASSES
                 for values, x in zip(out, (rows[:, 0].astype("<u2").tobytes(), rows[:, 1].sum(), reader.hashes[at[classed]])):
@@ -169,28 +175,50 @@ def _initial(lexicon: _Lexicon, states: int) -> HiddenMarkovModel:
     return HiddenMarkovModel(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
 
 
+def _longer(sizes: np.ndarray, length: int) -> list[int]:
+    """How many of the sizes, which fall, are above 0, 1, ... ``length`` - 1."""
+    return np.searchsorted(-sizes, -np.arange(length), side="left").tolist()
+
+
+def _pairs(states: int) -> list[np.ndarray]:
+    """Products of rows with all of these, in turn, put each row's sum in all its columns.
+
+    They add two columns at a time. For short rows this is much faster than a sum along the row and broadcasting it.
+    """
+    found, width = [], states
+    while width > 2:
+        found.append((np.arange(width)[:, None] // 2 == np.arange((width + 1) // 2)).astype(np.float32))
+        width = (width + 1) // 2
+    return [*found, np.ones((width, states), np.float32)]
+
+
 def _posteriors(runs: np.ndarray, sizes: np.ndarray, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each state at every place of a block of runs (place, run, state), and the expected moves."""
     n, length = runs.shape
     states = len(model.start)
-    moves, emits = model.moves.astype(np.float32), model.emits.astype(np.float32)
-    forward = np.empty((length, n, states), np.float32)
-    scale = np.ones((length, n, 1), np.float32)
-    on = np.arange(length)[:, None, None] < sizes[None, :, None]
+    moves = model.moves.astype(np.float32)
+    seen = model.emits.astype(np.float32).take(runs.T, axis=0)
+    forward, scale = np.empty_like(seen), np.empty_like(seen)
+    pairs = _pairs(states)
     state = np.broadcast_to(model.start.astype(np.float32), (n, states))
     for t in range(length):
-        state = (state if t == 0 else state @ moves) * emits[runs[:, t]]
-        scale[t] = np.maximum(state.sum(axis=1, keepdims=True), 1e-30)
-        state = forward[t] = state / scale[t]
+        state = (state if t == 0 else state @ moves) * seen[t]
+        scale[t] = np.maximum(reduce(np.matmul, pairs, state), 1e-30)
+        state = np.divide(state, scale[t], out=forward[t])
+    by_size = np.argsort(-sizes, kind="stable")
+    reach = _longer(sizes[by_size], length)
     back = np.ones((n, states), np.float32)
     crossed = np.zeros((states, states))
     for t in range(length - 1, 0, -1):
-        back = np.where(on[t], back, 1)
-        ahead = np.where(on[t], emits[runs[:, t]] * back / scale[t], 0)
+        ended = by_size[reach[t]:]
+        ahead = seen[t] * back / scale[t]
+        ahead[ended] = 0
         crossed += forward[t - 1].T @ ahead
-        forward[t] *= np.where(on[t], back, 0)
-        back = np.where(on[t], ahead @ moves.T, 1)
-    forward[0] *= back * on[0]
+        forward[t] *= back
+        forward[t, ended] = 0
+        back = ahead @ moves.T
+        back[ended] = 1
+    forward[0] *= back
     return forward, crossed * model.moves
 
 
@@ -228,8 +256,9 @@ def _round(texts: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> Hid
                                          names=["item", *(f"s{s}" for s in range(states))])
 
     schema = "item long, " + ", ".join(f"s{s} double" for s in range(states))
-    sums = (texts.select("symbols").mapInArrow(run, schema).groupBy("item")
-            .agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(states)]).toPandas())
+    with brief_shuffles(texts.sparkSession):
+        sums = (texts.select("symbols").mapInArrow(run, schema).groupBy("item")
+                .agg(*[F.sum(f"s{s}").alias(f"s{s}") for s in range(states)]).toPandas())
     total = np.zeros((lexicon.symbols + states + 1, states))
     total[sums["item"]] = sums.drop(columns="item")
     emits = total[:lexicon.symbols] + lexicon.unigram[:, None] * 100  # a state needs evidence to leave the average
@@ -287,18 +316,19 @@ def log_likelihood(texts: list[np.ndarray], model: HiddenMarkovModel, factors: n
     """
     sizes = np.array([len(t) for t in texts])
     order = np.argsort(-sizes, kind="stable")
-    flat, first = np.concatenate([texts[i] for i in order]).astype(np.int64), np.cumsum(sizes[order]) - sizes[order]
+    flat, first = np.concatenate([texts[i] for i in order]), np.cumsum(sizes[order]) - sizes[order]
     by = None if factor is None else np.concatenate([factor[i] for i in order])
-    active = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")
     total = np.zeros(len(texts))
-    state = np.broadcast_to(model.start, (len(texts), len(model.start)))
-    for t, n in enumerate(active.tolist()):
-        state = (state[:n] if t == 0 else state[:n] @ model.moves) * model.emits[flat[first[:n] + t]]
+    every = np.ones((len(model.start), len(model.start)))  # a product with it puts a row's sum in all its columns
+    state = model.start
+    for t, n in enumerate(_longer(sizes[order], sizes.max())):
+        at = first[:n] + t
+        state = model.emits.take(flat[at], axis=0) * (state if t == 0 else state[:n] @ model.moves)
         if by is not None:
-            state = state * factors[by[first[:n] + t]]
-        scale = state.sum(axis=1)
-        total[:n] += np.log10(scale)
-        state = state / scale[:, None]
+            state *= factors.take(by[at], axis=0)
+        scale = state @ every
+        total[:n] += np.log10(scale[:, 0])
+        state /= scale
     out = np.empty(len(texts))
     out[order] = total
     return out
@@ -319,14 +349,15 @@ def _needed_words(texts: DataFrame) -> DataFrame:
     return texts.select("group", "classed").mapInArrow(run, "group long, word long")
 
 
-def _figures(texts: DataFrame, words: DataFrame, model: HiddenMarkovModel, lexicon: _Lexicon) -> DataFrame:
+def _figures(texts: DataFrame, words: DataFrame, of_class: np.ndarray, model: HiddenMarkovModel,
+             lexicon: _Lexicon) -> DataFrame:
     """``row``, ``n_tokens``, ``n_known``, ``counts`` (sum of log10(count + 1)) and ``likelihood`` of every text.
 
     A word counts once more than it occurs, in each state by the state's share in the class. So in every state the words of
     a class, an unseen one included, still share the class's whole probability.
     """
     first, states = lexicon.symbols - _CLASSES, len(model.start)
-    of_class, mass = _class_states(words, states), np.log10(lexicon.mass)
+    mass = np.log10(lexicon.mass)
 
     def score_group(texts_: pa.Table, known: pa.Table) -> pa.Table:
         hashes, one = np.unique(known["word"].to_numpy(), return_index=True)
@@ -337,25 +368,22 @@ def _figures(texts: DataFrame, words: DataFrame, model: HiddenMarkovModel, lexic
         factors = np.ones((len(hashes) + 1, states))
         factors[1:] += n[:, None] * np.where(base > 0, shares / np.maximum(base, 1e-300), 1)
         counts = np.append(0.0, np.log10(n + 1))
-        out = []
-        for start in range(0, texts_.num_rows, 1000):
-            part = texts_.slice(start, 1000).combine_chunks()
-            symbols = [np.frombuffer(t.as_py(), "<u2") for t in part["symbols"]]
-            sizes = np.array([len(t) for t in symbols])
-            flat, text = np.concatenate(symbols).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-            at = np.flatnonzero(flat >= first)
-            own = part["classed"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            factor = np.zeros(len(flat), np.int64)
-            if len(hashes):
-                place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-                factor[at] = np.where(hashes[place] == own, place + 1, 0)
-            likelihood = log_likelihood(symbols, model, factors, np.split(factor, np.cumsum(sizes)[:-1]))
-            likelihood -= np.bincount(text[at], mass[flat[at] - first], len(sizes))
-            unseen = np.bincount(text[at], factor[at] == 0, len(sizes)).astype(np.int64)
-            out.append(pa.table([part["row"], pa.array(sizes), pa.array(sizes - unseen),
-                                 pa.array(part["counts"].to_numpy() + np.bincount(text, counts[factor], len(sizes))),
-                                 pa.array(likelihood)], names=["row", "n_tokens", "n_known", "counts", "likelihood"]))
-        return pa.concat_tables(out)
+        # The whole group at once: the recursion takes as many steps as its longest text has tokens.
+        symbols = [np.frombuffer(t.as_py(), "<u2") for t in texts_["symbols"]]
+        sizes = np.array([len(t) for t in symbols])
+        flat, text = np.concatenate(symbols), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        at = np.flatnonzero(flat >= first)
+        factor = np.zeros(len(flat), np.int32)
+        if len(hashes):
+            own = texts_["classed"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+            place = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
+            factor[at] = np.where(hashes[place] == own, place + 1, 0)
+        likelihood = log_likelihood(symbols, model, factors, np.split(factor, np.cumsum(sizes)[:-1]))
+        likelihood -= np.bincount(text[at], mass[flat[at] - first], len(sizes))
+        unseen = np.bincount(text[at], factor[at] == 0, len(sizes)).astype(np.int64)
+        return pa.table([texts_["row"], pa.array(sizes), pa.array(sizes - unseen),
+                         pa.array(texts_["counts"].to_numpy() + np.bincount(text[at], counts[factor[at]], len(sizes))),
+                         pa.array(likelihood)], names=["row", "n_tokens", "n_known", "counts", "likelihood"])
 
     found = _needed_words(texts).join(words, "word").groupBy("group")
     return texts.select("group", "row", "symbols", "counts", "classed").groupBy("group").cogroup(found).applyInArrow(
@@ -377,7 +405,8 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
     """
     kept = [c for c in docs.columns if c not in (text, "n_tokens", "n_known", "train_tokens", "base_score", "score")]
     vocabulary = stored(count_words(docs.filter(trains), text), "word_counts")
-    lexicon = _lexicon(vocabulary, own_symbols)
+    with brief_shuffles(docs.sparkSession):
+        lexicon = _lexicon(vocabulary, own_symbols)
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(trains, F.lit(False)).alias("trains"),
                               (F.struct(*kept) if kept else F.lit(None).cast("int")).alias("kept"),
                               _symbols(F.col(text), lexicon).alias("text")), "word_symbols")
@@ -391,8 +420,13 @@ def score(docs: DataFrame, trains: Column, states: int = 8, rounds: int = 6, own
         model = _round(trained, model, lexicon)
 
     words = stored(_word_states(trained, vocabulary, model, lexicon), "word_states")
+    with brief_shuffles(docs.sparkSession):
+        of_class = _class_states(words, states)
+    # What the groups of a part are sent leaves the disk before the next part begins.
+    parts = [texts.filter(F.expr(f"pmod(shiftright(row, 12), {_PARTS}) = {part}")) for part in range(_PARTS)]
+    figures = reduce(DataFrame.union, [stored(_figures(part, words, of_class, model, lexicon), "text_figures") for part in parts])
     unseen = math.log10(lexicon.tokens + lexicon.distinct + 1)
-    return (rows.select("row", "kept").join(_figures(texts, words, model, lexicon), "row")
+    return (rows.select("row", "kept").join(figures, "row")
             .select(*(["kept.*"] if kept else []), "n_tokens", "n_known",
                     F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
                     (F.col("counts") - F.col("n_tokens") * unseen).alias("base_score"), F.col("likelihood").alias("score")))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -193,6 +194,20 @@ def test_words_without_a_symbol_learn_their_states(spark):
     assert min(found[1000], found[1003]) > max(found[1001], found[1002]) + 3
 
 
+def test_scoring_leaves_no_shuffle_files(spark):
+    def files():
+        held = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in held.mkString(" ").split() if name.startswith("shuffle_")}
+
+    earlier = files()
+    scored = hidden_markov.score(frame(spark), F.col("doc_id") % 3 != 0, states=2, rounds=2, own_symbols=50)
+    until = time.monotonic() + 20
+    while (left := files() - earlier) and time.monotonic() < until:
+        time.sleep(0.2)  # Spark removes them in the background
+    assert not left
+    assert scored.count() == len(documents())
+
+
 def test_texts_alone_are_scored(spark):
     texts = spark.createDataFrame([("a b a",), (None,), ("a b a",)], "text string")
     found = hidden_markov.score(texts, F.lit(True), states=2, rounds=1).collect()
