bike_day_charge: only what the day's ledger reads is stored

Symptom: bike_day_charge spent 2,795 JVM seconds per GB of input and took ten times its input on disk.
Evidence: the whole trajectory was stored twice with columns that the ledger never reads, and each of the ledger's two readings computed the motor's demand again and sent every row to another task.
Fix: the needed motion columns are computed in one pass; the demand is stored once, spread and sorted by day, and so is the small table of each ride's place in its day.
Effect: at 1 GB of input CPU 2366 -> 1986 s, shuffle 2.70 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 146 -> 146 MB; at 6 GB of input CPU 7996 -> 5478 s, shuffle 15.97 -> 12.22 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.48 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 252 -> 242 MB; with hot keys, at 1 GB of input CPU 2294 -> 1958 s, shuffle 2.70 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.93 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 146 -> 146 MB.

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pedalflow.functions.geo import utc_date
 from pedalflow.functions.params import PackBook, checked_broadcast, packs_with_curves
 from pedalflow.operators import energy
-from pedalflow.operators.ordered import CHUNK, per_sequence
-from pedalflow.operators.trajectory import trajectory
+from pedalflow.operators.ordered import CHUNK, SEQ, per_sequence, with_chunk
+from pedalflow.operators.trajectory import MOTION_COLUMNS, trajectory
 from pedalflow.plans.energy_reports import fleet_demand, ride_parameters
 from pedalflow.plans.rides import KEYS, standard_ledger
 from pedalflow.plans.summaries import trip_stats
+from pedalflow.session import cut_lineage
 
 # Load of a ride without a declared load, and resistance of a bike model that has not been measured.
 LOAD_MASS, BIKE_MASS = 70.0, 10.0
@@ -60,18 +61,22 @@ def bike_day_charge(tracks: DataFrame, weather: DataFrame, rides: DataFrame, bik
     """Charge of every bike's pack after a day's rides without recharging, and the ride on which it ran empty.
 
     The rides of a day are laid end to end, so that the ledger runs over the whole day as one sequence."""
-    traj = trajectory(tracks)
+    traj = trajectory(tracks, columns=MOTION_COLUMNS, materialise=False)
     params = ride_parameters(tracks, rides, bikes, packs)
-    times = (traj.groupBy("ride_id").agg(F.min("timestamp").alias("start"), F.max("seq").alias("last"),
-                                         F.count(F.lit(1)).alias("points"))
+    times = (tracks.groupBy("ride_id").agg(F.min("timestamp").alias("start"), F.max("seq").alias("last"),
+                                           F.count(F.lit(1)).alias("points"))
              .filter("start IS NOT NULL AND points > 1"))
     order = Window.partitionBy("bike_id", "pack_id", "day").orderBy("start", "ride_id")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     placed = (params.filter(F.col("reason").isNull()).join(times, "ride_id").withColumn("day", utc_date(F.col("start")))
               .select("ride_id", "bike_id", "pack_id", "day", F.first("ride_id").over(order).alias("_day"),
                       F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0)).alias("_before")))
-    rows = per_sequence(fleet_demand(tracks, weather, params, traj=traj), KEYS, placed, ["_day", "_before"])
+    placed = cut_lineage(placed)  # a row per ride, for the ledger's rows and for the totals of the day
+    rows = fleet_demand(tracks, weather, params, traj=per_sequence(traj, KEYS, placed, ["_day", "_before"]))
     rows = rows.filter(F.col("_day").isNotNull()).withColumn("seq", F.col("seq") + F.col("_before")).drop(CHUNK)
+    # The ledger reads its rows twice. They are stored by day, so that neither reading sends them to other tasks again.
+    rows = with_chunk(rows).select("_day", "ride_id", SEQ, CHUNK, *energy.DEMAND_COLUMNS)
+    rows = cut_lineage(rows.repartition("_day", CHUNK).sortWithinPartitions("_day", CHUNK, SEQ))
     book = PackBook(packs_with_curves(packs, curves))
     solved = energy.solve_ledger(rows, ["_day"], book, carry=["ride_id"])
     ends = energy.ledger_columns(solved, book, {"own": "_lead_pack"}).filter(~F.col("_first")).groupBy("_day").agg(

@@ -106,6 +106,14 @@ def test_bike_day_charge(fleet):
     assert_frames_match(got, pd.DataFrame(want), ["bike_id", "pack_id", "day"], **EXACT)
 
 
+def test_ride_registered_twice_counts_twice_in_its_day(fleet):
+    t = fleet[0]
+    once, twice = (charge.bike_day_charge(t.tracks(), t.weather_hourly, rides, t.bikes, t.packs, t.ocv_curves).select(
+        "bike_id", "pack_id", "day", "rides", "distance_km").toPandas() for rides in (t.rides, t.rides.union(t.rides)))
+    once[["rides", "distance_km"]] *= 2
+    assert_frames_match(twice, once, ["bike_id", "pack_id", "day"], **EXACT)
+
+
 def test_own_load_ledger(spark, odd, fleet):
     t, rows, params, packs, curves = fleet
     at = start_wind(t.tracks(), t.weather_hourly).select("ride_id", "cell_lat", "cell_lon", "hour").toPandas()

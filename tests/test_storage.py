@@ -41,6 +41,8 @@ def test_ledgers_store_less_than_a_trajectory(spark, sf001):
     assert 0 < stored_bytes(spark, jobs.energy_ledger, sf001) < whole
     # Five scenarios, each with its own capped rows.
     assert 0 < stored_bytes(spark, jobs.scenario_final_soc, sf001) < 1.5 * whole
+    # The clean tracks, and what the ledger takes of every row of a day.
+    assert 0 < stored_bytes(spark, jobs.bike_day_charge, sf001) < whole
 
 
 def test_only_rides_of_several_chunks_are_summarised(spark):
